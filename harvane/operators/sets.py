@@ -1,0 +1,156 @@
+"""Similarity and co-occurrence among sets that are given as `(owner, item)` rows."""
+
+from fractions import Fraction
+from math import ceil
+
+from pyspark.ml.fpm import PrefixSpan
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from harvane.operators.keyed import join_facts, join_in_tiles
+from harvane.sources.scratch import materialize
+
+# Equally frequent items are ordered only by which of this many classes their hash falls in.
+_TIE_CLASSES = 64
+
+
+def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every pair of owners whose sets have a Jaccard similarity of at least `threshold`.
+
+    Returns `owner_a < owner_b`, `shared` and `similarity`. Nothing is estimated or left out:
+
+    1. Equal sets are folded into one, so a large group of copies is compared only once.
+    2. Two similar sets must have one of their rarest items in common (prefix filtering), so only
+       those items propose candidates, and items that nearly everyone has propose none.
+    3. Candidates are verified by a join. No set is ever gathered into a single row.
+
+    Items are compared by their 64-bit hashes, and whole sets by 128-bit fingerprints.
+    """
+    members = materialize(members.select("owner", F.xxhash64("item").alias("item")).distinct())
+    fingerprint = ["size", "first_half", "second_half"]
+    sets = members.groupBy("owner").agg(
+        F.count("*").alias("size"),
+        F.bit_xor("item").alias("first_half"),
+        F.bit_xor(F.xxhash64("item")).alias("second_half"),
+    )
+    originals = sets.groupBy(*fingerprint).agg(F.min("owner").alias("original"))
+    copies = materialize(join_facts(sets, originals, fingerprint).select("owner", "original", "size"))
+    distinct_sets = copies.where(F.col("owner") == F.col("original")).drop("original")
+
+    items = members.join(distinct_sets, "owner")
+    frequencies = items.groupBy("item").agg(F.count("*").alias("frequency"))
+    shareable = materialize(join_facts(items, frequencies.where(F.col("frequency") > 1), ["item"]))
+    union_size = F.col("size_a") + F.col("size_b") - F.col("shared")
+    verified = (
+        _candidates(shareable, threshold)
+        .join(shareable.select(F.col("owner").alias("owner_a"), "item"), "owner_a")
+        .join(shareable.select(F.col("owner").alias("owner_b"), "item"), ["owner_b", "item"])
+        .groupBy("owner_a", "owner_b", "size_a", "size_b")
+        .agg(F.count("*").alias("shared"))
+        .where(_at_least(F.col("shared"), threshold, union_size))
+        .select("owner_a", "owner_b", "shared", (F.col("shared") / union_size).alias("similarity"))
+    )
+
+    with_itself = distinct_sets.select("owner", "owner", "size", F.lit(1.0))
+    pairs = materialize(
+        verified.union(with_itself).join(
+            copies.select(F.col("original").alias("owner_a"), F.col("owner").alias("one")), "owner_a"
+        )
+    )
+    others = copies.select(F.col("original").alias("owner_b"), F.col("owner").alias("other"))
+    return (
+        join_in_tiles(pairs, others, ["owner_b"])
+        .where((F.col("owner_a") != F.col("owner_b")) | (F.col("one") < F.col("other")))
+        .select(
+            F.least("one", "other").alias("owner_a"),
+            F.greatest("one", "other").alias("owner_b"),
+            "shared",
+            "similarity",
+        )
+    )
+
+
+def frequent_itemsets(
+    members: DataFrame, max_size: int, min_owners: int, min_support: Fraction
+) -> DataFrame:
+    """The sets of up to `max_size` items that enough owners have in common.
+
+    Returns the sorted `items`, the number of `owners`, `support` (their share of all owners) and
+    `lift` (support over what independent items would give).
+
+    An owner's set is mined as a sequence of one step, because PrefixSpan, unlike FP-growth, can
+    stop at a given size. Otherwise a few owners with 40 items in common would yield 2**40 sets.
+    """
+    members = materialize(members.select("owner", "item").distinct())
+    all_owners = members.select("owner").distinct().count()
+    needed = max(min_owners, ceil(all_owners * min_support))
+
+    frequent = members.groupBy("item").count().where(F.col("count") >= needed)
+    baskets = materialize(
+        join_facts(members, frequent, ["item"], "semi")
+        .groupBy("owner")
+        .agg(F.array(F.collect_list("item")).alias("sequence"))
+    )
+    # The miner rounds its support up to a count; half an owner less makes that count exact.
+    miner = PrefixSpan(
+        minSupport=(needed - 0.5) / max(baskets.count(), needed), maxPatternLength=max_size
+    )
+    itemsets = materialize(
+        miner.findFrequentSequentialPatterns(baskets).select(
+            F.sort_array(F.col("sequence")[0]).alias("items"),
+            F.col("freq").alias("owners"),
+            F.try_divide("freq", F.lit(all_owners)).alias("support"),
+        )
+    )
+    singles = itemsets.where(F.size("items") == 1).select(
+        F.col("items")[0].alias("item"), F.col("support").alias("single_support")
+    )
+    return (
+        itemsets.withColumn("item", F.explode("items"))
+        .join(singles, "item")
+        .groupBy("items", "owners", "support")
+        .agg((F.col("support") / F.product("single_support")).alias("lift"))
+    )
+
+
+def _candidates(shareable: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of sets, the larger first, that share an item early enough to be similar.
+
+    With items ordered from rare to common, `remaining` counts a set's items from a given one on.
+    If that is the first item that two sets have in common, they cannot share more than that.
+    """
+    place = ["owner", "frequency", "tie_class"]
+    placed = shareable.withColumn("tie_class", F.pmod("item", _TIE_CLASSES))
+    from_commonest = Window.partitionBy("owner").orderBy(F.desc("frequency"), F.desc("tie_class"))
+    early_places = (
+        placed.groupBy(*place, "size")
+        .count()
+        .withColumn("remaining", F.sum("count").over(from_commonest))
+        .where(_at_least(F.col("remaining"), threshold, F.col("size")))
+        .select(*place, "remaining")
+    )
+    prefixes = materialize(
+        placed.join(early_places, place).select("item", "owner", "size", "remaining")
+    )
+
+    overlap = threshold / (1 + threshold)
+    larger = prefixes.toDF("item", "owner_a", "size_a", "remaining_a")
+    smaller = prefixes.where(_at_least(F.col("remaining"), 2 * overlap, F.col("size"))).toDF(
+        "item", "owner_b", "size_b", "remaining_b"
+    )
+    reachable = F.least("remaining_a", "remaining_b")
+    return (
+        join_in_tiles(larger, smaller, ["item"])
+        .where(
+            (F.col("size_a") > F.col("size_b"))
+            | ((F.col("size_a") == F.col("size_b")) & (F.col("owner_a") < F.col("owner_b")))
+        )
+        .where(_at_least(reachable, overlap, F.col("size_a") + F.col("size_b")))
+        .select("owner_a", "owner_b", "size_a", "size_b")
+        .distinct()
+    )
+
+
+def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
+    """`part >= share * whole`, in integers."""
+    return part * share.denominator >= whole * share.numerator

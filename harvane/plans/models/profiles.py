@@ -1,0 +1,157 @@
+"""Profiles of what each testcase loads: its peers, and the runs that depart from its own norm."""
+
+from math import prod
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from harvane.functions.columns import array_sum, at_least_zero, bind, sum_or_zero
+from harvane.functions.http import endpoint_of
+from harvane.operators.clustering import with_cluster
+from harvane.operators.keyed import join_facts
+from harvane.plans.analysis.captures import RUN_COLUMNS, sound_runs, third_party_count
+from harvane.sources.scratch import materialize
+
+# Aspects that a run either shows or lacks, and aspects that are measured on each request.
+PRESENCE_ASPECTS = ("hosts", "order")
+MEASURED_ASPECTS = ("sizes", "timing")
+
+# Log sizes and durations are never taken to vary by less than this, about 20%.
+MIN_DEVIATION = 0.2
+
+# The root mean square of standard scores at which a measured aspect scores 0.5.
+HALF_SCORE_DEVIATIONS = 3
+
+
+def peer_groups(testresults: DataFrame, groups: int = 4) -> DataFrame:
+    """Cluster testcases by their mean requests, bytes and third-party requests per run.
+
+    The means span orders of magnitude, so their logarithms are standardised and compared.
+    """
+    requests = F.col("requests")
+    measures = {
+        "avg_requests": F.size(requests),
+        "avg_bytes": array_sum(requests, lambda request: request["body_bytes"]),
+        "avg_third_party_requests": third_party_count(requests),
+    }
+    profiles = materialize(
+        sound_runs(testresults, "host", "body_bytes")
+        .where(F.size(requests) > 0)
+        .groupBy("testcase_id")
+        .agg(*((F.sum(value) / F.count("*")).alias(name) for name, value in measures.items()))
+    )
+    logs = [F.log1p(name) for name in measures]
+    moments = profiles.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    coordinates = {
+        f"standard_{name}": (log - mean) / deviation if deviation else F.lit(0.0)
+        for name, log, (mean, deviation) in zip(measures, logs, moments)
+    }
+    points = profiles.withColumns(coordinates)
+    return with_cluster(points, list(coordinates), groups, "peer_group").drop(*coordinates)
+
+
+def anomaly_scores(testresults: DataFrame) -> DataFrame:
+    """Score every sound run, from 0 to 1, by how far it departs from its testcase's other runs.
+
+    - `hosts_score`, `order_score`: the weighted Jaccard distance between the hosts that the run
+      contacted, or the steps in its order of first contact, and how often the others show them.
+    - `sizes_score`, `timing_score`: how many standard deviations its requests' log bytes or log
+      durations lie from those of the other requests to the same endpoints.
+
+    `anomaly_score` combines the four like independent chances, and `main_aspect` names the
+    greatest. A testcase's only run has `baseline_runs` 0 and scores 0.
+    """
+    runs = sound_runs(testresults, "url", "body_bytes")
+    observed = materialize(runs.select(*RUN_COLUMNS, F.inline(_observations(F.col("requests")))))
+    feature = ["testcase_id", "aspect", "feature"]
+    norms = observed.groupBy(*feature).agg(
+        F.count("*").alias("seen"),
+        *(F.avg(aspect).alias(f"{aspect}_mean") for aspect in MEASURED_ASPECTS),
+        *(F.var_pop(aspect).alias(f"{aspect}_variance") for aspect in MEASURED_ASPECTS),
+    )
+    totals = observed.groupBy("testcase_id").agg(
+        (F.count_if(_is("run")) - 1).alias("baseline_runs"),
+        *(F.count_if(_is(aspect)).alias(f"{aspect}_in_all") for aspect in PRESENCE_ASPECTS),
+    )
+    per_run = (
+        join_facts(observed, norms, feature)
+        .groupBy(*RUN_COLUMNS)
+        .agg(
+            *(F.count_if(_is(aspect)).alias(f"{aspect}_here") for aspect in PRESENCE_ASPECTS),
+            *(
+                sum_or_zero(F.when(_is(aspect), F.col("seen") - 1)).alias(f"{aspect}_shared")
+                for aspect in PRESENCE_ASPECTS
+            ),
+            *(F.avg(_squared_deviations(aspect)).alias(aspect) for aspect in MEASURED_ASPECTS),
+        )
+    )
+
+    scores = {aspect: _jaccard_distance(aspect) for aspect in PRESENCE_ASPECTS}
+    scores |= {a: F.col(a) / (F.col(a) + HALF_SCORE_DEVIATIONS**2) for a in MEASURED_ASPECTS}
+    scores = {aspect: F.round(F.zeroifnull(score), 6) for aspect, score in scores.items()}
+    greatest = F.greatest(
+        *(F.struct(score.alias("score"), F.lit(a).alias("aspect")) for a, score in scores.items())
+    )
+    return join_facts(per_run, totals, ["testcase_id"]).select(
+        *RUN_COLUMNS,
+        "baseline_runs",
+        *(score.alias(f"{aspect}_score") for aspect, score in scores.items()),
+        F.round(1 - prod(1 - score for score in scores.values()), 6).alias("anomaly_score"),
+        F.when(greatest["score"] > 0, greatest["aspect"]).alias("main_aspect"),
+    )
+
+
+def _observations(requests: Column) -> Column:
+    """A run as `(aspect, feature, sizes, timing)`: itself, its hosts, steps and requests."""
+
+    def observation(aspect: str, *feature: Column, **measured: Column) -> Column:
+        logs = (
+            F.log1p(measured.get(name, F.lit(None).cast("long"))).alias(name)
+            for name in MEASURED_ASPECTS
+        )
+        return F.struct(F.lit(aspect).alias("aspect"), F.xxhash64(*feature).alias("feature"), *logs)
+
+    def visit(request: Column) -> Column:
+        fields = (request[n].alias(n) for n in ("start_ms", "entry_no", "body_bytes", "duration_ms"))
+        return F.struct(*fields, endpoint_of(request["url"]).alias("endpoint"))
+
+    def of_request(each: Column) -> Column:
+        duration = at_least_zero(each["duration_ms"])
+        return observation("request", each["endpoint"], sizes=each["body_bytes"], timing=duration)
+
+    def of_hosts(hosts: Column) -> Column:
+        return F.concat(
+            F.transform(hosts, lambda host: observation("hosts", host)),
+            F.transform(hosts, lambda host, at: observation("order", F.get(hosts, at - 1), host)),
+        )
+
+    def of_visits(visits: Column) -> Column:
+        hosts = F.transform(visits, lambda each: F.substring_index(each["endpoint"], "/", 1))
+        return F.concat(
+            F.array(observation("run", F.lit(0))),
+            bind(F.array_distinct(hosts), of_hosts),
+            F.transform(visits, of_request),
+        )
+
+    visits = F.filter(F.transform(requests, visit), lambda each: each["endpoint"].isNotNull())
+    return bind(F.sort_array(visits), of_visits)
+
+
+def _is(aspect: str) -> Column:
+    return F.col("aspect") == aspect
+
+
+def _squared_deviations(aspect: str) -> Column:
+    """A request's squared standard score, with the request itself left out of the norm."""
+    others = F.nullif(F.col("seen") - 1, F.lit(0))
+    inflation = F.col("seen") / others
+    offset = F.col(aspect) - F.col(f"{aspect}_mean")
+    variance = inflation * (F.col(f"{aspect}_variance") - offset**2 / others)
+    return (inflation * offset) ** 2 / F.greatest(variance, F.lit(MIN_DEVIATION**2))
+
+
+def _jaccard_distance(aspect: str) -> Column:
+    """1 less the run's total overlap with each other run, over its total union with each."""
+    here, shared = F.col(f"{aspect}_here"), F.col(f"{aspect}_shared")
+    elsewhere = F.col(f"{aspect}_in_all") - here
+    return 1 - F.try_divide(shared, here * F.col("baseline_runs") + elsewhere - shared)
