@@ -13,6 +13,7 @@ from harvane.plans.serving.latest import DEFAULT_SINCE, latest_statistics, parse
 from harvane.plans.serving.responses import result_json
 from harvane.session import build_session
 from harvane.sources.export_files import read_export_files
+from harvane.sources.table import Table
 from harvane.sources.warehouse import Warehouse
 
 
@@ -62,11 +63,15 @@ def _rebucket(args: argparse.Namespace) -> None:
     print(f"Rewrote {len(upkeep.rebucket(_warehouse(args).statistics))} days")
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the small files that appends have left in a table."""
+    Table.open(build_session(args.master), args.table).compact()
+
+
 def _retired(args: argparse.Namespace) -> None:
-    """List the folders that the tables no longer use, for a retention job to remove."""
-    for table in _warehouse(args).tables():
-        for folder in table.retired_folders():
-            print(folder)
+    """List the folders that a table no longer uses, for a retention job to remove."""
+    for folder in Table.open(build_session(args.master), args.table).retired_folders():
+        print(folder)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -128,7 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     latest.add_argument("--as-of", **now)
     add("expire", _expire, "warehouse").add_argument("--as-of", **now)
     add("rebucket", _rebucket, "warehouse")
-    add("retired", _retired, "warehouse")
+    add("compact", _compact, "table")
+    add("retired", _retired, "table")
     add("list", _list)
 
     query = add("query", _query)

@@ -22,6 +22,16 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def struct_of(**fields: ColumnOrName) -> Column:
+    """A struct with the given fields, which also give its sort order."""
+    return F.struct(*(as_column(value).alias(name) for name, value in fields.items()))
+
+
+def clamp(value: Column, limit: float) -> Column:
+    """The value, held between `-limit` and `limit`."""
+    return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))
+
+
 def int_div(dividend: ColumnOrName, divisor: Column | int) -> Column:
     """Exact integer quotient, rounded toward zero."""
     return F.call_function("div", as_column(dividend), F.lit(divisor))

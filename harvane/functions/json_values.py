@@ -1,85 +1,136 @@
 """Strict, type-exact reading of untrusted JSON.
 
-Spark's JSON readers are forgiving: they ignore whatever follows the first value, read `200` as
-text and `"200"` as a number. Captures and export lines need neither kindness, so documents are
-read into a declared shape whose leaves are VARIANT, and `json_text` and `json_int` accept a leaf
-only if it has the right JSON type.
+Spark's streaming JSON parser is fast, because it skips whatever a schema does not ask for, but it
+is forgiving: it ignores text after the first value, reads `200` as the string "200", and reports
+a syntax error just like an unexpected type. Parsing into VARIANT is exact, but takes several times
+as long. `read_json` streams every document, and parses it again only if the result is in doubt.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Mapping
+from enum import Enum
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from harvane.functions.columns import bind
+from harvane.functions.columns import struct_of
+
+
+class Leaf(Enum):
+    """How a JSON value is read."""
+
+    NUMBER = "a number as DOUBLE; anything else is null"
+    TEXT = "a string; anything else is null"
+    RAW = "any value as text, for callers that match it against a pattern that only strings fit"
+    VARIANT = "any value, for `json_text`: quicker than TEXT where strings often look like JSON"
+
+
+# Members of an object by name; a name that ends in `[]` stands for an array of objects.
+Shape = dict[str, "Shape | Leaf"]
 
 # The document is parsed as the first of two array elements. The closing element is found in
 # second place only if the text is exactly one value.
-_ENVELOPE_HEAD = '{"__values__":['
-_ENVELOPE_TAIL = ',{"__closing__":true}]}'
+_ENVELOPE = """concat('{{"__values__":[', {text}, ',{{"__closing__":1}}]}}')"""
 
-_STRICT_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "__misfit__",
-}
+_STRICT_OPTIONS = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', '__misfit__')"""
 
+# Text that the streaming parser may have made from an object, array, boolean or number.
+_MAYBE_NO_STRING = r"\A(?:[\[{]|(?:true|false|-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)\z)"
 
-def read_json(text: Column, paths: Iterable[str]) -> Column:
-    """Parse `text` into `struct<is_json, value>`, keeping only the given paths.
+
+def read_json(column: str, leaves: Mapping[str, Leaf]) -> Column:
+    """Parse a text column into `struct<is_json, value>`, keeping only the given leaves.
 
     Paths are dotted, with `[]` after the name of an array: `log.entries[].response.status`.
     An object or array that is missing or of another type reads as null.
-
-    The streaming parser skips everything that was not asked for, but cannot tell a syntax error
-    from an unexpected type. Only the documents that it flags are parsed again, in full.
     """
-    values_type = f"ARRAY<{_struct_type(paths, extra='__closing__: BOOLEAN')}>"
-    envelope = F.concat(F.lit(_ENVELOPE_HEAD), text, F.lit(_ENVELOPE_TAIL))
-    streamed = F.from_json(
-        envelope, f"__values__ {values_type}, __misfit__ STRING", _STRICT_OPTIONS
-    )
-    in_full = F.try_variant_get(F.try_parse_json(envelope), "$.__values__", values_type)
+    shape = {"__values__[]": _shape_of({**leaves, "__closing__": Leaf.NUMBER})}
+    envelope = _ENVELOPE.format(text=f"`{column}`")
+    streamed_type = _type_of({**shape, "__misfit__": Leaf.RAW}, _streamed_type)
+    streamed = f"from_json({envelope}, '{streamed_type}', {_STRICT_OPTIONS})"
+    as_variants = f"try_cast(try_parse_json({envelope}) AS {_type_of(shape, lambda _: 'VARIANT')})"
+    exact = _let("root", as_variants, _decoded("root", shape))
+    in_doubt = " OR ".join(["root.__misfit__ IS NOT NULL", *_doubts("root", shape)])
+    closed = "array_size(pair) = 2 AND get(pair, 1).__closing__ = 1"
+    pair = _let("root", streamed, f"IF({in_doubt}, {exact}.__values__, root.__values__)")
+    result = f"struct(({closed}) IS TRUE AS is_json, IF({closed}, get(pair, 0), NULL) AS value)"
+    return F.expr(_let("pair", pair, result))
+
+
+def json_text(variant: Column) -> Column:
+    """The string in a VARIANT leaf; null for any other value."""
+    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
-    def unwrap(values: Column) -> Column:
-        closed = (F.array_size(values) == 2) & F.get(values, 1)["__closing__"]
-        return F.struct(
-            F.coalesce(closed, F.lit(False)).alias("is_json"),
-            F.when(closed, F.get(values, 0)).alias("value"),
-        )
 
-    def settle(parsed: Column) -> Column:
-        return F.when(parsed["__misfit__"].isNull(), parsed["__values__"]).otherwise(in_full)
+def json_object(**fields: Column) -> Column:
+    """Compact JSON text of an object with these fields, in order, nulls included."""
+    return F.to_json(struct_of(**fields), {"ignoreNullFields": "false"})
 
-    return bind(bind(streamed, settle), unwrap)
 
+def _let(name: str, value: str, use: str) -> str:
+    """SQL that evaluates `value` once, as `name`, for the expression `use`."""
+    return f"transform(array({value}), {name} -> {use})[0]"
 
-def json_text(leaf: Column) -> Column:
-    """A JSON string, unescaped; null for any other value."""
-    return F.when(F.schema_of_variant(leaf) == "STRING", leaf.cast("string"))
 
+def _shape_of(leaves: Mapping[str, Leaf]) -> Shape:
+    root: Shape = {}
+    for path, leaf in leaves.items():
+        *parents, name = path.split(".")
+        node = root
+        for parent in parents:
+            node = node.setdefault(parent, {})
+        node[name] = leaf
+    return root
 
-def json_int(leaf: Column) -> Column:
-    """A JSON number cut toward zero; null if it does not fit INT or is no number."""
-    return F.when(~F.schema_of_variant(leaf).isin("STRING", "BOOLEAN"), leaf.try_cast("int"))
 
+def _members(shape: Shape) -> list[tuple[str, bool, Shape | Leaf]]:
+    """Each member's quoted name, whether it is an array, and its content."""
+    return [(f"`{name.removesuffix('[]')}`", name.endswith("[]"), shape[name]) for name in shape]
 
-def json_object(**fields: Column) -> Column:
-    """Compact JSON text of an object with these fields, in order, nulls included."""
-    members = F.struct(*(value.alias(name) for name, value in fields.items()))
-    return F.to_json(members, {"ignoreNullFields": "false"})
-
-
-def _struct_type(paths: Iterable[str], extra: str | None = None) -> str:
-    """DDL of the narrowest struct that holds all `paths`."""
-    members: dict[str, list[str]] = {}
-    for path in paths:
-        name, _, rest = path.partition(".")
-        members.setdefault(name, []).extend([rest] if rest else [])
-    fields = [extra] if extra else []
-    for name, inner_paths in members.items():
-        kind = _struct_type(inner_paths) if inner_paths else "VARIANT"
-        if name.endswith("[]"):
-            name, kind = name.removesuffix("[]"), f"ARRAY<{kind}>"
-        fields.append(f"`{name}`: {kind}")
+
+def _streamed_type(leaf: Leaf) -> str:
+    return {Leaf.NUMBER: "DOUBLE", Leaf.VARIANT: "VARIANT"}.get(leaf, "STRING")
+
+
+def _type_of(shape: Shape | Leaf, leaf_type: Callable[[Leaf], str]) -> str:
+    """The DDL type of a shape."""
+    if isinstance(shape, Leaf):
+        return leaf_type(shape)
+    fields = []
+    for name, is_array, content in _members(shape):
+        kind = _type_of(content, leaf_type)
+        fields.append(f"{name}: ARRAY<{kind}>" if is_array else f"{name}: {kind}")
     return f"STRUCT<{', '.join(fields)}>"
+
+
+def _doubts(node: str, shape: Shape | Leaf) -> list[str]:
+    """SQL conditions under which a streamed TEXT leaf below `node` may not have been a string."""
+    if isinstance(shape, Leaf):
+        return [f"{node} RLIKE r'{_MAYBE_NO_STRING}'"] if shape is Leaf.TEXT else []
+    conditions = []
+    for name, is_array, content in _members(shape):
+        if not is_array:
+            conditions += _doubts(f"{node}.{name}", content)
+        elif inner := _doubts("item", content):
+            conditions.append(f"exists({node}.{name}, item -> {' OR '.join(inner)})")
+    return conditions
+
+
+def _decoded(node: str, shape: Shape | Leaf) -> str:
+    """SQL that gives a node with VARIANT leaves the types that streaming would have given it."""
+    if shape is Leaf.VARIANT:
+        return node
+    if shape is Leaf.NUMBER:
+        is_other = f"schema_of_variant({node}) IN ('STRING', 'BOOLEAN')"
+        return f"IF({is_other}, NULL, try_cast({node} AS DOUBLE))"
+    if isinstance(shape, Leaf):
+        return f"IF(schema_of_variant({node}) = 'STRING', CAST({node} AS STRING), NULL)"
+    fields = [
+        f"transform({node}.{name}, item -> {_decoded('item', content)}) AS {name}"
+        if is_array
+        else f"{_decoded(f'{node}.{name}', content)} AS {name}"
+        for name, is_array, content in _members(shape)
+    ]
+    return f"IF({node} IS NULL, NULL, struct({', '.join(fields)}))"

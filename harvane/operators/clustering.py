@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harvane.functions.columns import clamp, struct_of
+
 # Coordinates are added up as whole millionths, so that no mean depends on the order of the rows.
 _UNITS = 10**6
 
@@ -52,8 +54,7 @@ def with_cluster(
 
 
 def _grid_cell(coordinate: str) -> Column:
-    cell = F.round(F.col(coordinate) * _CELLS_PER_UNIT).cast("long")
-    return F.greatest(F.least(cell, F.lit(_OUTERMOST_CELL)), F.lit(-_OUTERMOST_CELL))
+    return clamp(F.round(F.col(coordinate) * _CELLS_PER_UNIT).cast("long"), _OUTERMOST_CELL)
 
 
 def _nearest(coordinates: Sequence[str], centres: list[list[float]]) -> Column:
@@ -61,7 +62,7 @@ def _nearest(coordinates: Sequence[str], centres: list[list[float]]) -> Column:
 
     def option(cluster: int, centre: list[float]) -> Column:
         distance = sum((F.col(c) - value) ** 2 for c, value in zip(coordinates, centre))
-        return F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster"))
+        return struct_of(distance=distance, cluster=F.lit(cluster))
 
     return F.array_min(F.array(*(option(*each) for each in enumerate(centres, start=1))))
 

@@ -34,7 +34,7 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
         F.bit_xor(F.xxhash64("item")).alias("second_half"),
     )
     originals = sets.groupBy(*fingerprint).agg(F.min("owner").alias("original"))
-    copies = materialize(join_facts(sets, originals, fingerprint).select("owner", "original", "size"))
+    copies = materialize(join_facts(sets, originals, fingerprint).drop("first_half", "second_half"))
     distinct_sets = copies.where(F.col("owner") == F.col("original")).drop("original")
 
     items = members.join(distinct_sets, "owner")
@@ -52,12 +52,9 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
     with_itself = distinct_sets.select("owner", "owner", "size", F.lit(1.0))
-    pairs = materialize(
-        verified.union(with_itself).join(
-            copies.select(F.col("original").alias("owner_a"), F.col("owner").alias("one")), "owner_a"
-        )
-    )
+    ones = copies.select(F.col("original").alias("owner_a"), F.col("owner").alias("one"))
     others = copies.select(F.col("original").alias("owner_b"), F.col("owner").alias("other"))
+    pairs = materialize(verified.union(with_itself).join(ones, "owner_a"))
     return (
         join_in_tiles(pairs, others, ["owner_b"])
         .where((F.col("owner_a") != F.col("owner_b")) | (F.col("one") < F.col("other")))
@@ -91,7 +88,7 @@ def frequent_itemsets(
         .groupBy("owner")
         .agg(F.array(F.collect_list("item")).alias("sequence"))
     )
-    # The miner rounds its support up to a count; half an owner less makes that count exact.
+    # The miner takes the ceiling of support times baskets; half an owner less makes that exact.
     miner = PrefixSpan(
         minSupport=(needed - 0.5) / max(baskets.count(), needed), maxPatternLength=max_size
     )

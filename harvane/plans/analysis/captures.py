@@ -4,7 +4,7 @@ Every job that looks inside a capture goes through `parse_captures` and names th
 needs. A capture is parsed once, in the task that scans it, and the rest of it is skipped.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from harvane.functions.columns import ColumnOrName, at_least_zero, bind
 from harvane.functions.http import domain_of, host_of, media_type_of, resource_of
-from harvane.functions.json_values import json_int, json_text, read_json
+from harvane.functions.json_values import Leaf, json_text, read_json
 from harvane.functions.times import parse_request_start
 from harvane.operators.keyed import with_computed
 from harvane.session import configure
@@ -29,57 +29,62 @@ RUN_COLUMNS = ("testresult_id", "testcase_id", "datetime_run")
 
 
 class Field(NamedTuple):
-    """The JSON paths that a field needs, and how to compute it from the node that holds them."""
+    """Where a field lies in the JSON, how it is read, and what is then made of it."""
 
-    paths: Sequence[str]
-    read: Callable[[Column], Column]
+    path: str
+    leaf: Leaf
+    convert: Callable[[Column], Column] = lambda value: value
 
+    def read(self, node: Column) -> Column:
+        """The field's value, given the parsed object in which its path starts."""
+        names = self.path.replace("[]", "").split(".")
+        return self.convert(reduce(Column.getField, names, node))
 
-def _at(node: Column, path: str) -> Column:
-    return reduce(lambda parent, name: parent[name], path.split("."), node)
 
+def _whole(number: Column) -> Column:
+    """A number cut toward zero; null if it does not fit INT."""
+    return number.try_cast("int")
 
-def _leaf(path: str, *steps: Callable[[Column], Column]) -> Field:
-    """The value at `path`, passed through each of `steps` in turn."""
-    return Field([path], lambda node: reduce(lambda v, step: step(v), steps, _at(node, path)))
 
+def _byte_count(number: Column) -> Column:
+    return at_least_zero(_whole(number)).cast("long")
 
-def _texts(path: str, member: str) -> Field:
-    """One text member of every object in an array; empty if there is no array."""
 
-    def read(node: Column) -> Column:
-        return F.coalesce(F.transform(_at(node, path)[member], json_text), F.array())
+def _epoch_ms(text: Column) -> Column:
+    return F.unix_millis(parse_request_start(text))
 
-    return Field([f"{path}[].{member}"], read)
+
+def _or_empty(values: Column) -> Column:
+    return F.coalesce(values, F.array())
 
 
 # Fields of a request, by their paths inside an element of `log.entries`.
 REQUEST_FIELDS = {
-    "start_ms": _leaf("startedDateTime", json_text, parse_request_start, F.unix_millis),
-    "duration_ms": _leaf("time", json_int),
-    "pageref": _leaf("pageref", json_text),
-    "address": _leaf("serverIPAddress", json_text),
-    "method": _leaf("request.method", json_text),
-    "url": _leaf("request.url", json_text),
-    "host": _leaf("request.url", json_text, host_of),
-    "resource": _leaf("request.url", json_text, resource_of),
-    "cookies_sent": _texts("request.cookies", "name"),
-    "status": _leaf("response.status", json_int),
-    "redirect_url": _leaf("response.redirectURL", json_text),
-    "body_size": _leaf("response.bodySize", json_int),
-    "body_bytes": _leaf("response.bodySize", json_int, at_least_zero, lambda n: n.cast("long")),
-    "content_size": _leaf("response.content.size", json_int),
-    "media_type": _leaf("response.content.mimeType", json_text, media_type_of),
-    "cookies_set": _texts("response.cookies", "name"),
-    **{phase: _leaf(f"timings.{phase}", json_int) for phase in PHASES},
+    "start_ms": Field("startedDateTime", Leaf.RAW, _epoch_ms),
+    "duration_ms": Field("time", Leaf.NUMBER, _whole),
+    "pageref": Field("pageref", Leaf.TEXT),
+    "address": Field("serverIPAddress", Leaf.TEXT),
+    "method": Field("request.method", Leaf.TEXT),
+    "url": Field("request.url", Leaf.TEXT),
+    "host": Field("request.url", Leaf.TEXT, host_of),
+    "resource": Field("request.url", Leaf.TEXT, resource_of),
+    "cookies_sent": Field("request.cookies[].name", Leaf.TEXT, _or_empty),
+    "status": Field("response.status", Leaf.NUMBER, _whole),
+    "redirect_url": Field("response.redirectURL", Leaf.TEXT),
+    "body_size": Field("response.bodySize", Leaf.NUMBER, _whole),
+    "body_bytes": Field("response.bodySize", Leaf.NUMBER, _byte_count),
+    "content_size": Field("response.content.size", Leaf.NUMBER, _whole),
+    "media_type": Field("response.content.mimeType", Leaf.TEXT, media_type_of),
+    "cookies_set": Field("response.cookies[].name", Leaf.TEXT, _or_empty),
+    **{phase: Field(f"timings.{phase}", Leaf.NUMBER, _whole) for phase in PHASES},
 }
 
 # Fields of a run, by their paths inside `log`.
 RUN_FIELDS = {
-    "browser_name": _leaf("browser.name", json_text),
-    "browser_version": _leaf("browser.version", json_text),
-    "page_ids": _texts("pages", "id"),
-    "page_titles": _texts("pages", "title"),
+    "browser_name": Field("browser.name", Leaf.TEXT),
+    "browser_version": Field("browser.version", Leaf.VARIANT, json_text),
+    "page_ids": Field("pages[].id", Leaf.TEXT, _or_empty),
+    "page_titles": Field("pages[].title", Leaf.TEXT, _or_empty),
 }
 
 
@@ -104,8 +109,8 @@ def parse_captures(testresults: DataFrame, *fields: str) -> DataFrame:
     wanted = {"start_ms", "duration_ms", *fields}
     of_request = {name: field for name, field in REQUEST_FIELDS.items() if name in wanted}
     of_run = {name: field for name, field in RUN_FIELDS.items() if name in wanted}
-    paths = [f"log.entries[].{path}" for field in of_request.values() for path in field.paths]
-    paths += [f"log.{path}" for field in of_run.values() for path in field.paths]
+    leaves = {f"log.entries[].{field.path}": field.leaf for field in of_request.values()}
+    leaves |= {f"log.{field.path}": field.leaf for field in of_run.values()}
 
     def read_request(entry: Column, index: Column) -> Column:
         values = (field.read(entry).alias(name) for name, field in of_request.items())
@@ -128,7 +133,7 @@ def parse_captures(testresults: DataFrame, *fields: str) -> DataFrame:
         .when(span > MAX_RUNTIME, "overflow"),
     )
     return (
-        with_computed(testresults, "_capture", bind(read_json(F.col("har"), paths), read_capture))
+        with_computed(testresults, "_capture", bind(read_json("har", leaves), read_capture))
         .withColumns(
             {
                 "requests": requests,

@@ -28,8 +28,8 @@ WITH listed AS (
             '(?s)^.*@', ''), ':[0-9]+$', '')), '')) AS hosts
     FROM typed
 ), zoned AS (
-    SELECT *, (began.sign || '1')::INT * (('0' || began.hours)::INT * 60 + ('0' || began.minutes)::INT)
-        AS offset_minutes
+    SELECT *, (began.sign || '1')::INT
+        * (('0' || began.hours)::INT * 60 + ('0' || began.minutes)::INT) AS offset_minutes
     FROM split
 )
 SELECT run_key, entry_no, entry,

@@ -23,4 +23,6 @@ WITH RECURSIVE edges AS (
     ) USING (domain)
     WHERE iteration < 20
 )
-SELECT domain, in_degree, out_degree, score FROM ranks JOIN nodes USING (domain) WHERE iteration = 20
+SELECT domain, in_degree, out_degree, score
+FROM ranks JOIN nodes USING (domain)
+WHERE iteration = 20

@@ -1,6 +1,7 @@
 -- uses: requests, outcomes
 WITH contacts AS (
-    SELECT host, failed, coalesce(bool_or(status = 0 OR status BETWEEN 500 AND 599), false) AS troubled
+    SELECT host, failed,
+        coalesce(bool_or(status = 0 OR status BETWEEN 500 AND 599), false) AS troubled
     FROM requests JOIN outcomes USING (testresult_id)
     WHERE host IS NOT NULL
     GROUP BY host, testresult_id, failed

@@ -1,6 +1,8 @@
 -- uses: requests
 WITH RECURSIVE sightings AS (
-    SELECT DISTINCT host, address, testcase_id FROM requests WHERE host IS NOT NULL AND address <> ''
+    SELECT DISTINCT host, address, testcase_id
+    FROM requests
+    WHERE host IS NOT NULL AND address <> ''
 ), links AS (
     SELECT DISTINCT a.host, b.host AS other FROM sightings a JOIN sightings b USING (address)
 ), reach AS (

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvane.functions.columns import at_least_zero, sum_or_zero
+from harvane.functions.columns import at_least_zero, struct_of, sum_or_zero
 from harvane.functions.http import is_server_trouble
 from harvane.functions.times import HOUR, period_no
 from harvane.operators.sets import frequent_itemsets
@@ -38,9 +38,8 @@ def outages(testresults: DataFrame) -> DataFrame:
     tallies = materialize(
         attributed_requests(testresults, "status")
         .where("is_third_party")
-        .groupBy(
-            "host", period_no("datetime_run", HOUR).alias("hour"), hit_testcase.alias("hit_testcase")
-        )
+        .withColumns({"hour": period_no("datetime_run", HOUR), "hit_testcase": hit_testcase})
+        .groupBy("host", "hour", "hit_testcase")
         .count()
     )
     requests = F.sum("count")
@@ -143,4 +142,4 @@ def bundles(
 
 def _flagged(values: str, flag: bool) -> Column:
     """Pair every element of an array with the same flag."""
-    return F.transform(values, lambda each: F.struct(each.alias("value"), F.lit(flag).alias("flag")))
+    return F.transform(values, lambda each: struct_of(value=each, flag=F.lit(flag)))

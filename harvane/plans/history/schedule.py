@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvane.functions.columns import int_div
+from harvane.functions.columns import int_div, struct_of
 from harvane.functions.times import HOUR, period_no, period_start, seconds_between
 from harvane.operators.keyed import join_facts
 from harvane.operators.percentiles import exact_median
@@ -39,15 +39,11 @@ def peak_concurrency(statistics: DataFrame) -> DataFrame:
     A sweep over starts and ends, netted per instant. Every hour is swept on its own, opening with
     the number of runs that it inherits from earlier hours.
     """
-    runs = statistics.where(F.col(RUNTIME) > 0).select(
-        F.col(RUN_TIME).alias("start"),
-        F.timestamp_micros(F.unix_micros(RUN_TIME) + F.col(RUNTIME).cast("long") * 1000).alias("end"),
-    )
+    end = F.timestamp_micros(F.unix_micros(RUN_TIME) + F.col(RUNTIME).cast("long") * 1000)
+    runs = statistics.where(F.col(RUNTIME) > 0).withColumns({"start": F.col(RUN_TIME), "end": end})
 
     def event(time: str, change: int, starts: int) -> Column:
-        return F.struct(
-            F.col(time).alias("at"), F.lit(change).alias("change"), F.lit(starts).alias("starts")
-        )
+        return struct_of(at=time, change=F.lit(change), starts=F.lit(starts))
 
     inherited = (
         runs.groupBy(period_no("start", HOUR).alias("first"), period_no("end", HOUR).alias("last"))

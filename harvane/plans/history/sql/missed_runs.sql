@@ -1,6 +1,7 @@
 -- uses: stored
 WITH starts AS (
-    SELECT DISTINCT testcase_id, date_trunc('second', testresult_datetime_run) AS gap_end FROM stored
+    SELECT DISTINCT testcase_id, date_trunc('second', testresult_datetime_run) AS gap_end
+    FROM stored
 ), gaps AS (
     SELECT testcase_id, lag(gap_end) OVER (PARTITION BY testcase_id ORDER BY gap_end) AS gap_start,
         gap_end, date_diff('second', gap_start, gap_end) AS gap_seconds

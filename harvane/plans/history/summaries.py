@@ -1,5 +1,6 @@
 """Roll-ups of the time series for charts and overviews."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -110,7 +111,7 @@ def approx_daily_percentiles(statistics: DataFrame, accuracy: int = 2000) -> Dat
     )
 
 
-def approx_active_testcases(statistics: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+def approx_active_testcases(statistics: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """Estimated numbers of testcases that ran in the spans of days that end with each day.
 
     The table is reduced to one sketch per day, and only sketches are merged across days.

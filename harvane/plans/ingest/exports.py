@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvane.functions.columns import bind
-from harvane.functions.json_values import json_text, read_json
+from harvane.functions.json_values import Leaf, json_text, read_json
 from harvane.functions.times import parse_export_time
 from harvane.operators.keyed import with_computed
 from harvane.schemas import LINE_POSITION
@@ -39,11 +39,18 @@ def classify_lines(export_lines: DataFrame) -> DataFrame:
     - `bad_field`: the id is empty, or it, the testcase, the time or the capture is no string;
     - `bad_datetime`: the time is not a real `yyyy-MM-dd HH:mm:ss`.
 
-    What the capture holds is left for the analysis to judge.
+    What the capture holds is left for the analysis to check.
     """
     configure(export_lines.sparkSession)
-    line = bind(F.btrim("line_text", F.lit(PADDING)), _read_line)
-    record = F.col("_line.record")
+    bare = F.col("_bare")
+    without_comma = F.when(bare.endswith(","), F.left(bare, F.length(bare) - 1)).otherwise(bare)
+    framed = export_lines.withColumn("_bare", F.btrim("line_text", F.lit(PADDING))).withColumns(
+        {"framing": F.when(bare.isin(*FRAMING), bare), "_payload": without_comma}
+    )
+    document = read_json("_payload", dict.fromkeys(RECORD_FIELDS, Leaf.VARIANT))
+    parsed = with_computed(framed, "_record", bind(document["value"], _record_strings))
+
+    record = F.col("_record")
     run_time = parse_export_time(record["datetime_run"])
     has_fields = (
         (record["testresult_id"] != "")
@@ -52,17 +59,16 @@ def classify_lines(export_lines: DataFrame) -> DataFrame:
         & record["har"].isNotNull()
     )
     reason = (
-        F.when(F.col("_line.framing").isNotNull(), None)
+        F.when(F.isnotnull("framing"), None)
         .when(record.isNull(), "not_object")
         .when(~has_fields.eqNullSafe(True), "bad_field")
         .when(run_time.isNull(), "bad_datetime")
     )
     fields = {name: record[name] for name in RECORD_FIELDS.values()} | {"datetime_run": run_time}
     return (
-        with_computed(export_lines, "_line", line)
-        .withColumns({"framing": F.col("_line.framing"), "reject_reason": reason, **fields})
+        parsed.withColumns({"reject_reason": reason, **fields})
         .withColumn("is_record", F.isnull("framing") & F.isnull("reject_reason"))
-        .drop("_line")
+        .drop("_bare", "_payload", "_record")
     )
 
 
@@ -144,16 +150,7 @@ def file_audit(export_lines: DataFrame) -> DataFrame:
     )
 
 
-def _read_line(trimmed: Column) -> Column:
-    """`struct<framing, record>`, where `record` is null unless the line is one JSON object."""
-
-    def read_fields(value: Column) -> Column:
-        fields = (json_text(value[field]).alias(name) for field, name in RECORD_FIELDS.items())
-        return F.when(value.isNotNull(), F.struct(*fields))
-
-    without_comma = F.when(trimmed.endswith(","), F.left(trimmed, F.length(trimmed) - 1))
-    document = read_json(without_comma.otherwise(trimmed), RECORD_FIELDS)
-    return F.struct(
-        F.when(trimmed.isin(*FRAMING), trimmed).alias("framing"),
-        bind(document["value"], read_fields).alias("record"),
-    )
+def _record_strings(value: Column) -> Column:
+    """The record's fields that are strings; null unless the line is one JSON object."""
+    fields = (json_text(value[field]).alias(name) for field, name in RECORD_FIELDS.items())
+    return F.when(value.isNotNull(), F.struct(*fields))

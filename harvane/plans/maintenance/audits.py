@@ -21,9 +21,10 @@ def reconcile_runs(reports: DataFrame, testresults: DataFrame, statistics: DataF
     `state` is the first that applies of `restaged` (staged and stored), `pending` (staged), `lost`
     (only reported), `stored_repeatedly` and `unreported`.
     """
-    sources = {"reports": reports, "staging": testresults, "statistics": statistics}
     sightings = _stack(
-        *(rows.select("testresult_id", F.lit(name).alias("source")) for name, rows in sources.items())
+        reports.select("testresult_id", F.lit("reports").alias("source")),
+        testresults.select("testresult_id", F.lit("staging").alias("source")),
+        statistics.select("testresult_id", F.lit("statistics").alias("source")),
     )
     source, staged, stored_rows = F.col("source"), F.col("staged"), F.col("stored_rows")
     state = (

@@ -17,7 +17,8 @@ FROM sound_runs LEFT JOIN (
         count(*) FILTER (status IS NULL) AS no_status,
         count(*) FILTER (host IS NULL) AS no_host,
         count(*) FILTER (body_size IS NULL OR body_size < 0) AS unknown_size,
-        count(*) FILTER (len(list_filter(page_list, lambda page: page.id = pageref)) = 0) AS no_page,
+        count(*) FILTER (len(list_filter(page_list, lambda page: page.id = pageref)) = 0)
+            AS no_page,
         count(*) FILTER (duration_ms <> list_sum(list_transform(timings, lambda t: greatest(t, 0))))
             AS timing_mismatches
     FROM entries JOIN sound_runs USING (run_key)

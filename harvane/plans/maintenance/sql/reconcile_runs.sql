@@ -4,7 +4,8 @@ WITH sightings AS (
     UNION ALL SELECT testresult_id, 'statistics' FROM stored_statistics
 ), tallies AS (
     SELECT testresult_id, bool_or(source = 'report') AS reported,
-        bool_or(source = 'staging') AS staged, count(*) FILTER (source = 'statistics') AS stored_rows
+        bool_or(source = 'staging') AS staged,
+        count(*) FILTER (source = 'statistics') AS stored_rows
     FROM sightings
     WHERE testresult_id IS NOT NULL
     GROUP BY testresult_id

@@ -5,7 +5,7 @@ from math import prod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvane.functions.columns import array_sum, at_least_zero, bind, sum_or_zero
+from harvane.functions.columns import array_sum, at_least_zero, bind, struct_of, sum_or_zero
 from harvane.functions.http import endpoint_of
 from harvane.operators.clustering import with_cluster
 from harvane.operators.keyed import join_facts
@@ -90,7 +90,7 @@ def anomaly_scores(testresults: DataFrame) -> DataFrame:
     scores |= {a: F.col(a) / (F.col(a) + HALF_SCORE_DEVIATIONS**2) for a in MEASURED_ASPECTS}
     scores = {aspect: F.round(F.zeroifnull(score), 6) for aspect, score in scores.items()}
     greatest = F.greatest(
-        *(F.struct(score.alias("score"), F.lit(a).alias("aspect")) for a, score in scores.items())
+        *(struct_of(score=score, aspect=F.lit(aspect)) for aspect, score in scores.items())
     )
     return join_facts(per_run, totals, ["testcase_id"]).select(
         *RUN_COLUMNS,
@@ -112,12 +112,15 @@ def _observations(requests: Column) -> Column:
         return F.struct(F.lit(aspect).alias("aspect"), F.xxhash64(*feature).alias("feature"), *logs)
 
     def visit(request: Column) -> Column:
-        fields = (request[n].alias(n) for n in ("start_ms", "entry_no", "body_bytes", "duration_ms"))
-        return F.struct(*fields, endpoint_of(request["url"]).alias("endpoint"))
+        return struct_of(
+            start_ms=request["start_ms"],
+            endpoint=endpoint_of(request["url"]),
+            size=request["body_bytes"],
+            duration=at_least_zero(request["duration_ms"]),
+        )
 
     def of_request(each: Column) -> Column:
-        duration = at_least_zero(each["duration_ms"])
-        return observation("request", each["endpoint"], sizes=each["body_bytes"], timing=duration)
+        return observation("request", each["endpoint"], sizes=each["size"], timing=each["duration"])
 
     def of_hosts(hosts: Column) -> Column:
         return F.concat(

@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvane.functions.columns import array_count, array_sum, int_div
-from harvane.functions.times import DAY, HOUR, as_utc, period_no, period_start, plus_seconds, utc_date
+from harvane.functions.columns import array_count, array_sum, clamp, int_div, struct_of
+from harvane.functions.times import DAY, HOUR, as_utc, period_no, utc_date
 from harvane.operators.keyed import join_facts
 from harvane.operators.percentiles import exact_median
 from harvane.operators.regression import least_squares
@@ -59,7 +59,8 @@ def forecast(statistics: DataFrame, split_at: datetime, min_runs: int = 20) -> D
     models = baselines.where(F.col("runs") >= min_runs).join(
         _fit_rhythms(rows.where(is_past)), "testcase_id"
     )
-    expected = F.greatest(F.expm1(F.col("level") + _rhythm(F.col(RUN_TIME))), F.lit(0.0))
+    rhythm = sum(F.col(weight) * term for weight, term in _rhythm_terms(F.col(RUN_TIME)).items())
+    expected = F.greatest(F.expm1(F.col("level") + rhythm), F.lit(0.0))
     return join_facts(rows.where(~is_past), models, ["testcase_id"]).select(
         *rows.columns, "baseline_ms", expected.alias("forecast_ms")
     )
@@ -105,41 +106,47 @@ def _rhythm_terms(time: Column) -> dict[str, Column]:
     }
 
 
-def _rhythm(time: Column) -> Column:
-    return sum(F.col(weight) * term for weight, term in _rhythm_terms(time).items())
-
-
 def _fit_rhythms(rows: DataFrame) -> DataFrame:
     """Per testcase, the weights of the calendar terms and its latest `level`, by backfitting.
 
     Runs are first reduced to hourly medians, so even the busiest testcase has one row per hour.
     Levels, which absorb drifts and steps, and weights are then estimated in turn.
     """
-    testcase = Window.partitionBy("testcase_id").orderBy(F.desc("hour"))
-    all_hours = testcase.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    mid_hour = plus_seconds("hour", HOUR // 2)
-    terms = _rhythm_terms(mid_hour)
-    adjusted = F.log1p("median_ms") - _rhythm(mid_hour)
-    level = F.percentile(adjusted, 0.5)
-
-    hourly = rows.withColumn("hour", period_start(RUN_TIME, HOUR))
-    hours = exact_median(hourly, ["testcase_id", "hour"], RUNTIME, "median_ms").withColumns(
-        {
-            "stretch": int_div(F.row_number().over(testcase) - 1, HOURS_PER_LEVEL),
-            **dict.fromkeys(terms, F.lit(0.0)),
-        }
-    )
-    for limit in RESIDUAL_LIMITS:
-        residual = adjusted - level.over(Window.partitionBy("testcase_id", "stretch"))
-        hours = hours.withColumn("residual", F.greatest(F.least(residual, F.lit(limit)), F.lit(-limit)))
-        # The 1 in the divisor pulls weights toward 0 where there are few hours to learn from.
-        hours = hours.withColumns(
+    testcase = Window.partitionBy("testcase_id")
+    terms = _rhythm_terms(F.timestamp_seconds(F.col("hour") * HOUR + HOUR // 2))
+    age = F.row_number().over(testcase.orderBy(F.desc("hour"))) - 1
+    hours = (
+        rows.groupBy("testcase_id", period_no(RUN_TIME, HOUR).alias("hour"))
+        .agg(F.log1p(F.median(RUNTIME)).alias("adjusted"))
+        .withColumns(
             {
-                weight: F.col(weight)
-                + F.sum(F.col("residual") * term).over(all_hours)
-                / (F.sum(term * term).over(all_hours) + 1)
-                for weight, term in terms.items()
+                "stretch": int_div(age, HOURS_PER_LEVEL),
+                **{f"{weight}_term": term for weight, term in terms.items()},
+                **dict.fromkeys(terms, F.lit(0.0)),
             }
         )
+    )
+
+    # Summing in a fixed order keeps the result exactly repeatable.
+    all_hours = testcase.orderBy("stretch", "hour").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    level = F.median("adjusted").over(Window.partitionBy("testcase_id", "stretch"))
+
+    def correction(weight: str) -> Column:
+        """The 1 in the divisor holds a weight near 0 where there are few hours to learn from."""
+        term = F.col(f"{weight}_term")
+        spread = F.sum(term * term).over(all_hours) + 1
+        return F.sum(F.col("residual") * term).over(all_hours) / spread
+
+    step = F.col("step")
+    explained = sum(step[weight] * F.col(f"{weight}_term") for weight in terms)
+    for limit in RESIDUAL_LIMITS:
+        hours = (
+            hours.withColumn("residual", clamp(F.col("adjusted") - level, limit))
+            .withColumn("step", struct_of(**{weight: correction(weight) for weight in terms}))
+            .withColumns({weight: F.col(weight) + step[weight] for weight in terms})
+            .withColumn("adjusted", F.col("adjusted") - explained)
+        )
     latest = hours.where(F.col("stretch") == 0)
-    return latest.groupBy("testcase_id", *terms).agg(level.alias("level"))
+    return latest.groupBy("testcase_id", *terms).agg(F.median("adjusted").alias("level"))

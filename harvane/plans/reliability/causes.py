@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from harvane.functions.columns import struct_of
 from harvane.functions.http import domain_of, host_of, is_server_trouble
 from harvane.functions.times import HOUR, period_no
 from harvane.operators.keyed import first_n_by_key, join_facts
@@ -97,9 +98,7 @@ def diagnosed_incidents(
     measures |= {name: (F.min, name) for name in ("troubled_third_party", "quoted")}
     incidents = streaks(evidence, OUTCOME_ORDER, verdict_changes, ["failed"], measures)
 
-    winner = F.greatest(
-        *(F.struct(F.col(cause).alias("votes"), F.lit(cause).alias("cause")) for cause in CAUSES)
-    )
+    winner = F.greatest(*(struct_of(votes=cause, cause=F.lit(cause)) for cause in CAUSES))
     named = (
         F.when(winner["cause"] == "browser", "browser fleet")
         .when(winner["cause"] == "third_party", F.coalesce("troubled_third_party", "quoted"))

@@ -65,7 +65,7 @@ def fleet_spikes(
 
 
 def server_error_episodes(statistics: DataFrame, min_runs: int = 2) -> DataFrame:
-    """Streaks in which run after run of a testcase met 5xx responses; unknown counts are skipped."""
+    """Streaks in which run after run of a testcase met 5xx. Rows without that count are skipped."""
     known = statistics.where(F.isnotnull("number_of_500"))
     episodes = (
         streaks(

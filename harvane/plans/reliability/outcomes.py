@@ -51,25 +51,32 @@ def availability(reports: DataFrame) -> DataFrame:
 
 
 def incidents(reports: DataFrame) -> DataFrame:
-    """One row per unbroken streak of failures; its recovery is null while it is still open."""
-    followed = with_next(outcomes(reports), OUTCOME_ORDER, ["datetime_run", "failed"])
-    failures = followed.where("failed").withColumn(
-        "recovered_at", F.when(~F.col("next.failed"), F.col("next.datetime_run"))
-    )
-    return streaks(
-        failures,
+    """One row per unbroken streak of failures; its recovery is null while it is still open.
+
+    The timeline is cut only where a failure follows a pass, so each piece holds an incident
+    together with the passes that end it.
+    """
+    failed, at = F.col("failed"), F.col("datetime_run")
+    pieces = streaks(
+        outcomes(reports),
         OUTCOME_ORDER,
-        breaks=lambda before, _: before["recovered_at"].isNotNull(),
-        columns=["exit_code", "recovered_at"],
-    ).select(
+        breaks=lambda before, after: after["failed"] & ~before["failed"],
+        columns=["failed", "exit_code"],
+        measures={
+            "last_failed_at": (F.max, F.when(failed, at)),
+            "failed_runs": (F.sum, failed.cast("int")),
+            "recovered_at": (F.min, F.when(~failed, at)),
+        },
+    )
+    return pieces.where("first.failed").select(
         F.col("first.testresult_id").alias("first_testresult_id"),
         "testcase_id",
         F.col("first.exit_code").alias("first_exit_code"),
         F.col("first.datetime_run").alias("started_at"),
-        F.col("last.datetime_run").alias("last_failed_at"),
-        F.col("length").alias("failed_runs"),
-        "last.recovered_at",
-        seconds_between("first.datetime_run", "last.recovered_at").alias("recovery_seconds"),
+        "last_failed_at",
+        "failed_runs",
+        "recovered_at",
+        seconds_between("first.datetime_run", "recovered_at").alias("recovery_seconds"),
     )
 
 

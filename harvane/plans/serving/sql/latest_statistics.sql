@@ -4,6 +4,7 @@ SELECT row_number() OVER (ORDER BY day_bucket DESC, testresult_datetime_run DESC
     number_of_500
 FROM answer_rows
 WHERE testcase_id = (
-        SELECT testcase_id FROM answer_rows GROUP BY ALL ORDER BY count(*) DESC, testcase_id LIMIT 1)
+        SELECT testcase_id FROM answer_rows
+        GROUP BY ALL ORDER BY count(*) DESC, testcase_id LIMIT 1)
     AND testresult_datetime_run >= TIMESTAMP '2024-02-22 12:00:00'
     AND day_bucket BETWEEN '2024-02-22' AND '2024-03-23'

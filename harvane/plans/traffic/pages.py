@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvane.functions.columns import array_sum
+from harvane.functions.columns import array_sum, struct_of
 from harvane.functions.http import is_error
 from harvane.operators.keyed import with_computed
 from harvane.plans.analysis.captures import sound_runs
@@ -27,7 +27,7 @@ def weight_by_type(testresults: DataFrame) -> DataFrame:
             for kind, pattern in CONTENT_KINDS.items()
         )
         kind = F.coalesce(*matches, F.lit("other"))
-        return F.struct(kind.alias("kind"), request["body_bytes"].alias("bytes"))
+        return struct_of(kind=kind, bytes=request["body_bytes"])
 
     def bytes_of(kind: str) -> Column:
         return array_sum("downloads", lambda each: F.when(each["kind"] == kind, each["bytes"]))

@@ -7,7 +7,7 @@ array in place. They take O(n log n) for a run of n requests and need no shuffle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvane.functions.columns import at_least_zero, bind, non_negative, sum_or_zero
+from harvane.functions.columns import at_least_zero, bind, non_negative, struct_of, sum_or_zero
 from harvane.functions.http import host_of, in_status_class
 from harvane.operators.keyed import with_computed
 from harvane.plans.analysis.captures import PHASES, all_requests, end_of, sound_runs, span_of
@@ -42,12 +42,12 @@ def busy_time(testresults: DataFrame) -> DataFrame:
     """Per run: time with requests in flight, idle time, and the most requests in flight at once."""
 
     def events(time: Column, change: int) -> Column:
-        return F.transform(time, lambda at: _record(at=at, change=F.lit(change)))
+        return F.transform(time, lambda at: struct_of(at=at, change=F.lit(change)))
 
     def advance(state: Column, event: Column) -> Column:
         idle = F.when(state["in_flight"] == 0, event["at"] - state["at"])
         in_flight = state["in_flight"] + event["change"]
-        return _record(
+        return struct_of(
             at=event["at"],
             in_flight=in_flight,
             peak=F.greatest(state["peak"], in_flight),
@@ -60,10 +60,11 @@ def busy_time(testresults: DataFrame) -> DataFrame:
     sweep = F.sort_array(
         F.concat(events(requests["start_ms"], 1), events(F.transform(requests, end_of), -1))
     )
-    initial = _record(
+    initial = struct_of(
         at=_long(None), in_flight=F.lit(0), peak=F.lit(0), idle=_long(0), longest_idle=_long(0)
     )
-    swept = with_computed(_lasting_requests(testresults), "end", F.aggregate(sweep, initial, advance))
+    runs = _lasting_requests(testresults)
+    swept = with_computed(runs, "end", F.aggregate(sweep, initial, advance))
     return swept.withColumn("span_ms", span_of(requests)).select(
         "testresult_id",
         "span_ms",
@@ -83,27 +84,26 @@ def critical_path(testresults: DataFrame) -> DataFrame:
     """
 
     def by_latest_end(request: Column) -> Column:
-        return _record(order=-end_of(request), entry_no=request["entry_no"], request=request)
+        return struct_of(order=-end_of(request), entry_no=request["entry_no"], request=request)
 
     def step_back(path: Column, candidate: Column) -> Column:
         request = candidate["request"]
-        extended = _record(
+        by_duration = struct_of(order=-request["duration_ms"], entry_no=request["entry_no"])
+        extended = struct_of(
             start=request["start_ms"],
             end=F.coalesce(path["end"], end_of(request)),
             requests=path["requests"] + 1,
             total=path["total"] + request["duration_ms"],
-            slowest=F.least(
-                path["slowest"], _record(order=-request["duration_ms"], entry_no=request["entry_no"])
-            ),
+            slowest=F.least(path["slowest"], by_duration),
         )
         return F.when(end_of(request) > path["start"], path).otherwise(extended)
 
-    empty_path = _record(
+    empty_path = struct_of(
         start=_long(None),
         end=_long(None),
         requests=F.lit(0),
         total=_long(0),
-        slowest=_record(order=F.lit(0), entry_no=F.lit(0)),
+        slowest=struct_of(order=F.lit(0), entry_no=F.lit(0)),
     )
     walk = F.aggregate(F.sort_array(F.transform("lasting", by_latest_end)), empty_path, step_back)
     slowest = F.element_at("requests", F.col("path.slowest.entry_no"))
@@ -130,7 +130,7 @@ def redirect_chains(testresults: DataFrame) -> DataFrame:
 
     def chain(first: Column, jump: Column) -> Column:
         last = request_at(jump["to"])
-        return _record(
+        return struct_of(
             first_entry_no=first,
             last_entry_no=jump["to"],
             hops=jump["hops"],
@@ -141,7 +141,7 @@ def redirect_chains(testresults: DataFrame) -> DataFrame:
         )
 
     def single_hop(lead: Column, index: Column) -> Column:
-        return _record(
+        return struct_of(
             to=F.coalesce(lead, index + 1),
             hops=lead.isNotNull().cast("int"),
             ms=at_least_zero(request_at(lead)["duration_ms"]).cast("long"),
@@ -176,7 +176,7 @@ def _redirect_leads(requests: Column) -> Column:
     """
 
     def mention(request: Column, url: Column, is_target: bool) -> Column:
-        return _record(url=url, entry_no=request["entry_no"], is_target=F.lit(is_target))
+        return struct_of(url=url, entry_no=request["entry_no"], is_target=F.lit(is_target))
 
     def leads(mentions: Column, visits: Column) -> Column:
         indexes = F.transform(mentions, lambda each, index: F.when(each["is_target"], index))
@@ -184,7 +184,7 @@ def _redirect_leads(requests: Column) -> Column:
         def lead(index: Column, targets_before: Column) -> Column:
             target, visit = F.get(mentions, index), F.get(visits, index - targets_before)
             to = F.when(visit["url"] == target["url"], visit["entry_no"])
-            return _record(entry_no=target["entry_no"], to=to)
+            return struct_of(entry_no=target["entry_no"], to=to)
 
         return F.sort_array(F.transform(F.array_compact(indexes), lead))["to"]
 
@@ -192,8 +192,8 @@ def _redirect_leads(requests: Column) -> Column:
         visits = F.filter(mentions, lambda each: ~each["is_target"])
         return bind(visits, lambda bound_visits: leads(mentions, bound_visits))
 
-    visited = F.transform(requests, lambda request: mention(request, request["url"], False))
-    targeted = F.transform(requests, lambda request: mention(request, _redirect_target(request), True))
+    visited = F.transform(requests, lambda each: mention(each, each["url"], False))
+    targeted = F.transform(requests, lambda each: mention(each, _redirect_target(each), True))
     return bind(F.sort_array(F.concat(visited, targeted)), match)
 
 
@@ -207,7 +207,7 @@ def _followed_to_the_end(jumps: Column, longest: Column) -> Column:
     def doubled(current: Column, _: Column) -> Column:
         def extended(jump: Column) -> Column:
             onward = F.element_at(current, jump["to"])
-            return _record(
+            return struct_of(
                 to=onward["to"], hops=jump["hops"] + onward["hops"], ms=jump["ms"] + onward["ms"]
             )
 
@@ -224,9 +224,5 @@ def _lasting_requests(testresults: DataFrame, *fields: str) -> DataFrame:
     return runs.where(F.size("lasting") > 0)
 
 
-def _record(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-
 def _long(value: int | None) -> Column:
     return F.lit(value).cast("long")

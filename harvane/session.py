@@ -20,12 +20,23 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
+SINGLE_MACHINE_SETTINGS = {
+    # Listing day folders with a Spark job only pays when other machines share the work.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+}
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and the preferred ones that the session leaves unset."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    for name, value in PREFERRED_SETTINGS.items():
+    preferred = PREFERRED_SETTINGS | (SINGLE_MACHINE_SETTINGS if is_single_machine(spark) else {})
+    for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -40,7 +51,7 @@ def build_session(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        # Recording a Python call site for every column expression triples the time to build a plan.
+        # Recording a Python call site for every column expression makes plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )

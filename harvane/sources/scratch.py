@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from harvane.session import is_single_machine
 from harvane.sources.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -14,7 +15,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     """Path of a folder that nothing has used yet and that every executor can reach."""
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="harvane-"))
         root = spark.sparkContext.getCheckpointDir()

@@ -14,6 +14,7 @@ Only one job at a time may change a given partition.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -137,6 +138,16 @@ class Table:
         if retired := self._folders(partitions):
             self._publish([], retired, None)
 
+    def compact(self) -> None:
+        """Rewrite every partition that appends have spread over several folders as one."""
+        folders = self._folders()
+        if self.partition_by:
+            counts = Counter(map(_partition_of, folders))
+            if scattered := [partition for partition, count in counts.items() if count > 1]:
+                self.replace(self.read(scattered), scattered)
+        elif len(folders) > 1:
+            self.replace(self.read())
+
     def retired_folders(self) -> list[str]:
         """Paths of the data folders that the table does not use, left by rewrites or stops.
 

@@ -34,10 +34,6 @@ class Warehouse:
         self.statistics = self._table("statistics", *series)
         self.archive = self._table("statistics_archive", *series)
 
-    def tables(self) -> list[Table]:
-        """All of the warehouse's tables."""
-        return [value for value in vars(self).values() if isinstance(value, Table)]
-
     def load_statistics(self, data_dir: str) -> Table:
         """The statistics table, started from a dataset's stored rows unless it exists already."""
         return _start(self.statistics, read_input(self.spark, data_dir, "stored_statistics"))

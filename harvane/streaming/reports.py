@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from harvane.functions.times import HOUR, day_bucket, plus_seconds
 from harvane.operators.keyed import join_facts, latest_by_key
 from harvane.operators.timeline import Timeline, streaks
+from harvane.plans.analysis.statistics import with_day_bucket
 from harvane.plans.reliability.outcomes import current_state, verdicts
 from harvane.sources.scratch import materialize
 from harvane.sources.table import Batch, Table
@@ -142,7 +143,7 @@ class FailureSessions:
 
     def apply(self, reports: DataFrame, batch: Batch) -> None:
         """Log one micro-batch's failures, and extend, merge or open sessions."""
-        failed = verdicts(reports).where("failed").withColumn("day_bucket", day_bucket("datetime_run"))
+        failed = with_day_bucket(verdicts(reports).where("failed"))
         arrived = materialize(self.failures.padded(failed).distinct())
         self.failures.append(unseen(self.failures, arrived, "report_id"), batch)
 

@@ -65,8 +65,8 @@ class HostErrorAlerts:
 
     MIN_ERRORS = 3
     MIN_ERROR_PERCENT = 20
-    WINDOW_MINUTES = 60
-    SLIDE_MINUTES = 15
+    WINDOW = HOUR
+    SLIDE = 15 * MINUTE
 
     def __init__(self, spark: SparkSession, root: str):
         layout = (
@@ -79,8 +79,8 @@ class HostErrorAlerts:
         self.alerts = Table(spark, f"{root}/alerts", *layout)
 
     def apply(self, testresults: DataFrame, batch: Batch) -> None:
-        """Count one micro-batch of runs, and judge the days that it touches again."""
-        slide = period_start("datetime_run", self.SLIDE_MINUTES * MINUTE)
+        """Count one micro-batch of runs, and renew the alerts of the days that it touches."""
+        slide = period_start("datetime_run", self.SLIDE)
         slides = materialize(
             all_requests(testresults, "host", "status")
             .where(F.isnotnull("host"))
@@ -90,7 +90,7 @@ class HostErrorAlerts:
                 F.count_if(in_status_class("status", 500)).alias("responses_5xx"),
             )
         )
-        window = F.window("slide", f"{self.WINDOW_MINUTES} minutes", f"{self.SLIDE_MINUTES} minutes")
+        window = F.window("slide", f"{self.WINDOW} seconds", f"{self.SLIDE} seconds")
         counts = slides.select(
             "host", window["start"].alias("window_start"), "requests", "responses_5xx"
         ).withColumn("day_bucket", day_bucket("window_start"))
@@ -154,8 +154,8 @@ class RunsWithReports:
     def apply(self, arrivals: DataFrame, batch: Batch) -> None:
         """Log one micro-batch's reports, and match the days that it touches again."""
         arrivals = materialize(arrivals)
-        new_reports = arrivals.where(F.isnotnull("report_id"))
-        self.reports.append(new_reports.withColumn("received_day", day_bucket("received_at")), batch)
+        dated = arrivals.withColumn("received_day", day_bucket("received_at"))
+        self.reports.append(dated.where(F.isnotnull("report_id")), batch)
 
         earliest_start = plus_seconds("received_at", -self.TIMELY_SECONDS)
         run_times = F.array_compact(F.array("datetime_run", "received_at", earliest_start))

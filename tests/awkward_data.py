@@ -68,7 +68,7 @@ BAD_BOUNDS = [
     "2024-03-22 00:00:00+1801",
     "2024-03-22 00:00:00+0000\n",
 ]
-OUTPUTS = [None, "", ' Step 1: no "#a" in "b 2" or "\t', "Step 22: gave up\r\nat 3", "\nlate", "٣ x"]
+OUTPUTS = [None, "", ' Step 1: no "#a" in "b 2" or "\t', "Step 22: slow\r\nat 3", "\nlate", "٣ x"]
 
 # Around a month's end, a week's end, the 30-day limits and the models' training limits.
 DAYS = ["02-22", "02-23", "02-24", "02-29", "03-01", "03-10", "03-11", "03-17", "03-18", "03-23"]
@@ -124,7 +124,9 @@ def _capture(random):
             "pageref": field(random.choice(["p0", "p1", "p9"])),
             "serverIPAddress": field(random.choice(["", "", f"10.0.0.{random.randrange(4000)}"])),
             "request": members(
-                method=random.choice(["GET", "GET", "get"]), url=random.choice(urls), cookies=cookies()
+                method=random.choice(["GET", "GET", "get"]),
+                url=random.choice(urls),
+                cookies=cookies(),
             ),
             "response": members(
                 status=random.choice([200, 200, 200, 299.9, 0, 302, 302, 399, 404, 500, 599, 600]),
@@ -225,5 +227,6 @@ def _lookups(random):
         bound = f"{_moment(random).astimezone(zone):%Y-%m-%d %H:%M:%S%z}"
         bound = _sometimes(random, bound, (None, "1066-10-14 09:00:00+0000"), 0.3)
         testcase = _sometimes(random, random.choice(TESTCASES), ("unknown",))
-        rows.append((lookup_id, _moment(random), testcase, _sometimes(random, bound, BAD_BOUNDS, 0.2)))
+        requested_at = _moment(random)
+        rows.append((lookup_id, requested_at, testcase, _sometimes(random, bound, BAD_BOUNDS, 0.2)))
     return rows + random.choices(rows, k=20)

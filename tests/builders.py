@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow as pa
@@ -48,7 +48,7 @@ def write_dataset(folder, files=1, **tables):
 
 def entry(at_ms=0, time=10, status=200, url="https://shop.example/", start=None, **response):
     """One HAR entry that begins `at_ms` after noon on 2024-03-01, or at the text `start`."""
-    moment = datetime.fromtimestamp(utc("2024-03-01 12:00").timestamp() + at_ms / 1000, timezone.utc)
+    moment = utc("2024-03-01 12:00") + timedelta(milliseconds=at_ms)
     return {
         "startedDateTime": moment.isoformat() if start is None else start,
         "time": time,

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from harvane import build_session
+from harvane.sources.warehouse import Warehouse
 from tests import awkward_data
 from tests.builders import write_dataset
 
@@ -26,6 +27,11 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, tmp_path / "warehouse")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A realistic dataset of moderate size."""
