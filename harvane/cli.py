@@ -15,6 +15,7 @@ from harvane.session import build_session
 from harvane.sources.export_files import read_export_files
 from harvane.sources.table import Table
 from harvane.sources.warehouse import Warehouse
+from harvane.streaming.exports import follow_export_files
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -41,6 +42,11 @@ def _analyse(args: argparse.Namespace) -> None:
     analyse(_warehouse(args))
 
 
+def _follow(args: argparse.Namespace) -> None:
+    """Store the statistics of a folder's new export files directly, without staging them."""
+    follow_export_files(_warehouse(args), args.folder)
+
+
 def _latest(args: argparse.Namespace) -> None:
     """Print a testcase's latest statistics as a JSON array, newest first."""
     table = _warehouse(args).statistics
@@ -128,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     add("load", _load, "warehouse", "data_dir")
     add("import", _import, "warehouse", "files")
     add("analyse", _analyse, "warehouse")
+    add("follow", _follow, "warehouse", "folder")
     latest = add("latest", _latest, "warehouse", "testcase")
     latest.add_argument("--since", type=_bound, default=DEFAULT_SINCE, help="oldest run wanted")
     latest.add_argument("--as-of", **now)

@@ -68,11 +68,11 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             F.count_if(~F.col("is_incoming")).alias("out_degree"),
         )
     )
-    shares = materialize(
-        edges.join(nodes, F.col("src") == F.col("node")).select(
-            "node", "dst", (damping / F.col("out_degree")).alias("share")
-        )
+    shares = edges.join(nodes, F.col("src") == F.col("node")).select(
+        "node", "dst", (damping / F.col("out_degree")).alias("share")
     )
+    # A further join would add this filter to a step's plan, and so keep it from being reused.
+    shares = materialize(shares).where(F.isnotnull("dst"))
 
     walk = nodes.select("node", F.lit(1.0).alias("mass"), F.lit(0).alias("steps"))
     walks = walk

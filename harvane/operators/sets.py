@@ -13,6 +13,9 @@ from harvane.sources.scratch import materialize
 # Equally frequent items are ordered only by which of this many classes their hash falls in.
 _TIE_CLASSES = 64
 
+# A set's parity bitmap has this many 64-bit words. Each item flips one bit.
+_BITMAP_WORDS = 4
+
 
 def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Every pair of owners whose sets have a Jaccard similarity of at least `threshold`.
@@ -22,7 +25,9 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     1. Equal sets are folded into one, so a large group of copies is compared only once.
     2. Two similar sets must have one of their rarest items in common (prefix filtering), so only
        those items propose candidates, and items that nearly everyone has propose none.
-    3. Candidates are verified by a join. No set is ever gathered into a single row.
+    3. Two sets differ in at least as many items as their parity bitmaps differ in bits, which
+       rules most candidates out on the spot, before they are shuffled.
+    4. The rest are verified by a join. No set is ever gathered into a single row.
 
     Items are compared by their 64-bit hashes, and whole sets by 128-bit fingerprints.
     """
@@ -32,17 +37,18 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
         F.count("*").alias("size"),
         F.bit_xor("item").alias("first_half"),
         F.bit_xor(F.xxhash64("item")).alias("second_half"),
+        F.array(*map(_parity_word, range(_BITMAP_WORDS))).alias("bitmap"),
     )
     originals = sets.groupBy(*fingerprint).agg(F.min("owner").alias("original"))
     copies = materialize(join_facts(sets, originals, fingerprint).drop("first_half", "second_half"))
     distinct_sets = copies.where(F.col("owner") == F.col("original")).drop("original")
 
-    items = members.join(distinct_sets, "owner")
+    items = members.join(distinct_sets, "owner", "semi")
     frequencies = items.groupBy("item").agg(F.count("*").alias("frequency"))
     shareable = materialize(join_facts(items, frequencies.where(F.col("frequency") > 1), ["item"]))
     union_size = F.col("size_a") + F.col("size_b") - F.col("shared")
     verified = (
-        _candidates(shareable, threshold)
+        _candidates(shareable, distinct_sets, threshold)
         .join(shareable.select(F.col("owner").alias("owner_a"), "item"), "owner_a")
         .join(shareable.select(F.col("owner").alias("owner_b"), "item"), ["owner_b", "item"])
         .groupBy("owner_a", "owner_b", "size_a", "size_b")
@@ -110,7 +116,7 @@ def frequent_itemsets(
     )
 
 
-def _candidates(shareable: DataFrame, threshold: Fraction) -> DataFrame:
+def _candidates(shareable: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of sets, the larger first, that share an item early enough to be similar.
 
     With items ordered from rare to common, `remaining` counts a set's items from a given one on.
@@ -120,34 +126,46 @@ def _candidates(shareable: DataFrame, threshold: Fraction) -> DataFrame:
     placed = shareable.withColumn("tie_class", F.pmod("item", _TIE_CLASSES))
     from_commonest = Window.partitionBy("owner").orderBy(F.desc("frequency"), F.desc("tie_class"))
     early_places = (
-        placed.groupBy(*place, "size")
+        placed.groupBy(*place)
         .count()
         .withColumn("remaining", F.sum("count").over(from_commonest))
+        .join(sets, "owner")
         .where(_at_least(F.col("remaining"), threshold, F.col("size")))
-        .select(*place, "remaining")
     )
     prefixes = materialize(
-        placed.join(early_places, place).select("item", "owner", "size", "remaining")
+        placed.join(early_places, place).select("item", "owner", "size", "remaining", "bitmap")
     )
 
     overlap = threshold / (1 + threshold)
-    larger = prefixes.toDF("item", "owner_a", "size_a", "remaining_a")
+    larger = prefixes.toDF("item", "owner_a", "size_a", "remaining_a", "bitmap_a")
     smaller = prefixes.where(_at_least(F.col("remaining"), 2 * overlap, F.col("size"))).toDF(
-        "item", "owner_b", "size_b", "remaining_b"
+        "item", "owner_b", "size_b", "remaining_b", "bitmap_b"
+    )
+    both_sizes = F.col("size_a") + F.col("size_b")
+    differing = sum(
+        F.bit_count(F.col("bitmap_a")[word].bitwiseXOR(F.col("bitmap_b")[word]))
+        for word in range(_BITMAP_WORDS)
     )
-    reachable = F.least("remaining_a", "remaining_b")
     return (
         join_in_tiles(larger, smaller, ["item"])
+        .where(_at_least(F.least("remaining_a", "remaining_b"), overlap, both_sizes))
+        .where(_at_least(both_sizes - differing, 2 * overlap, both_sizes))
         .where(
             (F.col("size_a") > F.col("size_b"))
             | ((F.col("size_a") == F.col("size_b")) & (F.col("owner_a") < F.col("owner_b")))
         )
-        .where(_at_least(reachable, overlap, F.col("size_a") + F.col("size_b")))
         .select("owner_a", "owner_b", "size_a", "size_b")
         .distinct()
     )
 
 
+def _parity_word(word: int) -> Column:
+    """Aggregate one word of the bitmap; an item's hash picks both the word and the bit."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("item", 64).cast("int"))
+    in_word = F.pmod(F.shiftright("item", 6), _BITMAP_WORDS) == word
+    return F.bit_xor(F.when(in_word, bit).otherwise(0))
+
+
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
     """`part >= share * whole`, in integers."""
     return part * share.denominator >= whole * share.numerator

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from harvane.functions.columns import at_least_zero, struct_of, sum_or_zero
 from harvane.functions.http import is_server_trouble
 from harvane.functions.times import HOUR, period_no
+from harvane.operators.keyed import join_facts
 from harvane.operators.sets import frequent_itemsets
 from harvane.plans.analysis.captures import attributed_requests, sound_runs
 from harvane.plans.reliability.outcomes import outcomes
@@ -16,8 +17,7 @@ from harvane.sources.scratch import materialize
 
 def share(testresults: DataFrame) -> DataFrame:
     """What each outside domain costs each testcase in requests, bytes and time."""
-    all_requests = F.sum("requests").over(Window.partitionBy("testcase_id"))
-    return (
+    domains = materialize(
         attributed_requests(testresults, "body_bytes")
         .groupBy("testcase_id", "domain", "is_third_party")
         .agg(
@@ -26,9 +26,12 @@ def share(testresults: DataFrame) -> DataFrame:
             F.sum("body_bytes").alias("body_bytes"),
             F.sum(at_least_zero("duration_ms")).alias("total_ms"),
         )
-        .withColumn("request_share", F.col("requests") / all_requests)
-        .where("is_third_party")
-        .drop("is_third_party")
+    )
+    totals = domains.groupBy("testcase_id").agg(F.sum("requests").alias("all_requests"))
+    return (
+        join_facts(domains.where("is_third_party"), totals, ["testcase_id"])
+        .withColumn("request_share", F.col("requests") / F.col("all_requests"))
+        .drop("is_third_party", "all_requests")
     )
 
 

@@ -56,7 +56,8 @@ def anomaly_scores(testresults: DataFrame) -> DataFrame:
     - `hosts_score`, `order_score`: the weighted Jaccard distance between the hosts that the run
       contacted, or the steps in its order of first contact, and how often the others show them.
     - `sizes_score`, `timing_score`: how many standard deviations its requests' log bytes or log
-      durations lie from those of the other requests to the same endpoints.
+      durations lie from those of the other requests to the same endpoints. Responses without a
+      body, such as cache hits, have no size.
 
     `anomaly_score` combines the four like independent chances, and `main_aspect` names the
     greatest. A testcase's only run has `baseline_runs` 0 and scores 0.
@@ -66,8 +67,7 @@ def anomaly_scores(testresults: DataFrame) -> DataFrame:
     feature = ["testcase_id", "aspect", "feature"]
     norms = observed.groupBy(*feature).agg(
         F.count("*").alias("seen"),
-        *(F.avg(aspect).alias(f"{aspect}_mean") for aspect in MEASURED_ASPECTS),
-        *(F.var_pop(aspect).alias(f"{aspect}_variance") for aspect in MEASURED_ASPECTS),
+        *(_norm(aspect).alias(f"{aspect}_norm") for aspect in MEASURED_ASPECTS),
     )
     totals = observed.groupBy("testcase_id").agg(
         (F.count_if(_is("run")) - 1).alias("baseline_runs"),
@@ -115,7 +115,7 @@ def _observations(requests: Column) -> Column:
         return struct_of(
             start_ms=request["start_ms"],
             endpoint=endpoint_of(request["url"]),
-            size=request["body_bytes"],
+            size=F.nullif(request["body_bytes"], F.lit(0)),
             duration=at_least_zero(request["duration_ms"]),
         )
 
@@ -144,12 +144,17 @@ def _is(aspect: str) -> Column:
     return F.col("aspect") == aspect
 
 
+def _norm(aspect: str) -> Column:
+    return struct_of(count=F.count(aspect), mean=F.avg(aspect), variance=F.var_pop(aspect))
+
+
 def _squared_deviations(aspect: str) -> Column:
     """A request's squared standard score, with the request itself left out of the norm."""
-    others = F.nullif(F.col("seen") - 1, F.lit(0))
-    inflation = F.col("seen") / others
-    offset = F.col(aspect) - F.col(f"{aspect}_mean")
-    variance = inflation * (F.col(f"{aspect}_variance") - offset**2 / others)
+    norm = F.col(f"{aspect}_norm")
+    others = F.nullif(norm["count"] - 1, F.lit(0))
+    inflation = norm["count"] / others
+    offset = F.col(aspect) - norm["mean"]
+    variance = inflation * (norm["variance"] - offset**2 / others)
     return (inflation * offset) ** 2 / F.greatest(variance, F.lit(MIN_DEVIATION**2))
 
 

@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harvane.session import configure
+from harvane.sources.dataset import MAX_BYTES_PER_BATCH
 from harvane.sources.scratch import materialize
 
 # The last number in a file's name, as in `export-20240330.json`.
-NUMBER_IN_NAME = r"(\d+)[^\d/]*\z"
+NUMBER_IN_NAME = r"(\d+)[^\d/]*(?:\.(?:bz2|lz4))?\z"
+
+# Only a line feed ends a line; a carriage return is padding.
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def read_export_files(
@@ -17,26 +21,25 @@ def read_export_files(
 
     `export_id` is the first group of `id_pattern` in the file's path; a file without one is an
     error, because the id decides which version of a run is the later one.
+    """
+    return number_lines(_located(configure(spark).read.text(path, **_TEXT_OPTIONS), id_pattern))
+
+
+def stream_export_files(
+    spark: SparkSession, folder: str, id_pattern: str = NUMBER_IN_NAME
+) -> DataFrame:
+    """Follow a folder of exports. Pass each micro-batch through `number_lines`."""
+    reader = configure(spark).readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    return _located(reader.text(folder, **_TEXT_OPTIONS), id_pattern)
+
+
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Give freshly scanned lines their `line_no`.
 
     Large files are split across tasks. Lines are numbered inside each split and then shifted by
     the number of lines in the file's earlier splits, so the text itself is never sorted.
     """
-    file_path = F.col("_metadata.file_path")
-    export_id = F.coalesce(
-        F.regexp_extract(file_path, id_pattern, 1).try_cast("long"),
-        F.raise_error(F.concat(F.lit("No export id in "), file_path)),
-    )
-    lines = materialize(
-        configure(spark)
-        .read.text(path, lineSep="\n", recursiveFileLookup=True)
-        .select(
-            export_id.alias("export_id"),
-            F.struct(file_path, "_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("_metadata.file_modification_time").alias("exported_at"),
-            F.col("value").alias("line_text"),
-        )
-    )
+    lines = materialize(scanned.withColumn("serial", F.monotonically_increasing_id()))
     file_so_far = Window.partitionBy("export_id").orderBy("split")
     shifts = materialize(
         lines.groupBy("export_id", "split")
@@ -46,3 +49,18 @@ def read_export_files(
     return lines.join(shifts, "split").select(
         "export_id", (F.col("serial") + F.col("shift")).alias("line_no"), "exported_at", "line_text"
     )
+
+
+def _located(text: DataFrame, id_pattern: str) -> DataFrame:
+    """Text lines with the export and the split of its file that they come from."""
+    file_path = F.col("_metadata.file_path")
+    export_id = F.coalesce(
+        F.regexp_extract(file_path, id_pattern, 1).try_cast("long"),
+        F.raise_error(F.concat(F.lit("No export id in "), file_path)),
+    )
+    return text.select(
+        export_id.alias("export_id"),
+        F.struct(file_path, "_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_modification_time").alias("exported_at"),
+        F.col("value").alias("line_text"),
+    )

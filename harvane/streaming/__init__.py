@@ -1,4 +1,4 @@
-"""Streaming jobs that keep tables current as files arrive.
+"""Streaming: jobs that keep tables current as files arrive.
 
 Runs and reports can be weeks late and must still count, so there is no watermark that could ever
 empty a state store. State therefore lives in day-partitioned tables instead, and each micro-batch

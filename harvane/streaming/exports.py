@@ -7,9 +7,11 @@ from harvane.operators.keyed import latest_by_key
 from harvane.plans.analysis.statistics import assess
 from harvane.plans.ingest.exports import classify_lines, rejects, without_accepted_text
 from harvane.schemas import LINE_POSITION, STATISTICS_COLUMNS, STATISTICS_KEY
+from harvane.sources.export_files import number_lines, stream_export_files
 from harvane.sources.scratch import materialize
 from harvane.sources.table import Batch
 from harvane.sources.warehouse import Warehouse
+from harvane.streaming.runner import consume
 
 
 class ExportStatistics:
@@ -43,3 +45,17 @@ class ExportStatistics:
     def read(self) -> DataFrame:
         """The whole statistics table."""
         return self.statistics.read().select(*STATISTICS_COLUMNS)
+
+
+class ExportFileStatistics(ExportStatistics):
+    """The same for raw export files, whose lines are numbered first."""
+
+    def apply(self, scanned_lines: DataFrame, batch: Batch) -> None:
+        """Handle one micro-batch of whole files."""
+        super().apply(number_lines(scanned_lines), batch)
+
+
+def follow_export_files(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Store the statistics of the raw export files that are new in `folder`, then stop."""
+    lines = stream_export_files(warehouse.spark, folder)
+    return consume(lines, ExportFileStatistics(warehouse), f"{warehouse.root}/export_files")

@@ -7,7 +7,7 @@ from harvane.functions.times import HOUR, day_bucket, plus_seconds
 from harvane.operators.keyed import join_facts, latest_by_key
 from harvane.operators.timeline import Timeline, streaks
 from harvane.plans.analysis.statistics import with_day_bucket
-from harvane.plans.reliability.outcomes import current_state, verdicts
+from harvane.plans.reliability.outcomes import verdicts
 from harvane.sources.scratch import materialize
 from harvane.sources.table import Batch, Table
 from harvane.streaming.runner import supersede, unseen
@@ -73,8 +73,9 @@ class LatestReports:
 class LiveStatus:
     """Whether each testcase is up or down, since when, and for how many runs in a row.
 
-    A late or revised report can split or join old streaks, or move a run to another testcase, so
-    the current report of every run is kept, and each testcase involved is judged again.
+    Reports of new runs simply continue a testcase's stored streak. A late or revised report can
+    split or join old streaks, or move a run to another testcase, so the current report of every
+    run is kept too, and only the testcases that such a report disturbs go back to their history.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -99,21 +100,60 @@ class LiveStatus:
         arrived = materialize(latest_by_key(arrived, run, ["report_id"]))
         stored = self.current.read()
         revised = stored.join(arrived, run, "semi")
-        both = revised.unionByName(arrived)
-        winners = latest_by_key(both, run, ["report_id"])
-
-        involved = both.select("testcase_id").distinct()
-        history = verdicts(stored.join(arrived, run, "anti").unionByName(winners))
-        judged = current_state(join_facts(history, involved, ["testcase_id"], "semi"))
-        unaffected = self.states.read().join(involved, "testcase_id", "anti")
+        winners = latest_by_key(revised.union(arrived), run, ["report_id"])
+
+        states = self.states.read()
+        late = arrived.join(states, "testcase_id").where(F.col("datetime_run") <= F.col("last_run"))
+        disturbed = late.select("testcase_id").union(revised.select("testcase_id")).distinct()
+        history = join_facts(stored, disturbed, ["testcase_id"], "semi").join(arrived, run, "anti")
+        pieces = states.join(disturbed, "testcase_id", "anti").unionByName(
+            self._single_streaks(history.unionByName(winners))
+        )
         # States go first: only the reports that are about to be replaced say whom they concerned.
-        self.states.replace(unaffected.unionByName(judged), batch=batch)
+        self.states.replace(self._closing_streak(pieces), batch=batch)
         supersede(self.current, revised, winners, run, batch)
 
     def read(self) -> DataFrame:
         """One row per testcase with any outcome."""
         return self.states.read()
 
+    @staticmethod
+    def _single_streaks(reports: DataFrame) -> DataFrame:
+        """Every verdict as a streak of one run."""
+        return verdicts(reports).select(
+            "testcase_id",
+            F.when(F.col("failed"), "down").otherwise("up").alias("state"),
+            F.col("datetime_run").alias("state_since"),
+            F.lit(1).alias("streak_runs"),
+            F.col("datetime_run").alias("last_run"),
+            F.col("testresult_id").alias("last_testresult_id"),
+        )
+
+    @staticmethod
+    def _closing_streak(pieces: DataFrame) -> DataFrame:
+        """Merge the streaks that follow a testcase's last change of state.
+
+        They are those after the last piece of the other state, so two aggregations find them.
+        """
+        place = F.struct("last_run", "last_testresult_id")
+        is_up = F.col("state") == "up"
+        ends = pieces.groupBy("testcase_id").agg(
+            F.max(F.when(is_up, place)).alias("last_up"),
+            F.max(F.when(~is_up, place)).alias("last_down"),
+        )
+        last_other = F.when(is_up, F.col("last_down")).otherwise(F.col("last_up"))
+        return (
+            join_facts(pieces, ends, ["testcase_id"])
+            .where(last_other.isNull() | (place > last_other))
+            .groupBy("testcase_id", "state")
+            .agg(
+                F.min("state_since").alias("state_since"),
+                F.sum("streak_runs").alias("streak_runs"),
+                F.max("last_run").alias("last_run"),
+                F.max_by("last_testresult_id", place).alias("last_testresult_id"),
+            )
+        )
+
 
 class FailureSessions:
     """A testcase's failure reports, bundled while they follow each other within six hours.

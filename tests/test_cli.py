@@ -6,6 +6,7 @@ import pytest
 
 from harvane import cli
 from harvane.catalog import QUERIES
+from harvane.sources.warehouse import Warehouse
 from tests.builders import record
 
 
@@ -34,6 +35,20 @@ def test_import_analyse_look_up_and_expire(command, tmp_path):
     assert len(command("retired", root / "statistics").splitlines()) == 2
 
 
+def test_following_a_folder_reads_each_file_once(spark, command, tmp_path):
+    root, inbox = tmp_path / "warehouse", tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "export-2.json").write_text(f"[\n{record('z')},\n{record('kept')},\noops\n]\n")
+    command("follow", root, inbox)
+    (inbox / "export-1.json").write_text(f"[\n{record('outdated')}\n]\n")
+    command("follow", root, inbox)
+
+    answer = command("latest", root, "shop", "--as-of", "2024-03-05 00:00:00+0000")
+    assert [row["testresultId"] for row in json.loads(answer)] == ["kept"]
+    command("compact", root / "rejected_lines")
+    assert Warehouse(spark, root).rejected_lines.read().collect() == [(2, 4, "not_object", "oops")]
+
+
 def test_named_queries_are_listed_and_saved(spark, command, awkward_dir, tmp_path):
     assert [line.split()[0] for line in command("list").splitlines()] == list(QUERIES)
     command("query", "count_testresults", awkward_dir, "--save", tmp_path / "result")

@@ -79,11 +79,16 @@ def test_a_late_failure_joins_two_sessions(spark, tmp_path):
     assert sessions_after(6, 12) == [("shop", utc("2024-03-01"), utc("2024-03-01 12:00"), 3)]
 
 
-def test_a_revision_can_take_a_testcases_only_outcome_away(spark, tmp_path):
-    def states_after(row):
-        data_dir = write_dataset(tmp_path / "data", run_reports=[row])
+def test_a_streak_is_moved_continued_split_and_joined(spark, tmp_path):
+    def states_after(*rows):
+        data_dir = write_dataset(tmp_path / "data", run_reports=rows)
         states = queries.stream_testcase_state(spark, data_dir, str(tmp_path))
-        return rows_of(states.select("testcase_id", "state"))
-
-    assert states_after(report(1, "r", "2024-03-01", "1", "wrong")) == [("wrong", "down")]
-    assert states_after(report(2, "r", "2024-03-01", "0", "right")) == [("right", "up")]
+        return rows_of(states.select("testcase_id", "state", "streak_runs"))
+
+    assert states_after(report(1, "a", "2024-03-01", "1", "wrong")) == [("wrong", "down", 1)]
+    assert states_after(report(3, "a", "2024-03-01")) == [("shop", "up", 1)]
+    assert states_after(report(4, "c", "2024-03-03")) == [("shop", "up", 2)]
+    assert states_after(report(5, "b", "2024-03-02", "1")) == [("shop", "up", 1)]
+    outdated = report(2, "a", "2024-03-09", "1", "wrong")
+    assert states_after(report(6, "b", "2024-03-02"), outdated) == [("shop", "up", 3)]
+    assert states_after(report(7, "d", "2024-03-04", "1")) == [("shop", "down", 1)]
