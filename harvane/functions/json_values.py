@@ -37,7 +37,7 @@ _STRICT_OPTIONS = """map(
     'columnNameOfCorruptRecord', '__misfit__')"""
 
 # Text that the streaming parser may have made from an object, array, boolean or number.
-_MAYBE_NO_STRING = r"\A(?:[\[{]|(?:true|false|-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)\z)"
+_MAYBE_NO_STRING = r"\A(?:[\[{]|(?:true|false|.-?Infinity.|-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)\z)"
 
 
 def read_json(column: str, leaves: Mapping[str, Leaf]) -> Column:

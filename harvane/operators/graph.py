@@ -1,7 +1,7 @@
 """Graph algorithms as joins and aggregations over an edge table `(src, dst)`.
 
-Every iteration is written to shared storage, so plans stay short and a lost executor costs one
-step at most. Only counts and totals ever leave the cluster.
+Iterations are written to shared storage as they go, so plans stay short and a lost executor costs
+little. Only counts and totals ever leave the cluster.
 """
 
 from functools import reduce
@@ -69,10 +69,11 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         )
     )
     shares = edges.join(nodes, F.col("src") == F.col("node")).select(
-        "node", "dst", (damping / F.col("out_degree")).alias("share")
+        "node", "dst", "in_degree", (damping / F.col("out_degree")).alias("share")
     )
     # A further join would add this filter to a step's plan, and so keep it from being reused.
     shares = materialize(shares).where(F.isnotnull("dst"))
+    core_shares = shares.where(F.col("in_degree") > 0)
 
     walk = nodes.select("node", F.lit(1.0).alias("mass"), F.lit(0).alias("steps"))
     walks = walk
@@ -80,7 +81,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         stretch = []
         for steps in range(first, min(first + _WALK_STEPS_PER_WRITE, iterations + 1)):
             walk = (
-                walk.join(shares, "node")
+                walk.join(shares if steps == 1 else core_shares, "node")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
             )

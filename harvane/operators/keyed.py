@@ -40,9 +40,11 @@ def join_facts(
     """Join rows, in which a key may be hot, with facts that were just aggregated by that key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Facts
-    that are already partitioned by the key would not, so they are redistributed first.
+    that are already partitioned by the key would not. Passing their keys through an expression
+    that changes nothing makes the planner shuffle them again, unless it broadcasts them anyway.
     """
-    return rows.join(facts.hint("rebalance"), list(keys), how)
+    rekeyed = facts.withColumns({key: F.greatest(key, key) for key in keys})
+    return rows.join(rekeyed, list(keys), how)
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:

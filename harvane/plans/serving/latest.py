@@ -1,7 +1,7 @@
 """One lookup: a testcase's statistics since a given time, newest first."""
 
 import re
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,8 +59,9 @@ def parse_instant(text: str) -> datetime:
 
 def scan_days(statistics: DataFrame, first: datetime, last: datetime) -> DataFrame:
     """The buckets from `first`'s UTC day through `last`'s. Other partitions are not opened."""
-    days = (as_utc(moment).date().isoformat() for moment in (first, last))
-    return statistics.where(F.col("day_bucket").between(*days))
+    days = range(as_utc(first).toordinal(), as_utc(last).toordinal() + 1)
+    buckets = [date.fromordinal(day).isoformat() for day in days]
+    return statistics.where(F.col("day_bucket").isin(buckets))
 
 
 def filter_since(statistics: DataFrame, since: datetime) -> DataFrame:

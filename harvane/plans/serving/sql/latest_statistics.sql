@@ -7,4 +7,4 @@ WHERE testcase_id = (
         SELECT testcase_id FROM answer_rows
         GROUP BY ALL ORDER BY count(*) DESC, testcase_id LIMIT 1)
     AND testresult_datetime_run >= TIMESTAMP '2024-02-22 12:00:00'
-    AND day_bucket BETWEEN '2024-02-22' AND '2024-03-23'
+    AND day_bucket IN (SELECT (DATE '2024-02-22' + range::INT)::VARCHAR FROM range(31))

@@ -1,2 +1,3 @@
 -- uses: stored
-SELECT * FROM stored WHERE day_bucket BETWEEN '2024-02-22' AND '2024-03-23'
+SELECT * FROM stored
+WHERE day_bucket IN (SELECT (DATE '2024-02-22' + range::INT)::VARCHAR FROM range(31))

@@ -1,5 +1,8 @@
 """Resources that are broken, slow, wasteful, insecure, popular or new."""
 
+from fractions import Fraction
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,7 +137,7 @@ def mixed_content(testresults: DataFrame) -> DataFrame:
     )
 
 
-def heavy_hitters(testresults: DataFrame, min_share: float = 0.002) -> DataFrame:
+def heavy_hitters(testresults: DataFrame, min_share: Fraction = Fraction(2, 1000)) -> DataFrame:
     """The resources that make up at least `min_share` of all requests.
 
     The counts are exact. Tasks combine them before the shuffle, which costs far less than the
@@ -142,7 +145,7 @@ def heavy_hitters(testresults: DataFrame, min_share: float = 0.002) -> DataFrame
     """
     counts = materialize(_resource_requests(testresults).groupBy("resource").count())
     total = counts.agg(F.sum("count")).first()[0] or 0
-    return counts.where(F.col("count") >= min_share * total).select(
+    return counts.where(F.col("count") >= ceil(min_share * total)).select(
         "resource",
         F.col("count").alias("estimated_requests"),
         F.lit(total).cast("long").alias("total_requests"),

@@ -1,5 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,8 +9,7 @@ class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -18,6 +19,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def contains(self, name: str) -> bool:
+        """Whether a file or folder of that name is inside."""
+        return self._fs.exists(self._path_class(self._path, name))
+
     def read_text(self, name: str) -> str:
         """Content of a small file."""
         stream = self._fs.open(self._path_class(self._path, name))
@@ -26,9 +31,9 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str, draft_name: str) -> None:
+    def publish_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing file is an error."""
-        draft = self._path_class(self._path, draft_name)
+        draft = self._path_class(self._path, f"{uuid.uuid4().hex}.draft")
         target = self._path_class(self._path, name)
         stream = self._fs.create(draft, False)
         try:

@@ -55,18 +55,19 @@ class Table:
     def __post_init__(self) -> None:
         if isinstance(self.schema, str):
             self.schema = StructType.fromDDL(self.schema)
+        self._snapshots = _Snapshots(self.spark, self.path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
         """Open a table that some job has written, with the layout that it recorded."""
-        layout = _latest_snapshot(spark, path).get("layout")
+        layout = _Snapshots(spark, path).latest().get("layout")
         if layout is None:
             raise FileNotFoundError(f"No table at {path}")
         return cls(spark, path, **{**layout, "schema": StructType.fromJson(layout["schema"])})
 
     def version(self) -> int:
         """The number of changes made so far."""
-        return self._snapshot()["version"]
+        return self._snapshots.latest()["version"]
 
     def exists(self) -> bool:
         """Whether anything, even no rows, has ever been written."""
@@ -82,7 +83,7 @@ class Table:
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether `batch` is already part of the table."""
-        return self._snapshot()["batches"].get(batch.source, -1) >= batch.number
+        return self._snapshots.latest()["batches"].get(batch.source, -1) >= batch.number
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of some or all partitions as they are now; later changes do not affect them."""
@@ -159,11 +160,8 @@ class Table:
         live = set(self._folders())
         return [f"{self.path}/{folder}" for folder in folders if folder not in live]
 
-    def _snapshot(self) -> dict:
-        return _latest_snapshot(self.spark, self.path)
-
     def _folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        folders = self._snapshot()["folders"]
+        folders = self._snapshots.latest()["folders"]
         if partitions is None:
             return folders
         wanted = set(partitions)
@@ -185,7 +183,7 @@ class Table:
         return self._partition_folders(write) if partition else [write]
 
     def _publish(self, added: list[str], retired: list[str], batch: Batch | None) -> None:
-        current = self._snapshot()
+        current = self._snapshots.latest()
         if not set(retired) <= set(current["folders"]):
             raise RuntimeError(f"Another job changed the same partitions of {self.path}")
         snapshot = {
@@ -199,9 +197,7 @@ class Table:
                 "file_format": self.file_format,
             },
         }
-        Folder(self.spark, f"{self.path}/_snapshots").publish_text(
-            f"{snapshot['version']:010d}.json", json.dumps(snapshot), f"{uuid.uuid4().hex}.draft"
-        )
+        self._snapshots.add(snapshot)
 
 
 def save(
@@ -213,12 +209,27 @@ def save(
     return table.read()
 
 
-def _latest_snapshot(spark: SparkSession, path: str) -> dict:
-    snapshots = Folder(spark, f"{path}/_snapshots")
-    names = [name for name in snapshots.names() if name.endswith(".json")]
-    if not names:
-        return {"version": 0, "folders": [], "batches": {}}
-    return json.loads(snapshots.read_text(names[-1]))
+class _Snapshots:
+    """A table's numbered snapshot files. They are listed again only after another job's change."""
+
+    def __init__(self, spark: SparkSession, table_path: str):
+        self._folder = Folder(spark, f"{table_path}/_snapshots")
+        self._known: dict | None = None
+
+    def latest(self) -> dict:
+        if self._known is None or self._folder.contains(self._name(self._known["version"] + 1)):
+            names = [name for name in self._folder.names() if name.endswith(".json")]
+            blank = {"version": 0, "folders": [], "batches": {}}
+            self._known = json.loads(self._folder.read_text(names[-1])) if names else blank
+        return self._known
+
+    def add(self, snapshot: dict) -> None:
+        self._folder.publish_text(self._name(snapshot["version"]), json.dumps(snapshot))
+        self._known = snapshot
+
+    @staticmethod
+    def _name(version: int) -> str:
+        return f"{version:010d}.json"
 
 
 def _partition_of(folder: str) -> str:

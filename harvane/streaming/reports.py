@@ -49,7 +49,8 @@ class LatestReports:
         versions = new.withColumns(
             {"versions": F.lit(1), "first_received_at": F.col("received_at")}
         )
-        revised = self.latest.read().join(new, "testresult_id", "semi")
+        runs = new.select("testresult_id").distinct()
+        revised = self.latest.read().join(runs, "testresult_id", "semi")
         folded = (
             revised.union(self.latest.padded(versions))
             .groupBy("testresult_id")

@@ -69,6 +69,7 @@ BAD_BOUNDS = [
     "2024-03-22 00:00:00+0000\n",
 ]
 OUTPUTS = [None, "", ' Step 1: no "#a" in "b 2" or "\t', "Step 22: slow\r\nat 3", "\nlate", "٣ x"]
+ODD_COUNTS = [None, None, -(2**31), 2**31 - 1]
 
 # Around a month's end, a week's end, the 30-day limits and the models' training limits.
 DAYS = ["02-22", "02-23", "02-24", "02-29", "03-01", "03-10", "03-11", "03-17", "03-18", "03-23"]
@@ -190,9 +191,10 @@ def _stored(random, staged):
     rows = {}
     for testcase, at in keys:
         bucket = f"{at + timedelta(days=_sometimes(random, 0, (-1, 1), 0.15)):%Y-%m-%d}"
+        bucket = _sometimes(random, bucket, ("", "2024-02-30", "2024-03-1", "n/a"), 0.01)
         run_id = _sometimes(random, f"r{random.randrange(900)}", (None, 'q"\\\n\x01é\U0001f600'))
         runtime = _sometimes(random, random.randrange(30) * 100, (None, -1, 3_600_000, 2**31 - 1))
-        counts = [_sometimes(random, random.choice([0, 0, 1, 3])) for _ in range(3)]
+        counts = [_sometimes(random, random.choice([0, 0, 1, 3]), ODD_COUNTS) for _ in range(3)]
         rows[testcase, bucket, at] = (testcase, bucket, at, run_id, runtime, *counts)
     return list(rows.values())
 

@@ -52,3 +52,9 @@ def awkward_dir(tmp_path_factory, awkward_tables):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """Each dataset that has rows, in turn."""
+    return request.getfixturevalue(request.param)

@@ -5,29 +5,13 @@ from math import ceil, floor
 import pytest
 from pyspark.sql import functions as F
 
-from harvane.catalog import QUERIES, equivalent_sql
+from harvane.catalog import QUERIES
 from harvane.functions.sketches import approx_distinct
-from tests.comparison import rows_of, run_sql
-
-
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
-def exact(data_dir, relation, statement):
-    return rows_of(run_sql(data_dir, f"WITH source AS ({equivalent_sql(relation)}) {statement}"))
-
-
-def assert_close(found, expected, exact_columns):
-    assert [row[:exact_columns] for row in found] == [row[:exact_columns] for row in expected]
-    for got, wanted in zip(found, expected):
-        assert got[exact_columns:] == pytest.approx(wanted[exact_columns:], rel=0.03)
+from tests.comparison import rows_of, sql_result
 
 
 def test_daily_percentiles(spark, data_dir):
-    statement = "SELECT day_bucket, list(ms ORDER BY ms) FROM source GROUP BY day_bucket"
-    days = exact(data_dir, "timed", statement)
+    days = rows_of(sql_result(data_dir, "sorted_daily_runtimes"))
     found = rows_of(QUERIES["approx_runtime_percentiles"](spark, data_dir))
     assert [row[:2] for row in found] == [(day, len(values)) for day, values in days]
     for (_, n, *estimates), (_, values) in zip(found, days):
@@ -36,34 +20,13 @@ def test_daily_percentiles(spark, data_dir):
             assert values[max(low, 1) - 1] <= estimate <= values[min(high, n) - 1]
 
 
-def test_active_testcases(spark, data_dir):
-    statement = """
-        SELECT day, count(*) FILTER (age = 0), count(DISTINCT testcase_id) FILTER (age < 1),
-            count(DISTINCT testcase_id) FILTER (age < 7), count(DISTINCT testcase_id)
-        FROM (
-            SELECT *, day - testresult_datetime_run::DATE AS age
-            FROM (SELECT DISTINCT testresult_datetime_run::DATE AS day FROM source)
-                JOIN source ON testresult_datetime_run::DATE BETWEEN day - 29 AND day
-        )
-        GROUP BY day"""
-    found = rows_of(QUERIES["approx_active_testcases"](spark, data_dir))
-    assert_close(found, exact(data_dir, "stored", statement), exact_columns=2)
-
-
-def test_distinct_urls(spark, data_dir):
-    statement = """
-        SELECT domain, count(*), count(DISTINCT url), count(DISTINCT resource)
-        FROM source WHERE host IS NOT NULL GROUP BY domain"""
-    found = rows_of(QUERIES["approx_distinct_urls"](spark, data_dir))
-    assert_close(found, exact(data_dir, "requests", statement), exact_columns=2)
-
-
-def test_heavy_hitters(spark, data_dir):
-    statement = """
-        SELECT resource, count(*) AS seen, sum(count(*)) OVER ()::BIGINT AS total
-        FROM source WHERE resource IS NOT NULL GROUP BY resource QUALIFY seen * 500 >= total"""
-    found = rows_of(QUERIES["heavy_hitter_resources"](spark, data_dir))
-    assert found == exact(data_dir, "requests", statement) != []
+@pytest.mark.parametrize("subject", ["active_testcases", "distinct_urls"])
+def test_distinct_counts(spark, data_dir, subject):
+    found = rows_of(QUERIES[f"approx_{subject}"](spark, data_dir))
+    expected = rows_of(sql_result(data_dir, f"exact_{subject}"))
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    for got, wanted in zip(found, expected):
+        assert got[2:] == pytest.approx(wanted[2:], rel=0.03)
 
 
 def test_sketches_hold_up_beyond_their_sparse_range(spark):

@@ -136,7 +136,7 @@ def test_json_is_strict_and_the_last_repeated_name_counts(spark):
     assert not any(read_json_plainly(text)["is_json"] for text in not_json)
     typed = ['{"a":{"n":"1","t":1}}', '{"a":{"n":1e2,"t":"1e2"}}', '{"a":{"t":-1.5E+3}}']
     typed += ['{"a":{"n":"NaN","t":"{"}}', '{"a":"","b":""}', '{"a":[{"n":1}],"b":{"n":1}}']
-    typed += ['{"a":{"t" :\n [ 1 ]}}', '{"A":{"n":1}}', ' \r\n"text"\t']
+    typed += ['{"a":{"t" :\n [ 1 ]}}', '{"a":{"t":-1e400}}', '{"A":{"n":1}}', ' \r\n"text"\t']
     repeated = ['{"a":{"n":1,"n":"x"}}', '{"a":{"t":1,"t":"x"}}', '{"a":{"n":1},"a":{"t":"y"}}']
     assert_reads_like_python(spark, not_json + typed + repeated)
 

@@ -4,27 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from harvane.catalog import QUERIES, equivalent_sql
+from harvane.catalog import QUERIES
 from harvane.plans.models import failures, profiles, runtimes
 from harvane.schemas import RUN_TIME, RUNTIME
 from harvane.sources.dataset import read_input
 from tests.builders import entry, frame, har, run, utc
-from tests.comparison import assert_same_result, rows_of, run_sql, sql_result
-
-PER_RUN = f"""
-    SELECT testcase_id, max(end_ms) - min(start_ms) AS runtime, 1 AS intercept,
-        count(DISTINCT pageref) AS pages,
-        count(*) FILTER (domain <> own_domain) AS third_party_requests,
-        count(*) - third_party_requests AS other_requests,
-        sum(body_bytes) / 1e6 AS megabytes,
-        count(*) FILTER (status = 0) AS unanswered_requests
-    FROM ({equivalent_sql("requests")})
-    GROUP BY testcase_id, testresult_id"""
-
-
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+from tests.comparison import assert_same_result, rows_of, sql_result
 
 
 def as_pandas(rows):
@@ -32,7 +17,7 @@ def as_pandas(rows):
 
 
 def test_cost_model_equals_numpy(spark, data_dir):
-    runs = run_sql(data_dir, PER_RUN).to_pandas()
+    runs = sql_result(data_dir, "run_features").to_pandas()
     design = runs.drop(columns=["testcase_id", "runtime"])
     expected = dict(zip(design, np.linalg.lstsq(design.astype(float), runs.runtime)[0]))
     found = QUERIES["runtime_cost_model"](spark, data_dir).collect()
@@ -55,15 +40,7 @@ def test_forecast_covers_the_right_rows_without_looking_at_them(spark, awkward_d
     split_at = utc("2024-03-18")
     stored = read_input(spark, awkward_dir, "stored_statistics")
     found = runtimes.forecast(stored, split_at)
-    statement = f"""
-        WITH source AS ({equivalent_sql("timed")})
-        SELECT testcase_id, day_bucket, testresult_datetime_run, runtime_milliseconds, baseline_ms
-        FROM source JOIN (
-            SELECT testcase_id, list(ms ORDER BY ms)[(count(*) + 1) // 2] AS baseline_ms
-            FROM source WHERE run_time < '2024-03-18' GROUP BY 1 HAVING count(*) >= 20
-        ) USING (testcase_id)
-        WHERE run_time >= '2024-03-18'"""
-    assert_same_result(found.drop("forecast_ms"), run_sql(awkward_dir, statement))
+    assert_same_result(found.drop("forecast_ms"), sql_result(awkward_dir, "forecast_baselines"))
     assert as_pandas(found).forecast_ms.between(0, 2**33).all()
 
     is_held_out = (F.col(RUN_TIME) >= F.lit(split_at)) & (F.col(RUNTIME) >= 0)
@@ -95,11 +72,7 @@ def test_classifier_scores_every_later_row_without_its_label(spark, sample_dir):
 
 def test_peer_groups_are_tight_settled_and_repeatable(spark, data_dir):
     found = QUERIES["testcase_peer_groups"](spark, data_dir)
-    statement = f"""
-        SELECT testcase_id, avg(third_party_requests + other_requests) AS avg_requests,
-            avg(megabytes * 1e6) AS avg_bytes, avg(third_party_requests) AS avg_third_party_requests
-        FROM ({PER_RUN}) GROUP BY testcase_id"""
-    assert_same_result(found.drop("peer_group"), run_sql(data_dir, statement))
+    assert_same_result(found.drop("peer_group"), sql_result(data_dir, "testcase_profiles"))
     shuffled = read_input(spark, data_dir, "testresults").repartition(7)
     assert rows_of(profiles.peer_groups(shuffled)) == rows_of(found)
 

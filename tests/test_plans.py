@@ -42,7 +42,8 @@ def test_the_analysis_needs_no_shuffle(spark, sample_dir):
 def test_a_lookup_prunes_days_and_pushes_its_filters_down(spark, sample_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(QUERIES["latest_statistics"](spark, sample_dir))
-    assert re.search(r"PartitionFilters: \[[^]]*>= 2024-02-22[^]]*<= 2024-03-23", plan)
+    days = re.findall(r"2024-\d\d-\d\d", re.search(r"PartitionFilters: \[[^]]*", plan)[0])
+    assert (min(days), max(days), len(days)) == ("2024-02-22", "2024-03-23", 31)
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(testresult_datetime_run", plan)
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(testcase_id", plan)
 

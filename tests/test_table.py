@@ -49,6 +49,12 @@ def test_a_stop_before_the_commit_changes_nothing(spark, table):
     assert rows_of(Table.open(spark, table.path).read()) == [("mon", 1), ("tue", 2)]
 
 
+def test_another_jobs_change_is_seen_and_kept(spark, table):
+    Table.open(spark, table.path).append(frame(spark, SCHEMA, [("wed", 3)]))
+    table.drop(["mon"])
+    assert table.partitions() == ["tue", "wed"]
+
+
 def test_a_batch_is_applied_once_per_source(spark, table):
     for batch in (Batch("a", 0), Batch("a", 0), Batch("a", 1), Batch("a", 0), Batch("b", 0)):
         table.append(frame(spark, SCHEMA, [("wed", 3)]), batch)
