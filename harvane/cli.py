@@ -5,6 +5,8 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
+
 from harvane.catalog import QUERIES
 from harvane.plans.analysis.statistics import analyse
 from harvane.plans.ingest.staging import import_exports
@@ -21,7 +23,10 @@ from harvane.streaming.exports import follow_export_files
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that `argv` names."""
     args = _parser().parse_args(argv)
-    args.command(args)
+    try:
+        args.command(args)
+    except (FileNotFoundError, AnalysisException) as error:
+        raise SystemExit(str(error)) from error
 
 
 def _load(args: argparse.Namespace) -> None:
@@ -51,7 +56,7 @@ def _latest(args: argparse.Namespace) -> None:
     """Print a testcase's latest statistics as a JSON array, newest first."""
     table = _warehouse(args).statistics
     if not table.exists():
-        raise SystemExit(f"No statistics table at {table.path}")
+        raise FileNotFoundError(f"No statistics table at {table.path}")
     rows = latest_statistics(table.read(), args.testcase, args.as_of, args.since)
     print(end="[")
     for index, (element,) in enumerate(rows.select(result_json()).toLocalIterator()):

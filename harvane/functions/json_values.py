@@ -36,8 +36,9 @@ _STRICT_OPTIONS = """map(
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', '__misfit__')"""
 
-# Text that the streaming parser may have made from an object, array, boolean or number.
-_MAYBE_NO_STRING = r"\A(?:[\[{]|(?:true|false|.-?Infinity.|-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)\z)"
+# Text that the streaming parser may have made from an object, array, boolean or number. It writes
+# a number beyond the range of DOUBLE as a quoted infinity.
+_MAYBE_NO_STRING = r'\A(?:[\[{]|(?:true|false|"-?Infinity"|-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)\z)'
 
 
 def read_json(column: str, leaves: Mapping[str, Leaf]) -> Column:
@@ -48,13 +49,15 @@ def read_json(column: str, leaves: Mapping[str, Leaf]) -> Column:
     """
     shape = {"__values__[]": _shape_of({**leaves, "__closing__": Leaf.NUMBER})}
     envelope = _ENVELOPE.format(text=f"`{column}`")
+
     streamed_type = _type_of({**shape, "__misfit__": Leaf.RAW}, _streamed_type)
     streamed = f"from_json({envelope}, '{streamed_type}', {_STRICT_OPTIONS})"
     as_variants = f"try_cast(try_parse_json({envelope}) AS {_type_of(shape, lambda _: 'VARIANT')})"
     exact = _let("root", as_variants, _decoded("root", shape))
     in_doubt = " OR ".join(["root.__misfit__ IS NOT NULL", *_doubts("root", shape)])
-    closed = "array_size(pair) = 2 AND get(pair, 1).__closing__ = 1"
     pair = _let("root", streamed, f"IF({in_doubt}, {exact}.__values__, root.__values__)")
+
+    closed = "array_size(pair) = 2 AND get(pair, 1).__closing__ = 1"
     result = f"struct(({closed}) IS TRUE AS is_json, IF({closed}, get(pair, 0), NULL) AS value)"
     return F.expr(_let("pair", pair, result))
 

@@ -78,6 +78,14 @@ def join_in_tiles(
     copied = join_facts(right, crowded, keys, "left").select(
         *right.columns, F.explode(F.sequence(F.lit(0), tiles - 1)).alias("_tile")
     )
-    # An explicit count keeps adaptive execution from merging the small inputs into one task.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.repartition(tasks, *keys, "_tile").join(copied, [*keys, "_tile"]).drop("_tile")
+    # The optimizer's size estimates ignore the copying, so neither side may be broadcast.
+    tile = [*keys, "_tile"]
+    return spread(dealt, tile).join(copied.hint("merge"), tile).drop("_tile")
+
+
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows to all shuffle tasks, for work that is heavy although its input is small.
+
+    Given an explicit number of partitions, adaptive execution does not merge them again.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -35,16 +35,16 @@ def exact_percentiles(
 
     def holds(percent: int) -> Column:
         rank = int_div(F.col("_total") * percent + 99, 100)
-        return (F.col("_through") - F.col("count") < rank) & (rank <= F.col("_through"))
+        return (F.col("_through") - F.col("_rows") < rank) & (rank <= F.col("_through"))
 
     group = Window.partitionBy(*keys)
     wanted_bands = (
         banded.groupBy(*keys, "_band")
-        .count()
-        .withColumn("_through", F.sum("count").over(group.orderBy("_band")))
-        .withColumn("_total", F.sum("count").over(group))
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_through", F.sum("_rows").over(group.orderBy("_band")))
+        .withColumn("_total", F.sum("_rows").over(group))
         .where(reduce(or_, map(holds, percents.values())))
-        .select(*keys, "_band", "_total", (F.col("_through") - F.col("count")).alias("_below"))
+        .select(*keys, "_band", "_total", (F.col("_through") - F.col("_rows")).alias("_below"))
     )
     in_band = Window.partitionBy(*keys, "_band").orderBy(value)
     picks = [
@@ -53,9 +53,9 @@ def exact_percentiles(
     ]
     return (
         banded.groupBy(*keys, "_band", value)
-        .count()
+        .agg(F.count("*").alias("_rows"))
         .join(wanted_bands, [*keys, "_band"])
-        .withColumn("_through", F.col("_below") + F.sum("count").over(in_band))
+        .withColumn("_through", F.col("_below") + F.sum("_rows").over(in_band))
         .groupBy(*keys)
         .agg(*([F.max("_total").alias(count)] if count else []), *picks)
     )

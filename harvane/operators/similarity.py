@@ -1,9 +1,7 @@
-"""Similarity and co-occurrence among sets that are given as `(owner, item)` rows."""
+"""An exact similarity join of sets that are given as `(owner, item)` rows."""
 
 from fractions import Fraction
-from math import ceil
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,88 +30,27 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     Items are compared by their 64-bit hashes, and whole sets by 128-bit fingerprints.
     """
     members = materialize(members.select("owner", F.xxhash64("item").alias("item")).distinct())
-    fingerprint = ["size", "first_half", "second_half"]
-    sets = members.groupBy("owner").agg(
-        F.count("*").alias("size"),
-        F.bit_xor("item").alias("first_half"),
-        F.bit_xor(F.xxhash64("item")).alias("second_half"),
-        F.array(*map(_parity_word, range(_BITMAP_WORDS))).alias("bitmap"),
-    )
-    originals = sets.groupBy(*fingerprint).agg(F.min("owner").alias("original"))
-    copies = materialize(join_facts(sets, originals, fingerprint).drop("first_half", "second_half"))
-    distinct_sets = copies.where(F.col("owner") == F.col("original")).drop("original")
+    sets = materialize(_summarise(members))
+    originals = sets.where(F.col("owner") == F.col("original")).drop("original")
 
-    items = members.join(distinct_sets, "owner", "semi")
+    items = members.join(originals, "owner", "semi")
     frequencies = items.groupBy("item").agg(F.count("*").alias("frequency"))
     shareable = materialize(join_facts(items, frequencies.where(F.col("frequency") > 1), ["item"]))
-    union_size = F.col("size_a") + F.col("size_b") - F.col("shared")
-    verified = (
-        _candidates(shareable, distinct_sets, threshold)
-        .join(shareable.select(F.col("owner").alias("owner_a"), "item"), "owner_a")
-        .join(shareable.select(F.col("owner").alias("owner_b"), "item"), ["owner_b", "item"])
-        .groupBy("owner_a", "owner_b", "size_a", "size_b")
-        .agg(F.count("*").alias("shared"))
-        .where(_at_least(F.col("shared"), threshold, union_size))
-        .select("owner_a", "owner_b", "shared", (F.col("shared") / union_size).alias("similarity"))
-    )
-
-    with_itself = distinct_sets.select("owner", "owner", "size", F.lit(1.0))
-    ones = copies.select(F.col("original").alias("owner_a"), F.col("owner").alias("one"))
-    others = copies.select(F.col("original").alias("owner_b"), F.col("owner").alias("other"))
-    pairs = materialize(verified.union(with_itself).join(ones, "owner_a"))
-    return (
-        join_in_tiles(pairs, others, ["owner_b"])
-        .where((F.col("owner_a") != F.col("owner_b")) | (F.col("one") < F.col("other")))
-        .select(
-            F.least("one", "other").alias("owner_a"),
-            F.greatest("one", "other").alias("owner_b"),
-            "shared",
-            "similarity",
-        )
-    )
+    similar = _verify(_candidates(shareable, originals, threshold), shareable, threshold)
 
+    each_with_itself = originals.select("owner", "owner", "size", F.lit(1.0))
+    return _unfold(similar.union(each_with_itself), sets)
 
-def frequent_itemsets(
-    members: DataFrame, max_size: int, min_owners: int, min_support: Fraction
-) -> DataFrame:
-    """The sets of up to `max_size` items that enough owners have in common.
 
-    Returns the sorted `items`, the number of `owners`, `support` (their share of all owners) and
-    `lift` (support over what independent items would give).
-
-    An owner's set is mined as a sequence of one step, because PrefixSpan, unlike FP-growth, can
-    stop at a given size. Otherwise a few owners with 40 items in common would yield 2**40 sets.
-    """
-    members = materialize(members.select("owner", "item").distinct())
-    all_owners = members.select("owner").distinct().count()
-    needed = max(min_owners, ceil(all_owners * min_support))
-
-    frequent = members.groupBy("item").count().where(F.col("count") >= needed)
-    baskets = materialize(
-        join_facts(members, frequent, ["item"], "semi")
-        .groupBy("owner")
-        .agg(F.array(F.collect_list("item")).alias("sequence"))
-    )
-    # The miner takes the ceiling of support times baskets; half an owner less makes that exact.
-    miner = PrefixSpan(
-        minSupport=(needed - 0.5) / max(baskets.count(), needed), maxPatternLength=max_size
-    )
-    itemsets = materialize(
-        miner.findFrequentSequentialPatterns(baskets).select(
-            F.sort_array(F.col("sequence")[0]).alias("items"),
-            F.col("freq").alias("owners"),
-            F.try_divide("freq", F.lit(all_owners)).alias("support"),
-        )
-    )
-    singles = itemsets.where(F.size("items") == 1).select(
-        F.col("items")[0].alias("item"), F.col("support").alias("single_support")
-    )
-    return (
-        itemsets.withColumn("item", F.explode("items"))
-        .join(singles, "item")
-        .groupBy("items", "owners", "support")
-        .agg((F.col("support") / F.product("single_support")).alias("lift"))
+def _summarise(members: DataFrame) -> DataFrame:
+    """Each owner's `size`, `bitmap` and `original`: the least owner with an equal set."""
+    sets = members.groupBy("owner").agg(
+        F.count("*").alias("size"),
+        F.array(*map(_parity_word, range(_BITMAP_WORDS))).alias("bitmap"),
+        F.array(F.bit_xor("item"), F.bit_xor(F.xxhash64("item"))).alias("fingerprint"),
     )
+    originals = sets.groupBy("fingerprint").agg(F.min("owner").alias("original"))
+    return join_facts(sets, originals, ["fingerprint"]).drop("fingerprint")
 
 
 def _candidates(shareable: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -159,6 +96,36 @@ def _candidates(shareable: DataFrame, sets: DataFrame, threshold: Fraction) -> D
     )
 
 
+def _verify(candidates: DataFrame, shareable: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates that really are similar, with `shared` and `similarity`."""
+    items = shareable.select("owner", "item")
+    union_size = F.col("size_a") + F.col("size_b") - F.col("shared")
+    return (
+        candidates.join(items.toDF("owner_a", "item"), "owner_a")
+        .join(items.toDF("owner_b", "item"), ["owner_b", "item"], "semi")
+        .groupBy(*candidates.columns)
+        .agg(F.count("*").alias("shared"))
+        .where(_at_least(F.col("shared"), threshold, union_size))
+        .select("owner_a", "owner_b", "shared", (F.col("shared") / union_size).alias("similarity"))
+    )
+
+
+def _unfold(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Turn pairs of originals into the pairs of all their copies, the lesser owner first."""
+    copies = sets.select("original", "owner")
+    half_unfolded = materialize(pairs.join(copies.toDF("owner_a", "one"), "owner_a"))
+    return (
+        join_in_tiles(half_unfolded, copies.toDF("owner_b", "other"), ["owner_b"])
+        .where((F.col("owner_a") != F.col("owner_b")) | (F.col("one") < F.col("other")))
+        .select(
+            F.least("one", "other").alias("owner_a"),
+            F.greatest("one", "other").alias("owner_b"),
+            "shared",
+            "similarity",
+        )
+    )
+
+
 def _parity_word(word: int) -> Column:
     """Aggregate one word of the bitmap; an item's hash picks both the word and the bit."""
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("item", 64).cast("int"))

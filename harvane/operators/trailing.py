@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from harvane.functions.columns import struct_of
 from harvane.functions.times import HOUR, period_no
 
 
@@ -34,28 +35,16 @@ def with_trailing_summary(
         .where("_is_own")
     )
 
-    between = Window.partitionBy(*keys).orderBy("_hour").rangeBetween(1 - hours, -1)
-    whole_hours = (
-        clocked.groupBy(*keys, "_hour")
-        .agg(F.count(value).alias("_count"), F.sum(value).alias("_sum"), F.max(value).alias("_max"))
-        .select(
-            *keys,
-            "_hour",
-            F.struct(
-                F.sum("_count").over(between).alias("count"),
-                F.sum("_sum").over(between).alias("sum"),
-                F.max("_max").over(between).alias("max"),
-            ).alias("_body"),
-        )
-    )
-
-    parts = [F.col("_head"), F.col("_body"), F.col("_tail")]
-    summary = F.struct(
-        sum(F.zeroifnull(part["count"]) for part in parts).alias("count"),
-        sum(F.zeroifnull(part["sum"]) for part in parts).alias("sum"),
-        F.greatest(*(part["max"] for part in parts)).alias("max"),
+    parts = [F.col("_head"), F.col("_tail")]
+    if hours > 1:
+        edges = edges.join(_preceding_hours(clocked, keys, value, hours - 1), [*keys, "_hour"])
+        parts.append(F.col("_body"))
+    summary = struct_of(
+        count=sum(F.zeroifnull(part["count"]) for part in parts),
+        sum=sum(F.zeroifnull(part["sum"]) for part in parts),
+        max=F.greatest(*(part["max"] for part in parts)),
     )
-    return edges.join(whole_hours, [*keys, "_hour"]).select(*rows.columns, summary.alias(name))
+    return edges.select(*rows.columns, summary.alias(name))
 
 
 def with_preceding_sums(
@@ -77,9 +66,22 @@ def with_preceding_sums(
     )
 
 
+def _preceding_hours(clocked: DataFrame, keys: Sequence[str], value: str, hours: int) -> DataFrame:
+    """For every key and hour with rows, the summary of the `hours` before it, as `_body`."""
+    frame = Window.partitionBy(*keys).orderBy("_hour").rangeBetween(-hours, -1)
+    body = struct_of(
+        count=F.sum("_count").over(frame),
+        sum=F.sum("_sum").over(frame),
+        max=F.max("_max").over(frame),
+    )
+    return (
+        clocked.groupBy(*keys, "_hour")
+        .agg(F.count(value).alias("_count"), F.sum(value).alias("_sum"), F.max(value).alias("_max"))
+        .select(*keys, "_hour", body.alias("_body"))
+    )
+
+
 def _summary(value: str, frame: WindowSpec) -> Column:
-    return F.struct(
-        F.count(value).over(frame).alias("count"),
-        F.sum(value).over(frame).alias("sum"),
-        F.max(value).over(frame).alias("max"),
+    return struct_of(
+        count=F.count(value).over(frame), sum=F.sum(value).over(frame), max=F.max(value).over(frame)
     )

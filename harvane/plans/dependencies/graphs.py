@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from harvane.functions.http import domain_of, host_of, in_status_class
 from harvane.operators.graph import connected_components, page_rank, shortest_hops
 from harvane.operators.keyed import join_facts
-from harvane.operators.sets import similar_sets
+from harvane.operators.similarity import similar_sets
 from harvane.plans.analysis.captures import all_requests, attributed_requests
 from harvane.plans.traffic.hosts import address_sightings
 from harvane.sources.scratch import materialize

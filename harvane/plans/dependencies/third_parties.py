@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from harvane.functions.columns import at_least_zero, struct_of, sum_or_zero
 from harvane.functions.http import is_server_trouble
 from harvane.functions.times import HOUR, period_no
+from harvane.operators.itemsets import frequent_itemsets
 from harvane.operators.keyed import join_facts
-from harvane.operators.sets import frequent_itemsets
 from harvane.plans.analysis.captures import attributed_requests, sound_runs
 from harvane.plans.reliability.outcomes import outcomes
 from harvane.sources.scratch import materialize

@@ -101,6 +101,22 @@ def arrival_lag(reports: DataFrame, late_after_seconds: int = HOUR) -> DataFrame
     )
 
 
+def bucket_sizes(statistics: DataFrame) -> DataFrame:
+    """Per stored day, how its rows are spread over testcases, and which testcase has the most.
+
+    A testcase's day is the unit of lookups and of the JSON export, so the largest one bounds both.
+    """
+    sizes = materialize(statistics.groupBy("day_bucket", "testcase_id").count())
+    largest = F.min_by("testcase_id", F.struct(-F.col("count"), "testcase_id"))
+    percents = {"p50_rows": 50, "p99_rows": 99, "max_rows": 100}
+    spread = exact_percentiles(sizes, ["day_bucket"], "count", percents, "testcases")
+    return (
+        sizes.groupBy("day_bucket")
+        .agg(F.sum("count").alias("stored_rows"), largest.alias("largest_testcase_id"))
+        .join(spread, "day_bucket")
+    )
+
+
 def capture_quality(testresults: DataFrame) -> DataFrame:
     """Per browser version, how many requests of sound runs have missing or inconsistent fields."""
     browser = ("browser_name", "browser_version")

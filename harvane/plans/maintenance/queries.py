@@ -57,6 +57,11 @@ def report_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.arrival_lag(read_input(spark, data_dir, "run_reports"))
 
 
+def bucket_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and greatest number of rows per testcase on each stored day."""
+    return audits.bucket_sizes(read_input(spark, data_dir, "stored_statistics"))
+
+
 def har_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and inconsistent fields in sound captures, per browser version."""
     return audits.capture_quality(read_input(spark, data_dir, "testresults"))

@@ -1,15 +1,14 @@
-"""Profiles of what each testcase loads: its peers, and the runs that depart from its own norm."""
+"""Runs that depart from their testcase's normal request waterfall."""
 
 from math import prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvane.functions.columns import array_sum, at_least_zero, bind, struct_of, sum_or_zero
+from harvane.functions.columns import at_least_zero, bind, struct_of, sum_or_zero
 from harvane.functions.http import endpoint_of
-from harvane.operators.clustering import with_cluster
 from harvane.operators.keyed import join_facts
-from harvane.plans.analysis.captures import RUN_COLUMNS, sound_runs, third_party_count
+from harvane.plans.analysis.captures import RUN_COLUMNS, sound_runs
 from harvane.sources.scratch import materialize
 
 # Aspects that a run either shows or lacks, and aspects that are measured on each request.
@@ -23,33 +22,6 @@ MIN_DEVIATION = 0.2
 HALF_SCORE_DEVIATIONS = 3
 
 
-def peer_groups(testresults: DataFrame, groups: int = 4) -> DataFrame:
-    """Cluster testcases by their mean requests, bytes and third-party requests per run.
-
-    The means span orders of magnitude, so their logarithms are standardised and compared.
-    """
-    requests = F.col("requests")
-    measures = {
-        "avg_requests": F.size(requests),
-        "avg_bytes": array_sum(requests, lambda request: request["body_bytes"]),
-        "avg_third_party_requests": third_party_count(requests),
-    }
-    profiles = materialize(
-        sound_runs(testresults, "host", "body_bytes")
-        .where(F.size(requests) > 0)
-        .groupBy("testcase_id")
-        .agg(*((F.sum(value) / F.count("*")).alias(name) for name, value in measures.items()))
-    )
-    logs = [F.log1p(name) for name in measures]
-    moments = profiles.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    coordinates = {
-        f"standard_{name}": (log - mean) / deviation if deviation else F.lit(0.0)
-        for name, log, (mean, deviation) in zip(measures, logs, moments)
-    }
-    points = profiles.withColumns(coordinates)
-    return with_cluster(points, list(coordinates), groups, "peer_group").drop(*coordinates)
-
-
 def anomaly_scores(testresults: DataFrame) -> DataFrame:
     """Score every sound run, from 0 to 1, by how far it departs from its testcase's other runs.
 
@@ -87,7 +59,7 @@ def anomaly_scores(testresults: DataFrame) -> DataFrame:
     )
 
     scores = {aspect: _jaccard_distance(aspect) for aspect in PRESENCE_ASPECTS}
-    scores |= {a: F.col(a) / (F.col(a) + HALF_SCORE_DEVIATIONS**2) for a in MEASURED_ASPECTS}
+    scores |= {aspect: _saturated(F.col(aspect)) for aspect in MEASURED_ASPECTS}
     scores = {aspect: F.round(F.zeroifnull(score), 6) for aspect, score in scores.items()}
     greatest = F.greatest(
         *(struct_of(score=score, aspect=F.lit(aspect)) for aspect, score in scores.items())
@@ -158,6 +130,11 @@ def _squared_deviations(aspect: str) -> Column:
     return (inflation * offset) ** 2 / F.greatest(variance, F.lit(MIN_DEVIATION**2))
 
 
+def _saturated(mean_square: Column) -> Column:
+    """A mean of squared standard scores, mapped to between 0 and 1."""
+    return mean_square / (mean_square + HALF_SCORE_DEVIATIONS**2)
+
+
 def _jaccard_distance(aspect: str) -> Column:
     """1 less the run's total overlap with each other run, over its total union with each."""
     here, shared = F.col(f"{aspect}_here"), F.col(f"{aspect}_shared")

@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from harvane.plans.models import failures, profiles, runtimes
+from harvane.plans.models import anomalies, failures, peers, runtimes
 from harvane.sources.dataset import read_input
 
 
@@ -42,9 +42,9 @@ def failure_classifier(
 
 def testcase_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of testcases with a similar make-up of pages."""
-    return profiles.peer_groups(read_input(spark, data_dir, "testresults"))
+    return peers.peer_groups(read_input(spark, data_dir, "testresults"))
 
 
 def capture_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each run departs from its testcase's norm in hosts, order, sizes and timing."""
-    return profiles.anomaly_scores(read_input(spark, data_dir, "testresults"))
+    return anomalies.anomaly_scores(read_input(spark, data_dir, "testresults"))

@@ -1,10 +1,12 @@
 """Verdicts from the report feed, and what their order says about each testcase."""
 
-from pyspark.sql import Column, DataFrame
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvane.functions.columns import sum_or_zero
-from harvane.functions.times import seconds_between, utc_month
+from harvane.functions.times import seconds_between, utc_date, utc_month
 from harvane.operators.keyed import latest_by_key
 from harvane.operators.timeline import Timeline, streaks, with_next
 
@@ -50,6 +52,32 @@ def availability(reports: DataFrame) -> DataFrame:
     )
 
 
+def error_budget(
+    reports: DataFrame, objective: Fraction = Fraction(99, 100), days: int = 30
+) -> DataFrame:
+    """For every testcase and day with outcomes, how much of its allowance of failures is used.
+
+    The `objective` is the share of runs that must pass over the `days` that end with the day.
+    `burn_rate` is the day's own failure share over the allowed one: at 1, the budget just lasts.
+    """
+    allowed = 1 - objective
+    by_day = Window.partitionBy("testcase_id").orderBy(F.unix_date("run_day"))
+    period = by_day.rangeBetween(1 - days, 0)
+
+    def used(failed: str, runs: str) -> Column:
+        return (F.col(failed) * allowed.denominator) / (F.col(runs) * allowed.numerator)
+
+    return (
+        outcomes(reports)
+        .groupBy("testcase_id", utc_date("datetime_run").alias("run_day"))
+        .agg(F.count("*").alias("runs"), F.count_if("failed").alias("failed_runs"))
+        .withColumn("period_runs", F.sum("runs").over(period))
+        .withColumn("period_failed_runs", F.sum("failed_runs").over(period))
+        .withColumn("burn_rate", used("failed_runs", "runs"))
+        .withColumn("budget_used", used("period_failed_runs", "period_runs"))
+    )
+
+
 def incidents(reports: DataFrame) -> DataFrame:
     """One row per unbroken streak of failures; its recovery is null while it is still open.
 

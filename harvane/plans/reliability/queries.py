@@ -11,6 +11,11 @@ def availability_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.availability(_reports(spark, data_dir))
 
 
+def error_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a 99% objective's 30-day allowance of failures each testcase has used, by day."""
+    return outcomes.error_budget(_reports(spark, data_dir))
+
+
 def outage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaks of failed runs, with their time to recover."""
     return outcomes.incidents(_reports(spark, data_dir))

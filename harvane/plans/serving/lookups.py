@@ -19,8 +19,8 @@ from harvane.functions.times import (
     seconds_between,
     utc_date,
 )
-from harvane.operators.keyed import join_facts
-from harvane.operators.timeline import Timeline, as_of_join, with_running_sum
+from harvane.operators.keyed import join_facts, join_in_tiles
+from harvane.operators.timeline import Timeline, as_of_join, with_previous, with_running_sum
 from harvane.plans.serving.latest import (
     ANSWER_COLUMNS,
     DEFAULT_SINCE,
@@ -143,7 +143,7 @@ def deliver(plan: AnswerPlan) -> DataFrame:
     reads = plan.reads.where(F.col("takes") > 0).withColumn("slice", F.explode(slices))
     rows = plan.rows.withColumn("slice", int_div(F.col("rank") - 1, ROWS_PER_SLICE))
     return (
-        reads.join(rows, [*BUCKET, "slice"])
+        join_in_tiles(reads, rows, [*BUCKET, "slice"])
         .where(F.col("rank") <= F.col("takes"))
         .withColumn("row_no", F.col("taken_before") + F.col("rank"))
     )
@@ -167,3 +167,23 @@ def freshness(lookups: DataFrame, statistics: DataFrame) -> DataFrame:
         "newest.runtime_milliseconds",
         seconds_between(newest_run, "requested_at").alias("age_seconds"),
     )
+
+
+def redundant_polling(lookups: DataFrame, statistics: DataFrame) -> DataFrame:
+    """Per testcase asked for, the lookups that found no new run since the lookup before.
+
+    Those are the calls that a cache, emptied by each new run, would keep off the table.
+    """
+    calls = lookups.select("testcase_id", F.col("requested_at").alias(RUN_TIME), "lookup_id")
+    events = calls.distinct().unionByName(
+        statistics.select("testcase_id", RUN_TIME), allowMissingColumns=True
+    )
+    # Runs have no lookup id, and so sort before the lookups of the same instant.
+    timeline = Timeline(["testcase_id"], RUN_TIME, ["lookup_id"])
+    return (
+        with_previous(events, timeline, ["lookup_id"])
+        .where(F.isnotnull("lookup_id"))
+        .groupBy("testcase_id")
+        .agg(F.count("*").alias("lookups"), F.count("previous.lookup_id").alias("redundant"))
+        .withColumn("redundant_share", F.col("redundant") / F.col("lookups"))
+    )

@@ -91,11 +91,16 @@ def lookup_day_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.bucket_sizes(_log(spark, data_dir), _stored(spark, data_dir))
 
 
+def lookup_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine the lookups with an invalid bound, and list them with their reasons."""
+    invalid = lookups.invalid_lookups(_log(spark, data_dir))
+    return save(invalid, f"{output_folder(spark, out_dir)}/lookup_rejects")
+
+
 def answer_lookups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer every logged lookup, and quarantine those with an invalid bound."""
-    log = _log(spark, data_dir)
-    save(lookups.invalid_lookups(log), f"{output_folder(spark, out_dir)}/invalid_lookups")
-    return lookups.answer_lookups(log, _stored(spark, data_dir))
+    lookup_rejects(spark, data_dir, out_dir)
+    return lookups.answer_lookups(_log(spark, data_dir), _stored(spark, data_dir))
 
 
 def lookup_responses_json(
@@ -111,6 +116,11 @@ def lookup_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.freshness(_log(spark, data_dir), _stored(spark, data_dir))
 
 
+def redundant_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each testcase is looked up again although it has not run since."""
+    return lookups.redundant_polling(_log(spark, data_dir), _stored(spark, data_dir))
+
+
 def to_result_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row with the fields that clients get."""
     return responses.to_result_rows(_stored(spark, data_dir))

@@ -60,6 +60,7 @@ def test_named_queries_are_listed_and_saved(spark, command, awkward_dir, tmp_pat
     [
         ("latest", "nowhere", "shop"),
         ("latest", "nowhere", "shop", "--since", ""),
+        ("import", "nowhere", "nothing"),
         ("query", "no_such_query", "nowhere"),
         ("query", "count_testresults", "nowhere", "--testcase-id", "shop"),
     ],

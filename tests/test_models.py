@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from harvane.catalog import QUERIES
-from harvane.plans.models import failures, profiles, runtimes
+from harvane.plans.models import anomalies, failures, peers, runtimes
 from harvane.schemas import RUN_TIME, RUNTIME
 from harvane.sources.dataset import read_input
 from tests.builders import entry, frame, har, run, utc
@@ -74,7 +74,7 @@ def test_peer_groups_are_tight_settled_and_repeatable(spark, data_dir):
     found = QUERIES["testcase_peer_groups"](spark, data_dir)
     assert_same_result(found.drop("peer_group"), sql_result(data_dir, "testcase_profiles"))
     shuffled = read_input(spark, data_dir, "testresults").repartition(7)
-    assert rows_of(profiles.peer_groups(shuffled)) == rows_of(found)
+    assert rows_of(peers.peer_groups(shuffled)) == rows_of(found)
 
     rows = as_pandas(found)
     logs = np.log1p(rows.filter(like="avg_").to_numpy())
@@ -104,7 +104,7 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     runs = [run(f"usual {no}", visit(no)) for no in range(30)]
     runs += [run(name, capture) for name, capture in planted.items()]
     runs += [run("alone", testcase="other"), run("unsound", "{")]
-    scored = as_pandas(profiles.anomaly_scores(frame(spark, "testresults", runs)))
+    scored = as_pandas(anomalies.anomaly_scores(frame(spark, "testresults", runs)))
     scored = scored.set_index("testresult_id")
 
     assert set(scored.nlargest(len(planted), "anomaly_score").index) == set(planted)

@@ -11,10 +11,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from harvane.operators import graph, keyed, sets, timeline
+from harvane.operators import graph, keyed, timeline
 from harvane.operators.clustering import with_cluster
+from harvane.operators.itemsets import frequent_itemsets
 from harvane.operators.percentiles import exact_percentiles
 from harvane.operators.regression import binned_logistic_regression, least_squares
+from harvane.operators.similarity import similar_sets
 from harvane.operators.trailing import with_trailing_summary
 from tests.builders import frame, utc
 from tests.comparison import rows_of
@@ -75,7 +77,7 @@ def test_streaks_within_and_across_hours(spark, events, marked):
     assert rows_of(found.select("first.no", "last.no", "length", "total")) == sorted(expected)
 
 
-@pytest.mark.parametrize("hours", [2, 24])
+@pytest.mark.parametrize("hours", [1, 2, 24])
 def test_trailing_summary(spark, events, hours):
     rows = frame(spark, EVENT_SCHEMA, events)
     rows = with_trailing_summary(rows, ["key"], "at", "value", hours, "w")
@@ -176,7 +178,7 @@ def members_of(spark, baskets):
 
 @pytest.mark.parametrize("threshold", [Fraction(3, 10), Fraction(7, 10), Fraction(1)])
 def test_similar_sets_miss_no_pair(spark, baskets, threshold):
-    assert rows_of(sets.similar_sets(members_of(spark, baskets), threshold)) == [
+    assert rows_of(similar_sets(members_of(spark, baskets), threshold)) == [
         (a, b, len(x & y), len(x & y) / len(x | y))
         for (a, x), (b, y) in combinations(baskets.items(), 2)
         if len(x & y) >= threshold * len(x | y)
@@ -192,7 +194,7 @@ def test_frequent_itemsets(spark, baskets):
     )
     support = {subset: n / len(baskets) for subset, n in counts.items() if n * 10 >= len(baskets)}
     lifts = {s: share / prod(support[(item,)] for item in s) for s, share in support.items()}
-    found = sets.frequent_itemsets(members_of(spark, baskets), 3, 3, Fraction(1, 10)).collect()
+    found = frequent_itemsets(members_of(spark, baskets), 3, 3, Fraction(1, 10)).collect()
     assert {tuple(row["items"]): row.support for row in found} == support
     assert {tuple(row["items"]): row.lift for row in found} == pytest.approx(lifts)
 

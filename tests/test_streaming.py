@@ -2,6 +2,7 @@
 
 from contextlib import suppress
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from harvane.catalog import QUERIES
 from harvane.sources import dataset
 from harvane.sources.warehouse import Warehouse
 from harvane.streaming import queries
+from harvane.streaming.runner import consume
 from tests.builders import export, record, report, utc, write_dataset
 from tests.comparison import assert_same_result, rows_of, sql_result
 from tests.harness import stop_at_commit
@@ -69,6 +71,13 @@ def test_a_backlog_is_worked_off_in_batches_and_quarantined_once(spark, tmp_path
     ]
 
 
+def test_batches_keep_adaptive_execution_for_their_hot_keys(spark, awkward_dir, tmp_path):
+    sink = Mock()
+    consume(dataset.stream_input(spark, awkward_dir, "lookups"), sink, str(tmp_path))
+    rows, _ = sink.apply.call_args.args
+    assert rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_a_late_failure_joins_two_sessions(spark, tmp_path):
     def sessions_after(*failures):
         rows = [report(hour, f"r{hour}", f"2024-03-01 {hour:02}:00", "1") for hour in failures]
