@@ -4,18 +4,23 @@ Iterations are written to shared storage as they go, so plans stay short and a l
 little. Only counts and totals ever leave the cluster.
 """
 
+from collections import Counter
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvane.operators.keyed import TILE_ROWS, join_facts, join_in_tiles
+from harvane.operators.keyed import join_facts, join_in_tiles
 from harvane.sources.scratch import materialize
 
 _WALK_STEPS_PER_WRITE = 5
 
-# A join that yields no more candidate paths than this per core is cheaper than another iteration.
-_CHEAP_PATHS_PER_CORE = 2_000_000
+# Saving iterations is worth joining up to this many times more paths.
+_MAX_STRIDE_WASTE = 4
+
+# Up to this many pairs are extended by a plain join, which has fewer stages than a tiled one.
+_SMALL_FRONTIER = 2048
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -104,34 +109,42 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     """`(src, dst, hops)` for every ordered pair of different nodes that a path connects.
 
     A breadth-first search from all nodes at once: only the pairs at the greatest distance so far
-    are extended. While those are few they are extended by all known paths, which doubles the
-    distance covered, so a long chain does not cost one iteration per edge.
+    are extended. They are extended by known paths of several hops where that wastes little work,
+    so a long chain takes a logarithmic number of iterations and not one per edge.
     """
     is_path = F.col("src") != F.col("dst")
     edges = materialize(edges.select("src", "dst").where(is_path).distinct())
-    edge_count, targets = edges.agg(F.count("*"), F.count_distinct("dst")).first()
-    cores = edges.sparkSession.sparkContext.defaultParallelism
-    few = max(edge_count, _CHEAP_PATHS_PER_CORE * cores // max(targets, 1))
-
-    known = frontier = edges = edges.withColumn("hops", F.lit(1))
-    distance, frontier_size = 1, edge_count
-    while frontier_size:
-        onward, stride = (known, distance) if frontier_size <= few else (edges, 1)
-        join = join_in_tiles if frontier_size > TILE_ROWS else DataFrame.join
-        starts = frontier.select("src", F.col("dst").alias("via"))
+    known = found = edges.withColumn("hops", F.lit(1))
+    pairs_at = Counter({1: edges.count()})
+    distance = 1
+    while pairs_at[distance]:
+        stride = _stride(pairs_at, distance)
+        frontier = found.where(F.col("hops") == distance).drop("hops").toDF("src", "via")
+        onward = known.where(F.col("hops") <= stride).toDF("via", "dst", "hops")
+        join = join_in_tiles if pairs_at[distance] > _SMALL_FRONTIER else DataFrame.join
         found = materialize(
-            join(starts, onward.withColumnRenamed("src", "via"), ["via"])
+            join(frontier, onward, ["via"])
             .where(is_path)
             .groupBy("src", "dst")
             .agg((F.min("hops") + distance).alias("hops"))
             .join(known, ["src", "dst"], "anti")
         )
+        known = known.union(found)
+        pairs_at.update(dict(found.groupBy("hops").count().collect()))
         distance += stride
-        known, frontier = known.union(found), found.where(F.col("hops") == distance)
-        frontier_size = frontier.count()
     return known
 
 
+def _stride(pairs_at: Counter, distance: int) -> int:
+    """The most hops to take at once without much more work per hop than single edges need."""
+    paths_within = accumulate(pairs_at[hops] for hops in range(1, distance + 1))
+    return max(
+        hops
+        for hops, paths in enumerate(paths_within, start=1)
+        if paths <= _MAX_STRIDE_WASTE * hops * pairs_at[1]
+    )
+
+
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """`(node, component)`: the least-hashed among each node and its neighbours."""
 

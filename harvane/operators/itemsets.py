@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from harvane.operators.keyed import join_facts, spread
 from harvane.sources.scratch import materialize
 
+# The baskets that hold an item are mined in one task only if they have no more items than this.
+_MAX_ITEMS_PER_TASK = 200_000
+
 
 def frequent_itemsets(
     members: DataFrame, max_size: int, min_owners: int, min_support: Fraction
@@ -34,7 +37,9 @@ def frequent_itemsets(
     )
     # The miner takes the ceiling of support times baskets; half an owner less makes that exact.
     miner = PrefixSpan(
-        minSupport=(needed - 0.5) / max(baskets.count(), needed), maxPatternLength=max_size
+        minSupport=(needed - 0.5) / max(baskets.count(), needed),
+        maxPatternLength=max_size,
+        maxLocalProjDBSize=_MAX_ITEMS_PER_TASK,
     )
     itemsets = materialize(
         miner.findFrequentSequentialPatterns(spread(baskets, ["owner"])).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from harvane.functions.columns import ColumnOrName, as_column
 
-TILE_ROWS = 1024
+TILE_ROWS = 256
 
 
 def first_n_by_key(

@@ -9,22 +9,37 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# These affect only speed and memory, so they are safe in a session that other code shares.
 PREFERRED_SETTINGS = {
     # Split a hot join key even where a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Captures compress about 15:1, so even a small file holds enough parsing for several tasks.
     "spark.sql.files.openCostInBytes": "512k",
-    # Unlike INT96, this encoding has column statistics, so time filters can skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A capture can exceed a megabyte, and a reader holds one batch of them in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
+# With about one task per core, the few tasks that are left over would double a scan's time.
+SCAN_TASKS_PER_CORE = 4
+
 SINGLE_MACHINE_SETTINGS = {
     # Listing day folders with a Spark job only pays when other machines share the work.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
+# These show in what other code writes or prints, so only `build_session` applies them.
+OWN_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike INT96, this encoding has column statistics, so time filters can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams and iterations repeat more generated code than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all executors run on this machine."""
@@ -35,7 +50,10 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and the preferred ones that the session leaves unset."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    preferred = PREFERRED_SETTINGS | (SINGLE_MACHINE_SETTINGS if is_single_machine(spark) else {})
+    scan_tasks = SCAN_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    preferred = PREFERRED_SETTINGS | {"spark.sql.files.minPartitionNum": str(scan_tasks)}
+    if is_single_machine(spark):
+        preferred |= SINGLE_MACHINE_SETTINGS
     for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -46,14 +64,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a configured session. Without `master`, spark-submit decides where it runs."""
-    builder = (
-        SparkSession.builder.appName("harvane")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        # Recording a Python call site for every column expression makes plans slow to build.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("harvane").config(
+        map={**OWN_SESSION_SETTINGS, **(settings or {})}
     )
     if master:
         builder = builder.master(master)

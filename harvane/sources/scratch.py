@@ -37,5 +37,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     Folder(spark, path).create_temporary()
-    rows.write.mode("append").parquet(path)
+    # Dictionary encoding can hide millions of rows in a file small enough to be broadcast.
+    rows.write.mode("append").option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

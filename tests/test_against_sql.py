@@ -1,20 +1,50 @@
 """Every query that SQL can state returns what DuckDB returns: the same columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from harvane.catalog import QUERIES, sql_files
 from tests.comparison import assert_same_result, sql_result
 
 STATED_IN_SQL = [name for name in QUERIES if name in sql_files()]
+DATASETS = ["sample_dir", "awkward_dir", "empty_dir"]
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Both results of every selected case. Small queries mostly wait, so several run at once."""
+    folders = {dataset: request.getfixturevalue(dataset) for dataset in DATASETS}
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["dataset"])
+        for item in request.session.items
+        if item.function is test_query_equals_its_sql
+    ]
+
+    def run_both(name, dataset):
+        return QUERIES[name](spark, folders[dataset]).toArrow(), sql_result(folders[dataset], name)
 
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run_both, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir", "empty_dir"])
+
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_equals_its_sql(spark, request, name, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    assert_same_result(QUERIES[name](spark, data_dir), sql_result(data_dir, name))
+def test_query_equals_its_sql(results, name, dataset):
+    assert_same_result(*results[name, dataset].result())
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*STATED_IN_SQL, "runtime_cost_model"}))
 def test_other_queries_return_nothing_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize(
+    "other",
+    [{"a": [1.0]}, {"a": [1.0, 2.001]}, {"a": [1.0, None]}, {"a": [1, 2]}, {"b": [1.0, 2.0]}],
+)
+def test_the_comparison_notices_any_difference(other):
+    with pytest.raises(AssertionError):
+        assert_same_result(pa.table({"a": [1.0, 2.0]}), pa.table(other))

@@ -132,10 +132,9 @@ def test_connected_components(spark):
     assert sorted(tuple(sorted(nodes)) for _, nodes in members) == sorted(expected)
 
 
-@pytest.mark.parametrize("cheap_paths", [0, 10**6])
-def test_shortest_hops_with_short_and_long_strides(spark, monkeypatch, cheap_paths):
-    monkeypatch.setattr(graph, "_CHEAP_PATHS_PER_CORE", cheap_paths)
-    edges = random_edges(60, 260)
+@pytest.mark.parametrize(("nodes", "edges"), [(60, 260), (200, 1400)])
+def test_shortest_hops_in_sparse_and_dense_graphs(spark, nodes, edges):
+    edges = random_edges(nodes, edges)
     assert rows_of(graph.shortest_hops(frame(spark, "src INT, dst INT", edges))) == sorted(
         (source, target, hops)
         for source in {src for src, _ in edges}
