@@ -15,7 +15,7 @@ from harvane.plans.serving.latest import DEFAULT_SINCE, latest_statistics, parse
 from harvane.plans.serving.responses import result_json
 from harvane.session import build_session
 from harvane.sources.export_files import read_export_files
-from harvane.sources.table import Table
+from harvane.sources.table import ConflictError, Table
 from harvane.sources.warehouse import Warehouse
 from harvane.streaming.exports import follow_export_files
 
@@ -25,7 +25,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     try:
         args.command(args)
-    except (FileNotFoundError, AnalysisException) as error:
+    except (AnalysisException, ConflictError, FileNotFoundError) as error:
         raise SystemExit(str(error)) from error
 
 

@@ -21,13 +21,17 @@ Aggregate = Callable[[ColumnOrName], Column]
 
 @dataclass(frozen=True)
 class Timeline:
-    """The order of each key's rows: by any `sections`, a timestamp column and any tie-breakers."""
+    """The order of each key's rows: by any `sections`, a timestamp column and any tie-breakers.
+
+    `block_seconds` never changes a result. Shorten it if one key's hour is too much for a task.
+    """
 
     keys: Sequence[str]
     time: str
     tiebreak: Sequence[str] = ()
     descending: bool = False
     sections: Sequence[str] = ()
+    block_seconds: int = HOUR
 
     def reversed(self) -> "Timeline":
         """The same timeline, walked from its other end."""
@@ -83,6 +87,7 @@ def as_of_join(
 
     Probes and facts are merged into one timeline, so no probe is ever paired with older facts.
     """
+    _require_plain_time_order(timeline)
     order = [timeline.time, *timeline.tiebreak]
     payload = [column for column in facts.columns if column not in (*timeline.keys, *order)]
     fact_events = facts.select(
@@ -93,7 +98,8 @@ def as_of_join(
     )
     probe_events = probes.withColumns({"_at": F.col(probe_time), "_is_probe": F.lit(True)})
     events = probe_events.unionByName(fact_events, allowMissingColumns=True)
-    matched = with_running_max(events, Timeline(timeline.keys, "_at", ["_is_probe"]), "_fact", name)
+    merged = replace(timeline, time="_at", tiebreak=["_is_probe"])
+    matched = with_running_max(events, merged, "_fact", name)
     return matched.where("_is_probe").select(*probes.columns, name)
 
 
@@ -110,8 +116,7 @@ def streaks(
     has one row per streak: the keys, its `first` and `last` row as such structs, its `length`, and
     each of the `measures`.
     """
-    if timeline.descending:
-        raise ValueError("Streaks need an ascending timeline")
+    _require_plain_time_order(timeline)
     row = F.struct(timeline.time, *timeline.tiebreak, *columns)
     measures = {
         "first": (F.min, row),
@@ -175,9 +180,14 @@ def _with_running(
     )
 
 
+def _require_plain_time_order(timeline: Timeline) -> None:
+    if timeline.descending or timeline.sections:
+        raise ValueError("This operator needs an ascending timeline without sections")
+
+
 def _with_block(rows: DataFrame, timeline: Timeline) -> DataFrame:
-    hour = period_no(timeline.time, HOUR)
-    block = F.struct(*timeline.sections, hour.alias("hour")) if timeline.sections else hour
+    period = period_no(timeline.time, timeline.block_seconds)
+    block = F.struct(*timeline.sections, period.alias("period")) if timeline.sections else period
     return rows.withColumn("_block", block)
 
 

@@ -79,6 +79,7 @@ def analyse(warehouse: Warehouse) -> None:
     Each step can be repeated without harm and the purge comes last, so after a stop the job is
     simply run again. Runs that are imported while it works stay staged for the next time.
     """
+    warehouse.staging.refresh()
     if not warehouse.staging.partitions():
         return
     is_rejected = F.isnotnull("reject_reason")

@@ -9,7 +9,6 @@ lists the folders that make up the table:
 
 A change therefore shows completely or not at all, and partitions that it does not touch keep their
 files. Nothing is deleted here; `Table.retired_folders` tells a retention job what it may remove.
-Only one job at a time may change a given partition.
 """
 
 import json
@@ -30,6 +29,10 @@ from harvane.sources.folder import Folder
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
+class ConflictError(RuntimeError):
+    """A change was worked out from rows that another job has changed since. Run the job again."""
+
+
 class Batch(NamedTuple):
     """One numbered delivery from a source. A table applies each at most once."""
 
@@ -43,6 +46,8 @@ class Table:
 
     With `sort_by`, each partition is written as few, evenly sized, sorted files. Without it,
     rows are written by the tasks that hold them, with no shuffle.
+
+    The object shows the table as it was when it was created, refreshed or last changed by it.
     """
 
     spark: SparkSession
@@ -55,19 +60,25 @@ class Table:
     def __post_init__(self) -> None:
         if isinstance(self.schema, str):
             self.schema = StructType.fromDDL(self.schema)
-        self._snapshots = _Snapshots(self.spark, self.path)
+        self._snapshots = Folder(self.spark, f"{self.path}/_snapshots")
+        self._snapshot = _latest_snapshot(self._snapshots)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
         """Open a table that some job has written, with the layout that it recorded."""
-        layout = _Snapshots(spark, path).latest().get("layout")
+        layout = _latest_snapshot(Folder(spark, f"{path}/_snapshots")).get("layout")
         if layout is None:
             raise FileNotFoundError(f"No table at {path}")
         return cls(spark, path, **{**layout, "schema": StructType.fromJson(layout["schema"])})
 
+    def refresh(self) -> None:
+        """Catch up with the changes of other jobs."""
+        if self._snapshots.contains(_snapshot_name(self.version() + 1)):
+            self._snapshot = _latest_snapshot(self._snapshots)
+
     def version(self) -> int:
         """The number of changes made so far."""
-        return self._snapshots.latest()["version"]
+        return self._snapshot["version"]
 
     def exists(self) -> bool:
         """Whether anything, even no rows, has ever been written."""
@@ -83,10 +94,10 @@ class Table:
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether `batch` is already part of the table."""
-        return self._snapshots.latest()["batches"].get(batch.source, -1) >= batch.number
+        return self._snapshot["batches"].get(batch.source, -1) >= batch.number
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of some or all partitions as they are now; later changes do not affect them."""
+        """The rows of some or all partitions. Later changes do not affect the result."""
         folders = self._folders(partitions)
         if not folders:
             return self.padded(self.spark.range(1).select()).where(F.lit(False))
@@ -118,8 +129,7 @@ class Table:
     ) -> None:
         """In one step, remove the given partitions (by default all) and add `rows`."""
         if batch is None or not self.has_applied(batch):
-            retired = self._folders(partitions)
-            self._publish(self._write(rows), retired, batch)
+            self._publish(self._write(rows), partitions, batch)
 
     def merge(
         self,
@@ -131,13 +141,13 @@ class Table:
 
         `changes` is read twice, so materialize it first if it is costly.
         """
-        touched = self.partitions_of(changes) if self.exists() else []
+        touched = self.partitions_of(changes) if self.exists() else None
         self.replace(combine(self.read(touched), changes), touched, batch)
 
     def drop(self, partitions: Collection[str]) -> None:
         """Take whole partitions out of the table, without reading or writing any rows."""
-        if retired := self._folders(partitions):
-            self._publish([], retired, None)
+        if self._folders(partitions):
+            self._publish([], partitions, None)
 
     def compact(self) -> None:
         """Rewrite every partition that appends have spread over several folders as one."""
@@ -150,27 +160,26 @@ class Table:
             self.replace(self.read())
 
     def retired_folders(self) -> list[str]:
-        """Paths of the data folders that the table does not use, left by rewrites or stops.
+        """Paths of the folders that were once part of the table and are still on disk.
 
-        They are safe to remove once every job that was running at the time of the call has ended.
+        They can be removed when no reader that started before this call is left. A write that is
+        under way, or that stopped before its commit, is never listed.
         """
-        folders = [name for name in Folder(self.spark, self.path).names() if "=" in name]
-        if self.partition_by:
-            folders = [folder for write in folders for folder in self._partition_folders(write)]
-        live = set(self._folders())
-        return [f"{self.path}/{folder}" for folder in folders if folder not in live]
+        history = _snapshot_names(self._snapshots)
+        self.refresh()
+        used: set[str] = set()
+        for name in history:
+            used.update(json.loads(self._snapshots.read_text(name))["folders"])
+        on_disk = filter(Folder(self.spark, self.path).contains, used - set(self._folders()))
+        return sorted(f"{self.path}/{folder}" for folder in on_disk)
 
     def _folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        folders = self._snapshots.latest()["folders"]
+        folders = self._snapshot["folders"]
         if partitions is None:
             return folders
         wanted = set(partitions)
         return [folder for folder in folders if _partition_of(folder) in wanted]
 
-    def _partition_folders(self, write: str) -> list[str]:
-        names = Folder(self.spark, f"{self.path}/{write}").names()
-        return [f"{write}/{name}" for name in names if "=" in name]
-
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid.uuid4().hex}"
         partition = [self.partition_by] if self.partition_by else []
@@ -180,16 +189,22 @@ class Table:
             rows = rows.hint("rebalance", *(partition or self.sort_by[:1]))
             rows = rows.sortWithinPartitions(*partition, *self.sort_by)
         rows.write.save(f"{self.path}/{write}", self.file_format, partitionBy=partition or None)
-        return self._partition_folders(write) if partition else [write]
+        if not partition:
+            return [write]
+        names = Folder(self.spark, f"{self.path}/{write}").names()
+        return [f"{write}/{name}" for name in names if "=" in name]
 
-    def _publish(self, added: list[str], retired: list[str], batch: Batch | None) -> None:
-        current = self._snapshots.latest()
-        if not set(retired) <= set(current["folders"]):
-            raise RuntimeError(f"Another job changed the same partitions of {self.path}")
+    def _publish(
+        self, added: list[str], replaced: Collection[str] | None, batch: Batch | None
+    ) -> None:
+        retired = set(self._folders(replaced))
+        self.refresh()
+        if set(self._folders(replaced)) != retired:
+            raise ConflictError(f"Another job changed the same partitions of {self.path}")
         snapshot = {
-            "version": current["version"] + 1,
-            "folders": sorted(set(current["folders"]) - set(retired) | set(added)),
-            "batches": current["batches"] | ({batch.source: batch.number} if batch else {}),
+            "version": self.version() + 1,
+            "folders": sorted(set(self._folders()) - retired | set(added)),
+            "batches": self._snapshot["batches"] | ({batch.source: batch.number} if batch else {}),
             "layout": {
                 "schema": self.schema.jsonValue(),
                 "partition_by": self.partition_by,
@@ -197,7 +212,8 @@ class Table:
                 "file_format": self.file_format,
             },
         }
-        self._snapshots.add(snapshot)
+        self._snapshots.publish_text(_snapshot_name(snapshot["version"]), json.dumps(snapshot))
+        self._snapshot = snapshot
 
 
 def save(
@@ -209,27 +225,19 @@ def save(
     return table.read()
 
 
-class _Snapshots:
-    """A table's numbered snapshot files. They are listed again only after another job's change."""
+def _latest_snapshot(snapshots: Folder) -> dict:
+    names = _snapshot_names(snapshots)
+    if not names:
+        return {"version": 0, "folders": [], "batches": {}}
+    return json.loads(snapshots.read_text(names[-1]))
 
-    def __init__(self, spark: SparkSession, table_path: str):
-        self._folder = Folder(spark, f"{table_path}/_snapshots")
-        self._known: dict | None = None
 
-    def latest(self) -> dict:
-        if self._known is None or self._folder.contains(self._name(self._known["version"] + 1)):
-            names = [name for name in self._folder.names() if name.endswith(".json")]
-            blank = {"version": 0, "folders": [], "batches": {}}
-            self._known = json.loads(self._folder.read_text(names[-1])) if names else blank
-        return self._known
+def _snapshot_names(snapshots: Folder) -> list[str]:
+    return [name for name in snapshots.names() if name.endswith(".json")]
 
-    def add(self, snapshot: dict) -> None:
-        self._folder.publish_text(self._name(snapshot["version"]), json.dumps(snapshot))
-        self._known = snapshot
 
-    @staticmethod
-    def _name(version: int) -> str:
-        return f"{version:010d}.json"
+def _snapshot_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 def _partition_of(folder: str) -> str:

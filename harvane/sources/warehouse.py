@@ -49,10 +49,11 @@ class Warehouse:
 
 def next_import_id(staging: Table) -> Column:
     """An id that sorts after that of every earlier import, purged ones included."""
+    staging.refresh()
     return F.lit(f"{staging.version() + 1:010d}")
 
 
 def _start(table: Table, rows: DataFrame) -> Table:
     if not table.exists():
-        table.append(table.padded(rows))
+        table.replace(table.padded(rows))
     return table

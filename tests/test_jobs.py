@@ -9,6 +9,8 @@ from harvane.plans.analysis.statistics import analyse, upsert_statistics
 from harvane.plans.ingest import staging
 from harvane.plans.maintenance import upkeep
 from harvane.sources.export_files import read_export_files
+from harvane.sources.table import ConflictError
+from harvane.sources.warehouse import Warehouse
 from tests.builders import entry, export, frame, har, record, stored_row, utc
 from tests.comparison import rows_of
 from tests.harness import SimulatedStop, session_settings, stop_at_commit
@@ -127,3 +129,23 @@ def test_a_stopped_expiry_loses_and_doubles_nothing(warehouse, commit):
     upkeep.expire(warehouse, as_of)
     assert column(warehouse.statistics, "testresult_id") == ["new"]
     assert column(warehouse.archive, "testresult_id") == ["late", "old"]
+
+
+def test_an_expiry_does_not_drop_a_run_that_another_job_stored_meanwhile(spark, warehouse):
+    store(warehouse, stored_row("a", "2024-01-01 10:00", "old"))
+    store(Warehouse(spark, warehouse.root), stored_row("a", "2024-01-01 11:00", "late"))
+    with pytest.raises(ConflictError):
+        upkeep.expire(warehouse, utc("2024-03-25"))
+    upkeep.expire(warehouse, utc("2024-03-25"))
+    assert column(warehouse.archive, "testresult_id") == ["late", "old"]
+
+
+def test_a_run_imported_during_an_analysis_stays_staged(spark, warehouse, monkeypatch):
+    def import_and_then_purge(*args, purge=staging.purge_processed):
+        import_lines(Warehouse(spark, warehouse.root), 2, record("again"), record("new"))
+        purge(*args)
+
+    import_lines(warehouse, 1, record("done"), record("again"))
+    monkeypatch.setattr(staging, "purge_processed", import_and_then_purge)
+    analyse(warehouse)
+    assert column(warehouse.staging, "testresult_id") == ["again", "new"]

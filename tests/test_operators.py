@@ -1,6 +1,7 @@
 """The general operators, each against a brute-force version."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 from fractions import Fraction
 from itertools import accumulate, combinations, groupby
@@ -44,9 +45,11 @@ def per_key(events):
     return [list(rows) for _, rows in groupby(events, key=lambda row: row[0])]
 
 
-def test_neighbours(spark, events):
-    rows = timeline.with_previous(frame(spark, EVENT_SCHEMA, events), IN_ORDER, ["no"])
-    rows = timeline.with_next(rows, IN_ORDER, ["no"])
+@pytest.mark.parametrize("block_seconds", [1, 3600, 10**6])
+def test_neighbours(spark, events, block_seconds):
+    order = replace(IN_ORDER, block_seconds=block_seconds)
+    rows = timeline.with_previous(frame(spark, EVENT_SCHEMA, events), order, ["no"])
+    rows = timeline.with_next(rows, order, ["no"])
     expected = []
     for numbers in ([row[2] for row in group] for group in per_key(events)):
         expected += zip(numbers, [None, *numbers], [*numbers[1:], None])

@@ -47,6 +47,7 @@ def test_a_stop_before_the_commit_changes_nothing(spark, table):
     with pytest.raises(SimulatedStop), stop_at_commit(1):
         table.replace(frame(spark, SCHEMA, [("mon", 9)]))
     assert rows_of(Table.open(spark, table.path).read()) == [("mon", 1), ("tue", 2)]
+    assert table.retired_folders() == []
 
 
 def test_another_jobs_change_is_seen_and_kept(spark, table):
