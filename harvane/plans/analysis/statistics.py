@@ -59,7 +59,7 @@ def rejected_runs(testresults: DataFrame) -> DataFrame:
 
 
 def upsert_statistics(table: Table, statistics: DataFrame) -> None:
-    """Write rows by key, rewriting only the days that they fall in.
+    """Write rows by key, touching only the days that they fall in.
 
     A new row replaces a stored one. Among new rows with one key, the greatest run id wins.
     """
@@ -70,7 +70,7 @@ def upsert_statistics(table: Table, statistics: DataFrame) -> None:
         )
         return latest_by_key(both, STATISTICS_KEY, ["is_new", "testresult_id"])
 
-    table.merge(table.padded(statistics), prefer_new)
+    table.merge(table.padded(statistics), STATISTICS_KEY, prefer_new)
 
 
 def analyse(warehouse: Warehouse) -> None:

@@ -16,7 +16,11 @@ from harvane.sources.scratch import materialize
 
 
 def share(testresults: DataFrame) -> DataFrame:
-    """What each outside domain costs each testcase in requests, bytes and time."""
+    """What each outside domain costs each testcase in requests, bytes and time.
+
+    A domain is outside if it is not the one that the run visited first. `request_share` is taken
+    over all of the testcase's requests that have a host.
+    """
     domains = materialize(
         attributed_requests(testresults, "body_bytes")
         .groupBy("testcase_id", "domain", "is_third_party")
@@ -36,7 +40,11 @@ def share(testresults: DataFrame) -> DataFrame:
 
 
 def outages(testresults: DataFrame) -> DataFrame:
-    """Stretches of hours in which at least half the requests to a third-party host went wrong."""
+    """Stretches of hours in which at least half the requests to a third-party host went wrong.
+
+    A request went wrong if it got a 5xx or no answer, and belongs to the hour in which its run
+    began. An hour without requests ends an outage.
+    """
     hit_testcase = F.when(is_server_trouble("status"), F.col("testcase_id"))
     tallies = materialize(
         attributed_requests(testresults, "status")
@@ -70,7 +78,12 @@ def outages(testresults: DataFrame) -> DataFrame:
 
 
 def failure_risk(testresults: DataFrame, reports: DataFrame) -> DataFrame:
-    """For every host that was ever in trouble, how much more often runs fail when it is."""
+    """For every host that was ever in trouble, how much more often runs fail when it is.
+
+    A run is *troubled* for a host if any of its requests to that host got a 5xx or no answer, and
+    *calm* otherwise. `risk_difference` is the failure rate of the first kind less that of the
+    second: near 1 for a vital dependency, near 0 for one that nothing waits for.
+    """
     in_trouble = F.filter("requests", lambda request: is_server_trouble(request["status"]))
     runs = (
         sound_runs(testresults, "host", "status")
@@ -127,7 +140,12 @@ def bundles(
     min_testcases: int = 3,
     min_support: Fraction = Fraction(5, 100),
 ) -> DataFrame:
-    """Sets of third-party domains that many testcases use together."""
+    """Sets of third-party domains that many testcases use together.
+
+    A bundle must be used by at least `min_testcases`, and by `min_support` of the testcases that
+    use any third party. A `lift` above 1 means that its domains come together more often than by
+    chance.
+    """
     used = attributed_requests(testresults).where("is_third_party")
     members = used.select(F.col("testcase_id").alias("owner"), F.col("domain").alias("item"))
     return (

@@ -56,7 +56,11 @@ def outliers(statistics: DataFrame, deviations: int = 5, min_runs: int = 20) ->
 def weekly_regressions(
     statistics: DataFrame, slower_percent: int = 20, min_runs: int = 5
 ) -> DataFrame:
-    """Each testcase's weekly median runtime beside that of the calendar week before."""
+    """Each testcase's weekly median runtime beside that of the calendar week before.
+
+    Weeks begin on Monday, and both must have at least `min_runs` timed runs. A week has `regressed`
+    if its median is more than `slower_percent` above the previous one.
+    """
     rows = timed(statistics).withColumn("week_start", week_start(RUN_TIME))
     weeks = exact_median(rows, ["testcase_id", "week_start"], RUNTIME, "median_ms", "timed_runs")
     by_week = Window.partitionBy("testcase_id").orderBy("week_start")

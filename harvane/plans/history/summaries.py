@@ -26,7 +26,10 @@ def response_totals() -> list[Column]:
 
 
 def daily_summary(statistics: DataFrame) -> DataFrame:
-    """One row per testcase and stored day, for charts that reach beyond the lookups' 30 days."""
+    """One row per testcase and stored day, for charts that reach beyond the lookups' 30 days.
+
+    `runs` and the response totals cover all rows; the runtime columns only the `timed_runs`.
+    """
     runtime = non_negative(RUNTIME)
     return statistics.groupBy("testcase_id", "day_bucket").agg(
         F.count("*").alias("runs"),
@@ -40,7 +43,11 @@ def daily_summary(statistics: DataFrame) -> DataFrame:
 
 
 def status_totals(statistics: DataFrame) -> DataFrame:
-    """Response totals by testcase and month, by each alone, and overall; `*` stands for "all"."""
+    """Response totals by testcase and month, by each alone, and overall; `*` stands for "all".
+
+    `grain` names the level of a row. `error_share` is the part of the counted responses that were
+    4xx or 5xx.
+    """
     dimensions = ["testcase_id", "run_month"]
     grains = F.lit(["testcase_month", "testcase", "month", "all"])
     errors = F.col("responses_4xx") + F.col("responses_5xx")

@@ -102,7 +102,12 @@ def to_testresults(export_records: DataFrame) -> DataFrame:
 
 
 def file_audit(export_lines: DataFrame) -> DataFrame:
-    """Per export file: is it complete, and how many lines are usable, bad or sent again later?"""
+    """Per export file: is it complete, and how many lines are usable, bad or sent again later?
+
+    A file is complete if, blank lines aside, it begins with `[` and ends with `]`; one that does
+    not was probably cut off in transfer. A record is superseded if its id occurs again further on
+    in the same file or in a later one.
+    """
     is_record = F.col("is_record")
     lines = materialize(
         classify_lines(export_lines).select(

@@ -81,7 +81,11 @@ def health_board(
 
 
 def arrival_lag(reports: DataFrame, late_after_seconds: int = HOUR) -> DataFrame:
-    """Per day of arrival, how long after their runs the first reports came in."""
+    """Per day of arrival, how long after their runs the first reports came in.
+
+    This shows how long a day's figures keep changing. A run's first report is the one with the
+    least id. An *early* report is dated after its own arrival, which points at a wrong clock.
+    """
     first_reports = first_n_by_key(reports, ["testresult_id"], ["report_id"], 1)
     lags = materialize(
         first_reports.where(F.isnotnull("datetime_run")).select(
@@ -118,7 +122,12 @@ def bucket_sizes(statistics: DataFrame) -> DataFrame:
 
 
 def capture_quality(testresults: DataFrame) -> DataFrame:
-    """Per browser version, how many requests of sound runs have missing or inconsistent fields."""
+    """Per browser version, how many requests of sound runs have missing or inconsistent fields.
+
+    A request may count in several columns: `no_status`, `no_host`, `unknown_size` (no body size, or
+    a negative one), `no_page` (it names none of the capture's pages) and `timing_mismatches` (its
+    phases do not add up to its duration).
+    """
     browser = ("browser_name", "browser_version")
     runs = sound_runs(
         testresults, *browser, "page_ids", "pageref", "status", "host", "body_size", *PHASES

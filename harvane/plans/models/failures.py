@@ -31,11 +31,14 @@ def classify_failures(statistics: DataFrame, reports: DataFrame, split_at: datet
     labels = outcomes(reports).select("testresult_id", "failed")
     rows = materialize(
         join_facts(_with_features(statistics), labels, ["testresult_id"], "left").select(
-            *STATISTICS_KEY, "failed", *FEATURE_EDGES
+            *STATISTICS_KEY, "testresult_id", "failed", *FEATURE_EDGES
         )
     )
     is_past = F.col(RUN_TIME) < F.lit(as_utc(split_at))
-    probability = binned_logistic_regression(rows.where(is_past), FEATURE_EDGES, "failed")
+    # Run ids are sometimes reused, and a shared id would carry a later label into the training.
+    later_ids = rows.where(~is_past).select("testresult_id").distinct()
+    training = join_facts(rows.where(is_past), later_ids, ["testresult_id"], "anti")
+    probability = binned_logistic_regression(training, FEATURE_EDGES, "failed")
     return rows.where(~is_past).select(
         *STATISTICS_KEY, "failed", probability.alias("failure_probability")
     )

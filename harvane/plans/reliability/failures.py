@@ -40,7 +40,11 @@ def signatures(reports: DataFrame) -> DataFrame:
 def fleet_spikes(
     reports: DataFrame, baseline_hours: int = 168, min_failing: int = 3, factor: int = 2
 ) -> DataFrame:
-    """Failing testcases per hour; a spike exceeds `factor` times their share in the week before."""
+    """Failing testcases per hour; a spike exceeds `factor` times their share in the week before.
+
+    Many testcases failing at once points at a shared cause. An hour with fewer than `min_failing`
+    failing testcases, or without any outcome in the `baseline_hours` before it, is never a spike.
+    """
     hours = (
         outcomes(reports)
         .groupBy(period_start("datetime_run", HOUR).alias("hour_start"), "testcase_id")
@@ -94,7 +98,11 @@ def server_error_episodes(statistics: DataFrame, min_runs: int = 2) -> DataFrame
 
 
 def silent_server_errors(reports: DataFrame, statistics: DataFrame) -> DataFrame:
-    """Per testcase, runs by verdict and by whether they met 5xx; a silent error passed anyway."""
+    """Per testcase, runs by verdict and by whether they met 5xx; a silent error passed anyway.
+
+    Outcomes are matched with statistics by run id, and left out if no 5xx count is stored for them.
+    `silent_share` is the part of the runs with 5xx responses that the script did not notice.
+    """
     measured = (
         statistics.where(F.isnotnull("number_of_500"))
         .groupBy("testresult_id")

@@ -13,7 +13,10 @@ from harvane.sources.scratch import materialize
 
 
 def performance(testresults: DataFrame) -> DataFrame:
-    """Daily traffic, errors and exact latency percentiles of every host."""
+    """Daily traffic, errors and exact latency percentiles of every host.
+
+    A request belongs to the day of its run. Negative durations are left out of the percentiles.
+    """
     host_day = ["host", "day_bucket"]
     requests = materialize(
         all_requests(testresults, "host", "status", "body_bytes")
@@ -48,7 +51,11 @@ def address_sightings(testresults: DataFrame) -> DataFrame:
 
 
 def address_history(testresults: DataFrame) -> DataFrame:
-    """A dated history of each host's set of addresses; the current version has no `valid_to`."""
+    """A dated history of each host's set of addresses; the current version has no `valid_to`.
+
+    A version lasts while the host shows the same set on every day on which it is seen. Days without
+    a sighting do not end it, and a set that comes back starts a new version.
+    """
     by_day = Window.partitionBy("host").orderBy("day")
     by_version = Window.partitionBy("host").orderBy("version")
     return (

@@ -43,7 +43,11 @@ def weight_by_type(testresults: DataFrame) -> DataFrame:
 
 
 def load_times(testresults: DataFrame) -> DataFrame:
-    """One row per page of a run, in the order of loading, with its time, size and errors."""
+    """One row per page of a run, in the order of loading, with its time, size and errors.
+
+    A page is the requests that share a `pageref`, and `load_ms` is their wall-clock span. The title
+    is that of the first page with this id in the capture's list of pages.
+    """
     pages = (
         sound_runs(testresults, "pageref", "status", "body_bytes", "page_ids", "page_titles")
         .select("testresult_id", F.inline(F.transform("requests", _with_title)))
@@ -71,7 +75,11 @@ def load_times(testresults: DataFrame) -> DataFrame:
 
 
 def step_funnel(testresults: DataFrame) -> DataFrame:
-    """For each testcase and page number, how many runs got that far and how many stopped there."""
+    """For each testcase and page number, how many runs got that far and how many stopped there.
+
+    A run's depth is the length of its capture's list of pages. `reach_share` is taken over all of
+    the testcase's sound runs, those without any page included.
+    """
     testcase = Window.partitionBy("testcase_id")
     deepest_first = testcase.orderBy(F.desc("depth"))
     return (

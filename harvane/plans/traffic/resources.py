@@ -25,7 +25,11 @@ COMPRESSIBLE_MEDIA_TYPES = r"\Atext/|javascript|json|xml"
 
 
 def broken(testresults: DataFrame) -> DataFrame:
-    """The resources behind each testcase's 4xx and 5xx counts, and whether they still fail."""
+    """The resources behind each testcase's 4xx and 5xx counts, and whether they still fail.
+
+    A resource is a URL without its query and fragment. It is `still_broken` if the testcase's very
+    last request for it was also an error.
+    """
     error_time = F.when(is_error("status"), F.col("datetime_run"))
     last_status = F.max_by("status", F.struct("datetime_run", "testresult_id", "entry_no"))
     return (
@@ -44,7 +48,10 @@ def broken(testresults: DataFrame) -> DataFrame:
 
 
 def slowest_endpoints(testresults: DataFrame, n: int = 5) -> DataFrame:
-    """The `n` endpoints on which each testcase spends the most time in total."""
+    """The `n` endpoints on which each testcase spends the most time in total.
+
+    URLs that differ only in scheme, port, query or numeric path segments are one endpoint.
+    """
     totals = (
         all_requests(testresults, "url")
         .where(F.col("duration_ms") >= 0)
@@ -88,7 +95,11 @@ def repeated_downloads(testresults: DataFrame) -> DataFrame:
 
 
 def uncompressed(testresults: DataFrame, min_bytes: int = 1024) -> DataFrame:
-    """Text resources of at least `min_bytes` that were served without any saving in size."""
+    """Text resources of at least `min_bytes` that were served without any saving in size.
+
+    A response is compressible if it has status 200, a body and a textual media type. `testcases`
+    and `body_bytes` describe only the uncompressed ones.
+    """
     is_uncompressed = F.col("body_bytes") >= F.col("content_size")
     return (
         _resource_requests(testresults, "status", "media_type", "content_size", "body_bytes")
@@ -153,7 +164,11 @@ def heavy_hitters(testresults: DataFrame, min_share: Fraction = Fraction(2, 1000
 
 
 def run_diff(testresults: DataFrame) -> DataFrame:
-    """Each run's resources and runtime compared with those of its testcase's run before."""
+    """Each run's resources and runtime compared with those of its testcase's run before.
+
+    A release shows as resources `added` and `removed` at once. Runs that loaded no resource at all
+    are passed over.
+    """
     distinct = F.array_distinct(F.array_compact(F.col("requests.resource")))
     runs = (
         with_computed(sound_runs(testresults, "resource"), "resources", distinct)

@@ -14,7 +14,10 @@ from harvane.plans.analysis.captures import PHASES, all_requests, end_of, sound_
 
 
 def phase_breakdown(testresults: DataFrame) -> DataFrame:
-    """Each testcase's request time, split into the six phases of a request."""
+    """Each testcase's request time, split into the six phases of a request.
+
+    A phase that a request reports as missing or negative was not `measured`, and does not count.
+    """
     totals = (
         all_requests(testresults, *PHASES)
         .groupBy("testcase_id")
@@ -39,7 +42,11 @@ def phase_breakdown(testresults: DataFrame) -> DataFrame:
 
 
 def busy_time(testresults: DataFrame) -> DataFrame:
-    """Per run: time with requests in flight, idle time, and the most requests in flight at once."""
+    """Per run: time with requests in flight, idle time, and the most requests in flight at once.
+
+    Much idle time means that the script or the page's own code is slow, and not the network. Only
+    requests with a positive duration count, and overlapping ones count once.
+    """
 
     def events(time: Column, change: int) -> Column:
         return F.transform(time, lambda at: struct_of(at=at, change=F.lit(change)))

@@ -25,6 +25,9 @@ from pyspark.sql.types import StructType
 
 from harvane.sources.folder import Folder
 
+# A merge rewrites a partition that has this many folders, and does not add yet another.
+MAX_FOLDERS = 16
+
 # The folder name that Spark gives to a partition whose value is empty text.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -134,15 +137,26 @@ class Table:
     def merge(
         self,
         changes: DataFrame,
+        keys: Sequence[str],
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: Batch | None = None,
     ) -> None:
-        """Rewrite the partitions that `changes` fall in as `combine(stored rows, changes)`.
+        """Upsert by `keys`, which fix a row's partition, with `combine(stored rows, changes)`.
 
-        `changes` is read twice, so materialize it first if it is costly.
+        A partition is rewritten only if one of its keys changes or its folders have piled up.
+        Elsewhere the new rows are simply added. `changes` is read up to three times, so
+        materialize it first if it is costly.
         """
-        touched = self.partitions_of(changes) if self.exists() else None
-        self.replace(combine(self.read(touched), changes), touched, batch)
+        if batch is not None and self.has_applied(batch):
+            return
+        if not self.exists():
+            self.replace(combine(self.read(), changes), batch=batch)
+            return
+        touched = self.partitions_of(changes)
+        clashes = self.read(touched).join(changes.select(*keys).distinct(), list(keys), "semi")
+        rewritten = {*self.partitions_of(clashes), *self._scattered(MAX_FOLDERS, touched)}
+        added = self._write(combine(self.read(rewritten), changes))
+        self._publish(added, rewritten, batch, relied_on=touched)
 
     def drop(self, partitions: Collection[str]) -> None:
         """Take whole partitions out of the table, without reading or writing any rows."""
@@ -151,13 +165,10 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite every partition that appends have spread over several folders as one."""
-        folders = self._folders()
-        if self.partition_by:
-            counts = Counter(map(_partition_of, folders))
-            if scattered := [partition for partition, count in counts.items() if count > 1]:
-                self.replace(self.read(scattered), scattered)
-        elif len(folders) > 1:
+        if not self.partition_by and len(self._folders()) > 1:
             self.replace(self.read())
+        elif self.partition_by and (scattered := self._scattered(2)):
+            self.replace(self.read(scattered), scattered)
 
     def retired_folders(self) -> list[str]:
         """Paths of the folders that were once part of the table and are still on disk.
@@ -180,6 +191,10 @@ class Table:
         wanted = set(partitions)
         return [folder for folder in folders if _partition_of(folder) in wanted]
 
+    def _scattered(self, min_folders: int, among: Collection[str] | None = None) -> list[str]:
+        counts = Counter(map(_partition_of, self._folders(among)))
+        return [partition for partition, count in counts.items() if count >= min_folders]
+
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid.uuid4().hex}"
         partition = [self.partition_by] if self.partition_by else []
@@ -195,11 +210,15 @@ class Table:
         return [f"{write}/{name}" for name in names if "=" in name]
 
     def _publish(
-        self, added: list[str], replaced: Collection[str] | None, batch: Batch | None
+        self,
+        added: list[str],
+        replaced: Collection[str] | None,
+        batch: Batch | None,
+        relied_on: Collection[str] = (),
     ) -> None:
-        retired = set(self._folders(replaced))
+        retired, consulted = set(self._folders(replaced)), self._folders(relied_on)
         self.refresh()
-        if set(self._folders(replaced)) != retired:
+        if set(self._folders(replaced)) != retired or self._folders(relied_on) != consulted:
             raise ConflictError(f"Another job changed the same partitions of {self.path}")
         snapshot = {
             "version": self.version() + 1,

@@ -38,6 +38,7 @@ class ExportStatistics:
         self.quarantine.append(rejects(results), batch)
         self.statistics.merge(
             self.statistics.padded(results.where(F.isnull("reject_reason"))),
+            STATISTICS_KEY,
             lambda stored, new: latest_by_key(stored.union(new), STATISTICS_KEY, LINE_POSITION),
             batch,
         )

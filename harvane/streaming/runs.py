@@ -41,7 +41,7 @@ class HourlyStatus:
             )
             .withColumn("day_bucket", day_bucket("hour_start"))
         )
-        self.hours.merge(materialize(totals), self._add, batch)
+        self.hours.merge(materialize(totals), ["testcase_id", "hour_start"], self._add, batch)
 
     def read(self) -> DataFrame:
         """The totals so far."""
@@ -94,16 +94,9 @@ class HostErrorAlerts:
         counts = slides.select(
             "host", window["start"].alias("window_start"), "requests", "responses_5xx"
         ).withColumn("day_bucket", day_bucket("window_start"))
+        self.windows.merge(counts, ["host", "window_start"], self._add, batch)
 
         days = self.windows.partitions_of(counts)
-        totals = (
-            self.windows.read(days)
-            .unionByName(counts)
-            .groupBy("day_bucket", "host", "window_start")
-            .agg(F.sum("requests").alias("requests"), F.sum("responses_5xx").alias("responses_5xx"))
-        )
-        self.windows.replace(totals, days, batch)
-
         errors = F.col("responses_5xx")
         is_high = errors * 100 >= F.col("requests") * self.MIN_ERROR_PERCENT
         alerts = self.windows.read(days).where(is_high & (errors >= self.MIN_ERRORS))
@@ -113,6 +106,14 @@ class HostErrorAlerts:
         """The alerts that stand."""
         return self.alerts.read().drop("day_bucket")
 
+    @staticmethod
+    def _add(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return (
+            stored.unionByName(new)
+            .groupBy("day_bucket", "host", "window_start")
+            .agg(F.sum("requests").alias("requests"), F.sum("responses_5xx").alias("responses_5xx"))
+        )
+
 
 class RunsWithReports:
     """Every sound run with the latest report that arrived within an hour of its start, if any.

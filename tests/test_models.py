@@ -56,16 +56,16 @@ def test_classifier_ranks_held_out_failures_first(spark, sample_dir):
     assert area_under_curve > 0.8
 
 
-def test_classifier_scores_every_later_row_without_its_label(spark, sample_dir):
+def test_classifier_scores_every_later_row_without_its_label(spark, data_dir):
     split_at = utc("2024-03-11")
-    stored = read_input(spark, sample_dir, "stored_statistics")
-    reports = read_input(spark, sample_dir, "run_reports")
+    stored = read_input(spark, data_dir, "stored_statistics")
+    reports = read_input(spark, data_dir, "run_reports")
     found = failures.classify_failures(stored, reports, split_at)
     is_past = F.col(RUN_TIME) < F.lit(split_at)
     scored = found.where("failure_probability BETWEEN 0 AND 1")
     assert scored.count() == stored.where(~is_past).count()
 
-    past_reports = reports.join(stored.where(is_past), "testresult_id", "semi")
+    past_reports = reports.join(stored.where(~is_past), "testresult_id", "anti")
     blind = failures.classify_failures(stored.repartition(5), past_reports, split_at)
     assert rows_of(blind.drop("failed")) == rows_of(found.drop("failed"))
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from harvane.sources import scratch
-from harvane.sources.table import Batch, Table, save
+from harvane.sources.table import Batch, ConflictError, Table, save
 from tests.builders import frame
 from tests.comparison import rows_of
 from tests.harness import SimulatedStop, session_settings, stop_at_commit
@@ -28,11 +28,31 @@ def test_a_table_without_files_is_empty(spark, tmp_path):
         Table.open(spark, str(tmp_path))
 
 
-def test_merge_rewrites_only_the_partitions_that_change(spark, table):
-    untouched = table.read(["mon"]).inputFiles()
-    table.merge(frame(spark, SCHEMA, [("tue", 3), ("wed", 4)]), lambda old, new: old.union(new))
-    assert rows_of(table.read()) == [("mon", 1), ("tue", 2), ("tue", 3), ("wed", 4)]
-    assert table.read(["mon"]).inputFiles() == untouched
+def merge(table, *rows):
+    changes = frame(table.spark, SCHEMA, rows)
+    table.merge(changes, ["day", "value"], lambda stored, new: stored.union(new).distinct())
+
+
+def test_merge_rewrites_only_the_partitions_in_which_a_key_changes(table):
+    monday, tuesday = (set(table.read([day]).inputFiles()) for day in ("mon", "tue"))
+    merge(table, ("mon", 7), ("tue", 2), ("wed", 4), ("wed", 4))
+    assert rows_of(table.read()) == [("mon", 1), ("mon", 7), ("tue", 2), ("wed", 4)]
+    assert (monday | tuesday) & set(table.read().inputFiles()) == monday
+
+
+def test_merges_do_not_pile_up_folders(table, monkeypatch):
+    monkeypatch.setattr("harvane.sources.table.MAX_FOLDERS", 2)
+    merge(table, ("mon", 7))
+    merge(table, ("mon", 8))
+    assert (table.read(["mon"]).count(), len(table.read(["mon"]).inputFiles())) == (3, 1)
+
+
+def test_two_jobs_cannot_both_insert_a_key(spark, table):
+    merge(Table.open(spark, table.path), ("wed", 4))
+    with pytest.raises(ConflictError):
+        merge(table, ("wed", 4))
+    merge(table, ("wed", 4))
+    assert table.read(["wed"]).count() == 1
 
 
 def test_a_partition_can_become_empty_while_earlier_readers_keep_it(table):
