@@ -32,6 +32,12 @@ def clamp(value: Column, limit: float) -> Column:
     return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))
 
 
+def strip_bytes(text: ColumnOrName, leading: Column | int = 0, trailing: int = 0) -> Column:
+    """Text less some bytes at its ends. Unlike `substring`, this does not walk a long text."""
+    kept = F.octet_length(text) - leading - trailing
+    return F.substring(as_column(text).cast("binary"), F.lit(leading) + 1, kept).cast("string")
+
+
 def int_div(dividend: ColumnOrName, divisor: Column | int) -> Column:
     """Exact integer quotient, rounded toward zero."""
     return F.call_function("div", as_column(dividend), F.lit(divisor))

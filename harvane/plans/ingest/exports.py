@@ -4,10 +4,13 @@ An export is a JSON array with one run per line and the brackets on lines of the
 line can be judged alone. A bad line is set aside and never stops the import.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvane.functions.columns import bind
+from harvane.functions.columns import bind, strip_bytes
 from harvane.functions.json_values import Leaf, json_text, read_json
 from harvane.functions.times import parse_export_time
 from harvane.operators.keyed import with_computed
@@ -43,8 +46,8 @@ def classify_lines(export_lines: DataFrame) -> DataFrame:
     """
     configure(export_lines.sparkSession)
     bare = F.col("_bare")
-    without_comma = F.when(bare.endswith(","), F.left(bare, F.length(bare) - 1)).otherwise(bare)
-    framed = export_lines.withColumn("_bare", F.btrim("line_text", F.lit(PADDING))).withColumns(
+    without_comma = F.when(bare.endswith(","), strip_bytes(bare, trailing=1)).otherwise(bare)
+    framed = export_lines.withColumn("_bare", _unpadded(F.col("line_text"))).withColumns(
         {"framing": F.when(bare.isin(*FRAMING), bare), "_payload": without_comma}
     )
     document = read_json("_payload", dict.fromkeys(RECORD_FIELDS, Leaf.VARIANT))
@@ -155,6 +158,12 @@ def file_audit(export_lines: DataFrame) -> DataFrame:
     )
 
 
+def _unpadded(line: Column) -> Column:
+    """The line without padding. Trimming walks every character, so it is done only where needed."""
+    is_padded = reduce(or_, (line.startswith(pad) | line.endswith(pad) for pad in PADDING))
+    return F.when(is_padded, F.btrim(line, F.lit(PADDING))).otherwise(line)
+
+
 def _record_strings(value: Column) -> Column:
     """The record's fields that are strings; null unless the line is one JSON object."""
     fields = (json_text(value[field]).alias(name) for field, name in RECORD_FIELDS.items())

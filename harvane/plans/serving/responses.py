@@ -5,6 +5,7 @@ from http import HTTPStatus
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harvane.functions.columns import strip_bytes
 from harvane.functions.json_values import json_object
 from harvane.functions.times import format_utc
 from harvane.plans.serving.latest import INVALID_BOUND_MESSAGE
@@ -81,7 +82,7 @@ def publish_daily_arrays(arrays: DataFrame, path: str) -> Table:
     Each line is `{"testcaseId":...,"rowCount":...,"statistics":[...]}`.
     """
     header = json_object(testcaseId=F.col("testcase_id"), rowCount=F.col("row_count"))
-    line = F.concat(F.rtrim(header, F.lit("}")), F.lit(_ARRAY_MEMBER), "body", F.lit("}"))
+    line = F.concat(strip_bytes(header, trailing=1), F.lit(_ARRAY_MEMBER), "body", F.lit("}"))
     lines = arrays.select(line.alias("value"), "day_bucket")
     table = Table(arrays.sparkSession, path, lines.schema, "day_bucket", ["value"], "text")
     table.replace(lines)
@@ -90,13 +91,13 @@ def publish_daily_arrays(arrays: DataFrame, path: str) -> Table:
 
 def read_daily_arrays(export: Table) -> DataFrame:
     """Read a published export back, with each array exactly as it was written."""
-    parts = F.split("value", _ARRAY_MEMBER, 2)
-    header = F.from_json(F.concat(parts[0], F.lit("}")), "testcaseId STRING, rowCount BIGINT")
+    head = F.substring_index("value", _ARRAY_MEMBER, 1)
+    header = F.from_json(F.concat(head, F.lit("}")), "testcaseId STRING, rowCount BIGINT")
     return export.read().select(
         header["testcaseId"].alias("testcase_id"),
         "day_bucket",
         header["rowCount"].alias("row_count"),
-        F.rtrim(parts[1], F.lit("}")).alias("body"),
+        strip_bytes("value", F.octet_length(head) + len(_ARRAY_MEMBER), 1).alias("body"),
     )
 
 

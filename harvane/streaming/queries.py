@@ -47,7 +47,7 @@ def stream_runs_with_reports(
     """Match arriving runs with their reports, and expose those not reported within an hour."""
     root = f"{output_folder(spark, out_dir)}/runs_with_reports"
     arrivals = RunsWithReports.arrivals(
-        stream_input(spark, data_dir, "testresults"), stream_input(spark, data_dir, "run_reports")
+        stream_input(spark, data_dir, "testresults"), _verdict_feed(spark, data_dir)
     )
     return consume(arrivals, RunsWithReports(spark, root), root)
 
@@ -57,7 +57,7 @@ def stream_latest_reports(
 ) -> DataFrame:
     """Keep the current report of every run, through repeats and revisions."""
     root = f"{output_folder(spark, out_dir)}/latest_reports"
-    return consume(stream_input(spark, data_dir, "run_reports"), LatestReports(spark, root), root)
+    return consume(_verdict_feed(spark, data_dir), LatestReports(spark, root), root)
 
 
 def stream_testcase_state(
@@ -65,7 +65,7 @@ def stream_testcase_state(
 ) -> DataFrame:
     """Keep each testcase's live status: up or down, since when, and for how many runs."""
     root = f"{output_folder(spark, out_dir)}/testcase_state"
-    return consume(stream_input(spark, data_dir, "run_reports"), LiveStatus(spark, root), root)
+    return consume(_verdict_feed(spark, data_dir), LiveStatus(spark, root), root)
 
 
 def stream_failure_sessions(
@@ -73,4 +73,10 @@ def stream_failure_sessions(
 ) -> DataFrame:
     """Keep each testcase's failure reports bundled into sessions."""
     root = f"{output_folder(spark, out_dir)}/failure_sessions"
-    return consume(stream_input(spark, data_dir, "run_reports"), FailureSessions(spark, root), root)
+    return consume(_verdict_feed(spark, data_dir), FailureSessions(spark, root), root)
+
+
+def _verdict_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports without their console output; a micro-batch can no longer prune its scan."""
+    reports = stream_input(spark, data_dir, "run_reports")
+    return reports.drop("output_text", "fail_screenshot_filename")

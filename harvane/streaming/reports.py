@@ -10,7 +10,7 @@ from harvane.plans.analysis.statistics import with_day_bucket
 from harvane.plans.reliability.outcomes import verdicts
 from harvane.sources.scratch import materialize
 from harvane.sources.table import Batch, Table
-from harvane.streaming.runner import supersede, unseen
+from harvane.streaming.runner import stored_matches, supersede, unseen
 
 _VERDICT_COLUMNS = ("report_id", "testcase_id", "datetime_run", "exit_code")
 _VERDICT_SCHEMA = (
@@ -49,8 +49,7 @@ class LatestReports:
         versions = new.withColumns(
             {"versions": F.lit(1), "first_received_at": F.col("received_at")}
         )
-        runs = new.select("testresult_id").distinct()
-        revised = self.latest.read().join(runs, "testresult_id", "semi")
+        revised = stored_matches(self.latest, new, "testresult_id")
         folded = (
             revised.union(self.latest.padded(versions))
             .groupBy("testresult_id")
@@ -98,15 +97,13 @@ class LiveStatus:
         """Bring the states up to date with one micro-batch of reports."""
         run = ["testresult_id"]
         arrived = self.current.padded(_with_received_day(reports))
-        arrived = materialize(latest_by_key(arrived, run, ["report_id"]))
-        stored = self.current.read()
-        revised = stored.join(arrived, run, "semi")
-        winners = latest_by_key(revised.union(arrived), run, ["report_id"])
+        revised = stored_matches(self.current, arrived, "testresult_id")
+        winners = materialize(latest_by_key(revised.union(arrived), run, ["report_id"]))
 
-        states = self.states.read()
-        late = arrived.join(states, "testcase_id").where(F.col("datetime_run") <= F.col("last_run"))
+        stored, states = self.current.read(), self.states.read()
+        late = winners.join(states, "testcase_id").where(F.col("datetime_run") <= F.col("last_run"))
         disturbed = late.select("testcase_id").union(revised.select("testcase_id")).distinct()
-        history = join_facts(stored, disturbed, ["testcase_id"], "semi").join(arrived, run, "anti")
+        history = join_facts(stored, disturbed, ["testcase_id"], "semi").join(revised, run, "anti")
         pieces = states.join(disturbed, "testcase_id", "anti").unionByName(
             self._single_streaks(history.unionByName(winners))
         )
@@ -224,6 +221,6 @@ class FailureSessions:
 
 
 def _with_received_day(reports: DataFrame) -> DataFrame:
-    """The reports without their console output, and with their day of arrival."""
+    """The verdict columns of the reports, with their day of arrival."""
     received_day = day_bucket("received_at").alias("received_day")
     return reports.select("testresult_id", *_VERDICT_COLUMNS, "received_at", received_day)

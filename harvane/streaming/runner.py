@@ -5,6 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from harvane.sources.scratch import materialize
 from harvane.sources.table import Batch, Table
 
 
@@ -44,6 +45,13 @@ def unseen(log: Table, rows: DataFrame, key: str) -> DataFrame:
     return rows.join(log.read(log.partitions_of(rows)), key, "anti")
 
 
+def stored_matches(table: Table, rows: DataFrame, key: str) -> DataFrame:
+    """The table's rows, in whatever partition, that share `key` with `rows`. It is scanned once."""
+    if not table.exists():
+        return table.read()
+    return materialize(table.read().join(rows.select(key).distinct(), key, "semi"))
+
+
 def supersede(
     table: Table, stale: DataFrame, fresh: DataFrame, keys: Sequence[str], batch: Batch
 ) -> None:
