@@ -17,6 +17,9 @@ _OUTERMOST_CELL = 16
 
 _RESTARTS = 24
 
+# Iteration ends once no centre moves by more than this many standard deviations.
+_SETTLED = 1e-4
+
 
 def with_cluster(
     points: DataFrame, coordinates: Sequence[str], k: int, name: str, max_iterations: int = 50
@@ -47,9 +50,9 @@ def with_cluster(
         distance, point = max(cluster.farthest for cluster in clusters)
         if len(moved) < k and distance > len(coordinates) / _UNITS**2:
             moved.append([round(value * _UNITS) / _UNITS for value in point])
-        if sorted(moved) == centres:
+        previous, centres = centres, sorted(moved)
+        if len(previous) == len(centres) and np.allclose(previous, centres, 0, _SETTLED):
             break
-        centres = sorted(moved)
     return points.withColumn(name, _nearest(coordinates, centres)["cluster"])
 
 

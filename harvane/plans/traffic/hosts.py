@@ -83,7 +83,12 @@ def approx_distinct_urls(testresults: DataFrame) -> DataFrame:
     return (
         all_requests(testresults, "host", "url")
         .where(F.isnotnull("host"))
-        .select(domain_of("host").alias("domain"), "url", resource_of("url").alias("resource"))
+        .select(
+            domain_of("host").alias("domain"),
+            # With many domains the rows are sorted before they are sketched, so keep them narrow.
+            F.xxhash64("url").alias("url"),
+            F.xxhash64(resource_of("url")).alias("resource"),
+        )
         .groupBy("domain")
         .agg(
             F.count("*").alias("requests"),

@@ -1,4 +1,7 @@
-"""Column expressions: URLs, times and strict JSON."""
+"""Column expressions: URLs, times and strict JSON.
+
+The URLs, their user names and the corrupted documents are made up for the tests.
+"""
 
 import json
 from datetime import date

@@ -1,4 +1,7 @@
-"""Import, analysis, purge, repair and expiry, also when they are stopped midway."""
+"""Import, analysis, purge, repair and expiry, also when they are stopped midway.
+
+The bad lines and cut captures are made up for the tests.
+"""
 
 import gzip
 

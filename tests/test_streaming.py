@@ -57,6 +57,7 @@ def test_stream_equals_its_sql_after_every_delivery(spark, tmp_path, awkward_tab
 
 def test_a_backlog_is_worked_off_in_batches_and_quarantined_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(dataset, "MAX_BYTES_PER_BATCH", 1)
+    # The stray line and the cut capture are made up for the test.
     data_dir = write_dataset(tmp_path / "data", export_lines=export(2, "oops", record("newer")))
     write_dataset(data_dir, export_lines=export(1, "[", record("older"), record("cut", "{"), "]"))
     for _ in range(2):
