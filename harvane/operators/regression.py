@@ -54,29 +54,45 @@ def binned_logistic_regression(
     )
 
     intercept, *tables = np.split(
-        _newton(design, positives, totals, ridge), np.cumsum([1, *sizes[:-1]])
+        logistic_weights(design, positives, totals, ridge), np.cumsum([1, *sizes[:-1]])
     )
     log_odds = intercept.item() + sum(F.lit(table.tolist())[at] for table, at in zip(tables, bins))
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _bin(feature: str, edges: Sequence[float]) -> Column:
-    passed = sum((F.col(feature) >= edge).cast("int") for edge in edges)
-    return F.coalesce(passed, F.lit(len(edges) + 1))
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    """The probabilities that belong to some log-odds, without overflow."""
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _newton(
+def logistic_weights(
     design: np.ndarray, positives: np.ndarray, totals: np.ndarray, ridge: float
 ) -> np.ndarray:
-    """Penalised maximum-likelihood weights. Long steps are shortened, so they cannot overshoot."""
+    """Penalised maximum-likelihood weights, by Newton's method.
+
+    A step is halved until it lowers the loss, and the fit ends only when no step does.
+    """
+
+    def loss(weights: np.ndarray) -> float:
+        log_odds = design @ weights
+        penalty = ridge / 2 * weights @ weights
+        return totals @ np.logaddexp(0, log_odds) - positives @ log_odds + penalty
+
     weights = np.zeros(design.shape[1])
-    for _ in range(200):
-        probability = 1 / (1 + np.exp(-design @ weights))
+    while True:
+        probability = logistic(design @ weights)
         gradient = design.T @ (positives - totals * probability) - ridge * weights
         curvature = (design.T * (totals * probability * (1 - probability))) @ design
         step = np.linalg.solve(curvature + ridge * np.eye(len(weights)), gradient)
-        longest = np.abs(step).max()
-        weights += step / max(1.0, longest)
-        if longest < 1e-9:
-            break
-    return weights
+        if not np.isfinite(step).all():
+            raise ArithmeticError("A logistic fit needs finite features")
+        while loss(weights + step) >= loss(weights):
+            if np.abs(step).max() < 1e-9:
+                return weights
+            step /= 2
+        weights += step
+
+
+def _bin(feature: str, edges: Sequence[float]) -> Column:
+    passed = sum((F.col(feature) >= edge).cast("int") for edge in edges)
+    return F.coalesce(passed, F.lit(len(edges) + 1))

@@ -17,6 +17,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # A capture can exceed a megabyte, and a reader holds one batch of them in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Python workers need many times a batch's size while they work on its text.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 # With about one task per core, the few tasks that are left over would double a scan's time.
