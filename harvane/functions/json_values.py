@@ -4,8 +4,11 @@ Spark's streaming JSON parser is fast, because it skips whatever a schema does n
 is forgiving: it ignores text after the first value, reads `200` as the string "200", and reports
 a syntax error just like an unexpected type. Parsing into VARIANT is exact, but takes several times
 as long. `read_json` streams every document, and parses it again only if the result is in doubt.
+
+Neither the length of strings and numbers nor the depth of nesting decides whether a text is JSON.
 """
 
+import secrets
 from collections.abc import Callable, Mapping
 from enum import Enum
 
@@ -28,13 +31,23 @@ class Leaf(Enum):
 Shape = dict[str, "Shape | Leaf"]
 
 # The document is parsed as the first of two array elements. The closing element is found in
-# second place only if the text is exactly one value.
-_ENVELOPE = """concat('{{"__values__":[', {text}, ',{{"__closing__":1}}]}}')"""
+# second place only if the text is exactly one value, since no input can know these names.
+_VALUES, _CLOSING = (f"{name}_{secrets.token_hex(12)}" for name in ("values", "closing"))
 
-_STRICT_OPTIONS = """map(
+_UNLIMITED = 2**31 - 1
+_STRICT_OPTIONS = f"""
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', '__misfit__')"""
+    'maxStringLen', '{_UNLIMITED}',
+    'maxNumLen', '{_UNLIMITED}',
+    'columnNameOfCorruptRecord', '__misfit__'"""
+
+# Building a VARIANT recurses, so it keeps the parser's limit on nesting. A deeper document is
+# first emptied below this level, to which no path reaches.
+_DEEPEST_PATH = 64
+
+# A bracket and all that follows up to the next bracket outside a string.
+_BRACKETED_PIECE = r'[\[\]{}](?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++)*+'
 
 # Text that the streaming parser may have made from an object, array, boolean or number. It writes
 # a number beyond the range of DOUBLE as a quoted infinity.
@@ -47,21 +60,31 @@ def read_json(column: str, leaves: Mapping[str, Leaf]) -> Column:
     Paths are dotted, with `[]` after the name of an array: `log.entries[].response.status`.
     An object or array that is missing or of another type reads as null.
     """
-    shape = {"__values__[]": _shape_of({**leaves, "__closing__": Leaf.NUMBER})}
-    envelope = _ENVELOPE.format(text=f"`{column}`")
+    shape = {f"{_VALUES}[]": _shape_of({**leaves, _CLOSING: Leaf.NUMBER})}
+    envelope = _envelope(column)
 
     streamed_type = _type_of({**shape, "__misfit__": Leaf.RAW}, _streamed_type)
-    streamed = f"from_json({envelope}, '{streamed_type}', {_STRICT_OPTIONS})"
-    as_variants = f"try_cast(try_parse_json({envelope}) AS {_type_of(shape, lambda _: 'VARIANT')})"
+    streamed = f"from_json({envelope}, '{streamed_type}', map({_STRICT_OPTIONS}))"
+    as_variants = f"try_cast({_variant_of(envelope)} AS {_type_of(shape, lambda _: 'VARIANT')})"
     exact = _let("root", as_variants, _decoded("root", shape))
+    # Only JSON that is too large for a VARIANT has no exact reading. The streamed one then stands.
+    settled = f"coalesce({exact}.{_VALUES}, IF({_is_well_formed(envelope)}, root.{_VALUES}, NULL))"
     in_doubt = " OR ".join(["root.__misfit__ IS NOT NULL", *_doubts("root", shape)])
-    pair = _let("root", streamed, f"IF({in_doubt}, {exact}.__values__, root.__values__)")
+    pair = _let("root", streamed, f"IF({in_doubt}, {settled}, root.{_VALUES})")
 
-    closed = "array_size(pair) = 2 AND get(pair, 1).__closing__ = 1"
-    result = f"struct(({closed}) IS TRUE AS is_json, IF({closed}, get(pair, 0), NULL) AS value)"
+    closed = f"array_size(pair) = 2 AND get(pair, 1).{_CLOSING} = 1"
+    members = ", ".join(f"pair[0].{name} AS {name}" for name, *_ in _members(_shape_of(leaves)))
+    value = f"IF({closed} AND get(pair, 0) IS NOT NULL, struct({members}), NULL)"
+    result = f"struct(({closed}) IS TRUE AS is_json, {value} AS value)"
     return F.expr(_let("pair", pair, result))
 
 
+def has_member(column: str, path: str) -> Column:
+    """Whether a column of JSON text has anything but null at a dotted path."""
+    document = _variant_of(_envelope(column))
+    return F.expr(f"try_variant_get({document}, '$.{_VALUES}[0].{path}', 'STRING') IS NOT NULL")
+
+
 def json_text(variant: Column) -> Column:
     """The string in a VARIANT leaf; null for any other value."""
     return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
@@ -77,6 +100,44 @@ def _let(name: str, value: str, use: str) -> str:
     return f"transform(array({value}), {name} -> {use})[0]"
 
 
+def _envelope(column: str) -> str:
+    return f"""concat('{{"{_VALUES}":[', `{column}`, ',{{"{_CLOSING}":1}}]}}')"""
+
+
+def _is_well_formed(envelope: str) -> str:
+    """SQL that checks the syntax alone. It skips every value, which is safe at any depth."""
+    options = f"map({_STRICT_OPTIONS}, 'maxNestingDepth', '{_UNLIMITED}')"
+    return f"from_json({envelope}, '__misfit__ STRING', {options}).__misfit__ IS NULL"
+
+
+def _variant_of(envelope: str) -> str:
+    """SQL for the whole of an envelope as VARIANT; null if it is not JSON."""
+    parsed = f"from_json({{}}, 'VARIANT', map({_STRICT_OPTIONS}))".format
+    too_deep = f"IF({_is_well_formed(envelope)}, {parsed(_shallow(envelope))}, NULL)"
+    return f"coalesce({parsed(envelope)}, {too_deep})"
+
+
+def _shallow(text: str) -> str:
+    """SQL for well-formed JSON text with the objects and arrays below `_DEEPEST_PATH` emptied.
+
+    A bracket's depth follows from its place `at` among all brackets and `n` among its own kind.
+    """
+    pieces = f"""transform(
+        regexp_extract_all({text}, r'{_BRACKETED_PIECE}', 0),
+        (piece, at) -> named_struct('at', at, 'text', piece, 'opens', piece RLIKE r'\\A[\\[{{]'))"""
+    opening = f"""transform(
+        filter(filter(pieces, p -> p.opens), (p, n) -> 2 * n - p.at <= {_DEEPEST_PATH}),
+        p -> named_struct('at', 2 * p.at, 'text', substring(p.text, 1, 1)))"""
+    inside = f"""transform(
+        filter(filter(pieces, p -> p.opens), (p, n) -> 2 * n - p.at < {_DEEPEST_PATH}),
+        p -> named_struct('at', 2 * p.at + 1, 'text', substring(p.text, 2)))"""
+    closing = f"""transform(
+        filter(filter(pieces, p -> NOT p.opens), (p, n) -> p.at - 2 * n - 1 <= {_DEEPEST_PATH}),
+        p -> named_struct('at', 2 * p.at, 'text', p.text))"""
+    kept = f"sort_array(concat({opening}, {inside}, {closing}))"
+    return _let("pieces", pieces, f"array_join({kept}.text, '')")
+
+
 def _shape_of(leaves: Mapping[str, Leaf]) -> Shape:
     root: Shape = {}
     for path, leaf in leaves.items():

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from harvane.functions.columns import ColumnOrName, at_least_zero, bind
 from harvane.functions.http import domain_of, host_of, media_type_of, resource_of
-from harvane.functions.json_values import Leaf, json_text, read_json
+from harvane.functions.json_values import Leaf, has_member, json_text, read_json
 from harvane.functions.times import parse_request_start
 from harvane.operators.keyed import with_computed
 from harvane.session import configure
@@ -58,11 +58,15 @@ def _or_empty(values: Column) -> Column:
     return F.coalesce(values, F.array())
 
 
+def _texts(variants: Column) -> Column:
+    return _or_empty(F.transform(variants, json_text))
+
+
 # Fields of a request, by their paths inside an element of `log.entries`.
 REQUEST_FIELDS = {
     "start_ms": Field("startedDateTime", Leaf.RAW, _epoch_ms),
     "duration_ms": Field("time", Leaf.NUMBER, _whole),
-    "pageref": Field("pageref", Leaf.TEXT),
+    "pageref": Field("pageref", Leaf.VARIANT, json_text),
     "address": Field("serverIPAddress", Leaf.TEXT),
     "method": Field("request.method", Leaf.TEXT),
     "url": Field("request.url", Leaf.TEXT),
@@ -83,7 +87,7 @@ REQUEST_FIELDS = {
 RUN_FIELDS = {
     "browser_name": Field("browser.name", Leaf.TEXT),
     "browser_version": Field("browser.version", Leaf.VARIANT, json_text),
-    "page_ids": Field("pages[].id", Leaf.TEXT, _or_empty),
+    "page_ids": Field("pages[].id", Leaf.VARIANT, _texts),
     "page_titles": Field("pages[].title", Leaf.TEXT, _or_empty),
 }
 
@@ -203,7 +207,7 @@ def _structural_fault(document: Column) -> Column:
     """The reject reasons that do not depend on what the entries hold."""
     entries = document["value"]["log"]["entries"]
     # Entries that are no array read as null, like absent ones. Only then is the text consulted.
-    has_entries = F.try_variant_get(F.try_parse_json("har"), "$.log.entries", "string").isNotNull()
+    has_entries = has_member("har", "log.entries")
     return (
         F.when(F.isnull("testcase_id") | F.isnull("datetime_run") | F.isnull("har"), "null_field")
         .when(~document["is_json"], "not_json")

@@ -118,7 +118,6 @@ def read_json_plainly(text):
         return {
             "a": member(node.get("a"), lambda a: number(a) | string(a)),
             "b": items(node.get("b"), lambda b: number(b) | {"b": items(b.get("b"), string)}),
-            "__closing__": None,
         }
 
     try:
