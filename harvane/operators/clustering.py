@@ -22,14 +22,15 @@ _SETTLED = 1e-4
 
 
 def with_cluster(
-    points: DataFrame, coordinates: Sequence[str], k: int, name: str, max_iterations: int = 50
+    points: DataFrame, coordinates: Sequence[str], k: int, name: str, max_iterations: int = 1000
 ) -> DataFrame:
     """Add each point's cluster, from 1 to `k`. `points` is read once per iteration.
 
     MLlib's k-means gives different answers for different partitionings, and every restart costs
     full passes. Here the points are first counted on a coarse grid (at most 33 cells per
     coordinate), on which many restarts are cheap. Lloyd's iterations over all points then refine
-    the best centres, which usually takes only a few passes.
+    the best centres, which usually takes only a few passes. If they still move after
+    `max_iterations`, this raises ArithmeticError.
     """
     means = [F.sum(F.round(F.col(c) * _UNITS).cast("long")) / F.count("*") for c in coordinates]
     mean = F.array(*(total / _UNITS for total in means)).alias("mean")
@@ -52,8 +53,8 @@ def with_cluster(
             moved.append([round(value * _UNITS) / _UNITS for value in point])
         previous, centres = centres, sorted(moved)
         if len(previous) == len(centres) and np.allclose(previous, centres, 0, _SETTLED):
-            break
-    return points.withColumn(name, _nearest(coordinates, centres)["cluster"])
+            return points.withColumn(name, _nearest(coordinates, centres)["cluster"])
+    raise ArithmeticError(f"The clusters did not settle in {max_iterations} iterations")
 
 
 def _grid_cell(coordinate: str) -> Column:

@@ -19,9 +19,6 @@ _WALK_STEPS_PER_WRITE = 5
 # Saving iterations is worth joining up to this many times more paths.
 _MAX_STRIDE_WASTE = 4
 
-# Up to this many pairs are extended by a plain join, which has fewer stages than a tiled one.
-_SMALL_FRONTIER = 2048
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`(node, component)` for every node with an edge to another; `component` is some member.
@@ -121,9 +118,8 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
         stride = _stride(pairs_at, distance)
         frontier = found.where(F.col("hops") == distance).drop("hops").toDF("src", "via")
         onward = known.where(F.col("hops") <= stride).toDF("via", "dst", "hops")
-        join = join_in_tiles if pairs_at[distance] > _SMALL_FRONTIER else DataFrame.join
         found = materialize(
-            join(frontier, onward, ["via"])
+            join_in_tiles(frontier, onward, ["via"])
             .where(is_path)
             .groupBy("src", "dst")
             .agg((F.min("hops") + distance).alias("hops"))
