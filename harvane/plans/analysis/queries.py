@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from harvane.plans.analysis import captures, retention, statistics
 from harvane.plans.analysis.captures import RUN_COLUMNS
-from harvane.plans.ingest.staging import import_exports
+from harvane.plans.ingest.staging import import_new_exports
 from harvane.schemas import STATISTICS_COLUMNS, STATUS_COUNTS
 from harvane.sources.dataset import read_input
 from harvane.sources.scratch import materialize, output_folder
@@ -98,7 +98,7 @@ def incremental_statistics(
     warehouse = Warehouse(spark, output_folder(spark, out_dir))
     warehouse.load_statistics(data_dir)
     warehouse.load_staging(data_dir)
-    import_exports(warehouse, read_input(spark, data_dir, "export_lines"))
+    import_new_exports(warehouse, read_input(spark, data_dir, "export_lines"))
     statistics.analyse(warehouse)
     return warehouse.statistics.read().select(*STATISTICS_COLUMNS)
 

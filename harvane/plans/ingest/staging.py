@@ -1,8 +1,8 @@
 """Staging: the queue of imported runs that wait for analysis.
 
-Captures are by far the most bytes in the system, so staging avoids shuffling or rewriting them.
-An import is appended as a partition of its own, and a run's latest version hides its earlier ones
-when the table is read. A purge then usually only has to drop whole imports.
+Staging holds one row per run. Captures are by far the most bytes in the system, so which rows stay
+is decided on their ids alone. An import is a partition of its own, and is rewritten only if a later
+one replaces some of its runs. A purge then usually only has to drop whole imports.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from harvane.operators.keyed import latest_by_key
 from harvane.plans.ingest import exports
 from harvane.schemas import LINE_POSITION
 from harvane.sources.scratch import materialize
-from harvane.sources.table import Table
+from harvane.sources.table import Batch, Table
 from harvane.sources.warehouse import Warehouse, next_import_id
 
 
@@ -25,15 +25,44 @@ def import_exports(warehouse: Warehouse, export_lines: DataFrame) -> None:
     upsert_testresults(warehouse.staging, exports.to_testresults(exports.records(lines)))
 
 
-def upsert_testresults(staging: Table, runs: DataFrame) -> None:
-    """Stage `runs` as a new import, in which they replace any staged run with the same id."""
-    staging.append(staging.padded(runs.withColumn("import_id", next_import_id(staging))))
+def import_new_exports(warehouse: Warehouse, export_lines: DataFrame) -> None:
+    """Import the exports that no earlier call has completed, in whatever order they arrive."""
+    done = warehouse.imported_exports
+    done.refresh()
+    new = materialize(export_lines.select("export_id").distinct().subtract(done.read()))
+    first, last = new.agg(F.min("export_id"), F.max("export_id")).first()
+    if first is not None:
+        in_range = export_lines.where(F.col("export_id").between(first, last))
+        import_exports(warehouse, in_range.join(new, "export_id", "semi"))
+        done.append(new)
+
+
+def upsert_testresults(staging: Table, runs: DataFrame, batch: Batch | None = None) -> None:
+    """Stage the last export line of each run, in place of any staged run with the same id.
+
+    The ids of `runs` are read before their captures, so materialize it first if it is costly.
+    """
+    import_id = next_import_id(staging)
+    if batch is not None and staging.has_applied(batch):
+        return
+    lines = runs.select("testresult_id", *LINE_POSITION)
+    winners = materialize(latest_by_key(lines, ["testresult_id"], LINE_POSITION))
+    # Captures meet only the few rows that lose, whose written size tells whether to broadcast them.
+    outdated = materialize(lines.select(*LINE_POSITION).join(winners, [*LINE_POSITION], "anti"))
+    replaced = materialize(
+        staging.read().select("testresult_id", "import_id").join(winners, "testresult_id", "semi")
+    )
+    rewritten = staging.partitions_of(replaced)
+    kept = staging.read(rewritten).join(replaced, "testresult_id", "anti")
+    added = runs.join(outdated, [*LINE_POSITION], "anti").withColumn("import_id", import_id)
+    staging.replace(kept.unionByName(staging.padded(added)), rewritten, batch)
 
 
 def current_versions(staged: DataFrame) -> DataFrame:
     """One row per run: that of the latest import and, within it, of the last export line.
 
-    Apply this after reducing the captures to what is needed, so that only the result is shuffled.
+    Only imports that overlap in time can stage a run twice. Apply this after reducing the captures
+    to what is needed, so that only the result is shuffled.
     """
     return latest_by_key(staged, ["testresult_id"], ["import_id", *LINE_POSITION])
 
@@ -43,6 +72,7 @@ def purge_processed(staging: Table, scanned: DataFrame) -> None:
 
     A run that was imported again after the scan has a later `import_id`, and so stays.
     """
+    staging.refresh()
     processed = scanned.select(
         F.col("testresult_id").alias("scanned_run"), F.col("import_id").alias("scanned_import")
     )

@@ -21,6 +21,7 @@ class Warehouse:
 
         staged = f"{TESTRESULTS}, {_ORIGIN}, import_id STRING"
         self.staging = self._table("staging", staged, "import_id")
+        self.imported_exports = self._table("imported_exports", "export_id BIGINT")
         self.rejected_runs = self._table(
             "rejected_runs", f"{staged}, reject_reason STRING", "import_id"
         )

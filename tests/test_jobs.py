@@ -8,13 +8,14 @@ import gzip
 import pytest
 from pyspark.errors import PySparkException
 
+from harvane.catalog import QUERIES
 from harvane.plans.analysis.statistics import analyse, upsert_statistics
 from harvane.plans.ingest import staging
 from harvane.plans.maintenance import upkeep
 from harvane.sources.export_files import read_export_files
 from harvane.sources.table import ConflictError
 from harvane.sources.warehouse import Warehouse
-from tests.builders import entry, export, frame, har, record, stored_row, utc
+from tests.builders import entry, export, frame, har, record, run, stored_row, utc, write_dataset
 from tests.comparison import rows_of
 from tests.harness import SimulatedStop, session_settings, stop_at_commit
 
@@ -57,8 +58,7 @@ def test_a_bad_line_is_quarantined_once_and_stops_nothing(warehouse):
     for _ in range(2):
         import_lines(warehouse, 1, "[", record("a") + ",", bad, record("c", capture=""), "]")
     assert column(warehouse.rejected_lines, "reject_reason", "line_text") == [("bad_datetime", bad)]
-    staged = staging.current_versions(warehouse.staging.read())
-    assert rows_of(staged.select("testresult_id", "is_analyzed")) == [("a", False), ("c", False)]
+    assert column(warehouse.staging, "testresult_id", "is_analyzed") == [("a", False), ("c", False)]
 
 
 def test_the_analysis_takes_the_last_version_and_keeps_other_stored_rows(warehouse):
@@ -152,3 +152,40 @@ def test_a_run_imported_during_an_analysis_stays_staged(spark, warehouse, monkey
     monkeypatch.setattr(staging, "purge_processed", import_and_then_purge)
     analyse(warehouse)
     assert column(warehouse.staging, "testresult_id") == ["again", "new"]
+
+
+def test_staging_holds_only_the_last_line_of_a_run_and_leaves_other_imports_alone(warehouse):
+    import_lines(warehouse, 1, record("apart"))
+    untouched = set(warehouse.staging.read().inputFiles())
+    import_lines(warehouse, 2, record("a", lasting(1)), record("b", lasting(2)))
+    import_lines(warehouse, 3, record("a", lasting(3)), record("a", lasting(4)))
+    expected = [("a", lasting(4)), ("apart", lasting(10)), ("b", lasting(2))]
+    assert column(warehouse.staging, "testresult_id", "har") == expected
+    assert untouched < set(warehouse.staging.read().inputFiles())
+
+
+@pytest.mark.parametrize("commit", [2, 3, 4])
+def test_a_restarted_purge_remembers_its_scan(spark, tmp_path, commit):
+    lines = export(1, record("again"), record("new"), record("new"))
+    data = write_dataset(tmp_path, testresults=[run("done"), run("again")], export_lines=lines)
+    out = str(tmp_path / "out")
+    with pytest.raises(SimulatedStop), stop_at_commit(commit):
+        QUERIES["purge_processed"](spark, data, out)
+    expected = [("again", "kept_reimported"), ("done", "purged"), ("new", "kept_new")]
+    for _ in range(2):
+        fates = QUERIES["purge_processed"](spark, data, out).select("testresult_id", "fate")
+        assert rows_of(fates) == expected
+        assert column(Warehouse(spark, out).staging, "testresult_id") == ["again", "new"]
+
+
+def test_a_second_cycle_takes_only_new_exports(spark, tmp_path):
+    def cycle():
+        stored = QUERIES["incremental_statistics"](spark, data, out)
+        return rows_of(stored.select("testresult_id")), Warehouse(spark, out).staging.version()
+
+    data = write_dataset(tmp_path, testresults=[run("z")], export_lines=export(5, record("a")))
+    out = str(tmp_path / "out")
+    first = cycle()
+    assert first[0] == [("z",)] and cycle() == first
+    write_dataset(tmp_path, export_lines=export(4, record("late", testcase="other")))
+    assert cycle()[0] == [("late",), ("z",)]
