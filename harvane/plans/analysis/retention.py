@@ -1,10 +1,10 @@
 """What is kept of the captures before staging is purged: their requests, and a sample."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvane.operators.keyed import first_n_by_key
-from harvane.plans.analysis.captures import all_requests, sound_runs
+from harvane.plans.analysis.captures import RUN_COLUMNS, all_requests, parse_captures
 from harvane.plans.analysis.statistics import with_day_bucket
 from harvane.sources.scratch import materialize
 
@@ -33,27 +33,37 @@ def sample_captures(testresults: DataFrame, per_stratum: int = 3, seed: int = 0)
     """A uniform sample of the sound runs of every testcase and day, with their full captures.
 
     Runs are drawn by a hash of their id, so the choice does not depend on row order. `weight` is
-    the number of runs that each one stands for. Captures are fetched only after the draw.
+    the number of runs that each one stands for. The draw is made on ids alone. Each task that
+    scans captures then passes on only those with a stratum's first few tickets.
     """
     stratum = ["testcase_id", "day_bucket"]
-    runs = materialize(with_day_bucket(sound_runs(testresults)).select(*stratum, "testresult_id"))
-    lottery = [F.xxhash64("testresult_id", F.lit(seed)), "testresult_id"]
-    sizes = runs.groupBy(*stratum).agg(F.count("*").alias("stratum_runs"))
-    by_id = Window.partitionBy(*stratum).orderBy("testresult_id")
-    chosen = (
-        first_n_by_key(runs, stratum, lottery, per_stratum)
-        .join(sizes, stratum)
+    ticket = F.struct(F.xxhash64("testresult_id", F.lit(seed)).alias("draw"), "testresult_id")
+    entrants = with_day_bucket(testresults.select(*RUN_COLUMNS, "har", ticket.alias("ticket")))
+    runs = materialize(parse_captures(entrants).select(*stratum, "ticket", "reject_reason"))
+    sound = runs.where(F.isnull("reject_reason"))
+    chosen = materialize(
+        first_n_by_key(sound, stratum, ["ticket"], per_stratum)
+        .groupBy(*stratum)
+        .agg(
+            F.sort_array(F.collect_list("ticket.testresult_id")).alias("drawn"),
+            F.max("ticket").alias("last_ticket"),
+        )
+        .join(sound.groupBy(*stratum).agg(F.count("*").alias("stratum_runs")), stratum)
+    )
+    # The second scan parses nothing, so it must also let the unsound runs with early tickets pass.
+    early = runs.join(chosen, stratum).where(F.col("ticket") <= F.col("last_ticket"))
+    needed = early.groupBy(*stratum).count().agg(F.max("count")).first()[0] or 1
+    finalists = first_n_by_key(entrants.dropna(subset=stratum), stratum, ["ticket"], needed)
+    return (
+        finalists.join(chosen, stratum)
         .select(
             *stratum,
-            F.row_number().over(by_id).alias("sample_no"),
+            F.array_position("drawn", F.col("testresult_id")).cast("int").alias("sample_no"),
             "testresult_id",
             "stratum_runs",
-            (F.col("stratum_runs") / F.least("stratum_runs", F.lit(per_stratum))).alias("weight"),
+            (F.col("stratum_runs") / F.size("drawn")).alias("weight"),
+            "datetime_run",
+            "har",
         )
-    )
-    captures = testresults.select("testresult_id", "datetime_run", "har")
-    return (
-        materialize(chosen)
-        .join(captures, "testresult_id")
-        .select(*chosen.columns, "datetime_run", "har")
+        .where(F.col("sample_no") > 0)
     )

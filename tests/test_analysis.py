@@ -13,6 +13,7 @@ from harvane.plans.analysis.captures import parse_captures
 from harvane.schemas import METRICS
 from tests.builders import entry, frame, har, run, utc
 from tests.comparison import rows_of
+from tests.harness import physical_plan, session_settings
 
 DAY_MS = 86_400_000
 
@@ -119,3 +120,11 @@ def test_the_sample_is_fair_repeatable_and_keeps_whole_captures(spark):
     assert seen == {f"t{size}": min(size, 3) for size in range(1, 60)}
     places = [(row.datetime_run.timestamp() / 60 % 60 + 0.5) / row.stratum_runs for row in chosen]
     assert abs(sum(places) / len(places) - 0.5) < 1 / sqrt(len(places))
+
+
+def test_the_sample_thins_captures_before_their_only_shuffle(spark, awkward_dir):
+    staged = spark.read.parquet(f"{awkward_dir}/testresults.parquet")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        above_captures = physical_plan(retention.sample_captures(staged)).partition("FileScan")[0]
+    assert above_captures.count("Exchange") == 1
+    assert "WindowGroupLimit" in above_captures.partition("Exchange")[2]
