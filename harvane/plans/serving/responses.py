@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from harvane.functions.columns import strip_bytes
 from harvane.functions.json_values import json_object
-from harvane.functions.times import format_utc
+from harvane.functions.times import HOUR, format_utc, period_no
 from harvane.plans.serving.latest import INVALID_BOUND_MESSAGE
 from harvane.plans.serving.lookups import BUCKET, deliver, invalid_lookups, plan_answers
 from harvane.schemas import RUN_TIME
@@ -62,16 +62,22 @@ def response_chunks(lookups: DataFrame, statistics: DataFrame) -> DataFrame:
 def daily_arrays(statistics: DataFrame) -> DataFrame:
     """One JSON array per testcase and day, newest first, as `row_count` and `body`.
 
-    An array is a single value, so a testcase's day must fit in memory; `response_chunks` has no
-    such limit.
+    Rows are sorted and rendered hour by hour, and only those few pieces of text meet in one task.
+    An array is still a single value that must fit in memory; `response_chunks` has no such limit.
     """
-    elements = F.sort_array(F.collect_list(F.struct(RUN_TIME, "json")), asc=False)["json"]
+
+    def joined_newest_first(order: str) -> Column:
+        pieces = F.sort_array(F.collect_list(F.struct(order, "json")), asc=False)
+        return F.array_join(pieces["json"], ",")
+
     return (
         statistics.withColumn("json", result_json())
+        .groupBy(*BUCKET, period_no(RUN_TIME, HOUR).alias("hour"))
+        .agg(F.count("*").alias("row_count"), joined_newest_first(RUN_TIME).alias("json"))
         .groupBy(*BUCKET)
         .agg(
-            F.count("*").alias("row_count"),
-            F.concat(F.lit("["), F.array_join(elements, ","), F.lit("]")).alias("body"),
+            F.sum("row_count").alias("row_count"),
+            F.concat(F.lit("["), joined_newest_first("hour"), F.lit("]")).alias("body"),
         )
     )
 
