@@ -11,7 +11,13 @@ from harvane.catalog import QUERIES
 from harvane.plans.analysis.statistics import analyse
 from harvane.plans.ingest.staging import import_exports
 from harvane.plans.maintenance import upkeep
-from harvane.plans.serving.latest import DEFAULT_SINCE, latest_statistics, parse_instant
+from harvane.plans.serving.latest import (
+    DEFAULT_SINCE,
+    days_between,
+    latest_statistics,
+    lookup_bound,
+    parse_instant,
+)
 from harvane.plans.serving.responses import result_json
 from harvane.session import build_session
 from harvane.sources.export_files import read_export_files
@@ -57,7 +63,8 @@ def _latest(args: argparse.Namespace) -> None:
     table = _warehouse(args).statistics
     if not table.exists():
         raise FileNotFoundError(f"No statistics table at {table.path}")
-    rows = latest_statistics(table.read(), args.testcase, args.as_of, args.since)
+    days = days_between(lookup_bound(args.as_of, args.since), args.as_of)
+    rows = latest_statistics(table.read(days), args.testcase, args.as_of, args.since)
     print(end="[")
     for index, (element,) in enumerate(rows.select(result_json()).toLocalIterator()):
         print("," if index else "", element, sep="", end="")

@@ -2,11 +2,12 @@
 
 import re
 from datetime import date, datetime, timedelta
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvane.functions.times import BOUND_PATTERN, as_utc
+from harvane.functions.times import BOUND_PATTERN, HOUR, as_utc, period_no
 from harvane.operators.keyed import first_n_by_key
 from harvane.operators.timeline import Timeline, with_row_number
 from harvane.schemas import METRICS, RUN_TIME
@@ -36,13 +37,21 @@ def latest_statistics(
     The bound is inclusive and is raised to `max_days` before `as_of`. An unknown testcase, or a
     bound after that day, gives no rows. A malformed `since` raises ValueError.
     """
+    bound = lookup_bound(as_of, since, max_days)
+    rows = filter_since(scan_days(statistics, bound, as_of), bound)
+    rows = rows.where(F.col("testcase_id") == testcase_id)
+    numbered = _count_back(rows, as_utc(as_of).date(), len(days_between(bound, as_of)))
+    return with_zero_metrics(numbered).select("row_no", *ANSWER_COLUMNS).orderBy("row_no")
+
+
+def lookup_bound(
+    as_of: datetime, since: str = DEFAULT_SINCE, max_days: int = MAX_LOOKBACK_DAYS
+) -> datetime:
+    """The oldest run time that a lookup gets, in UTC."""
     as_of = as_utc(as_of)
     # All bounds after `as_of`'s day give the same answer, and UTC cannot express the farthest.
     requested = min(parse_instant(since), as_of + timedelta(days=1))
-    bound = as_utc(max(requested, as_of - timedelta(days=max_days)))
-    rows = filter_since(scan_days(statistics, bound, as_of), bound)
-    numbered = newest_first(rows.where(F.col("testcase_id") == testcase_id))
-    return with_zero_metrics(numbered).select("row_no", *ANSWER_COLUMNS).orderBy("row_no")
+    return as_utc(max(requested, as_of - timedelta(days=max_days)))
 
 
 def parse_instant(text: str) -> datetime:
@@ -57,11 +66,22 @@ def parse_instant(text: str) -> datetime:
     raise ValueError(INVALID_BOUND_MESSAGE % text)
 
 
+def days_between(first: datetime, last: datetime) -> list[str]:
+    """The names of the buckets from `first`'s UTC day through `last`'s."""
+    days = range(as_utc(first).toordinal(), as_utc(last).toordinal() + 1)
+    return [date.fromordinal(day).isoformat() for day in days]
+
+
 def scan_days(statistics: DataFrame, first: datetime, last: datetime) -> DataFrame:
     """The buckets from `first`'s UTC day through `last`'s. Other partitions are not opened."""
-    days = range(as_utc(first).toordinal(), as_utc(last).toordinal() + 1)
-    buckets = [date.fromordinal(day).isoformat() for day in days]
-    return statistics.where(F.col("day_bucket").isin(buckets))
+    return statistics.where(F.col("day_bucket").isin(days_between(first, last)))
+
+
+def of_testcase(statistics: DataFrame, testcase_id: str | None) -> DataFrame:
+    """The rows of exactly that testcase, or all rows if none is named."""
+    if testcase_id is None:
+        return statistics
+    return statistics.where(F.col("testcase_id") == testcase_id)
 
 
 def filter_since(statistics: DataFrame, since: datetime) -> DataFrame:
@@ -92,3 +112,16 @@ def busiest_testcase(statistics: DataFrame) -> str | None:
     counts = statistics.groupBy("testcase_id").count()
     busiest = counts.orderBy(F.desc("count"), "testcase_id").first()
     return busiest.testcase_id if busiest else None
+
+
+def _count_back(rows: DataFrame, last_day: date, days: int) -> DataFrame:
+    """Like `newest_first` for one testcase and a few days, whose rows per hour fit in the plan."""
+    day = F.col("day_bucket").try_cast("date")
+    # A row that is filed under a neighbouring day goes with its bucket's first or last hour.
+    hour = F.greatest(F.least(period_no(RUN_TIME, HOUR) - 24 * F.unix_date(day), F.lit(23)), F.lit(0))
+    placed = rows.withColumn("slot", (24 * F.datediff(F.lit(last_day), day) + 23 - hour).cast("int"))
+    sizes = dict(placed.groupBy("slot").count().collect())
+    newer = accumulate((sizes.get(slot, 0) for slot in range(24 * days)), initial=0)
+    offsets = F.from_json(F.lit(str(list(newer))), "ARRAY<BIGINT>")
+    in_hour = F.row_number().over(Window.partitionBy("slot").orderBy(F.desc(RUN_TIME)))
+    return placed.withColumn("row_no", offsets[F.col("slot")] + in_hour)

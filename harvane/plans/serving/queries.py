@@ -1,6 +1,6 @@
 """Lookup and export queries over a dataset folder."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from harvane.functions.times import format_utc
 from harvane.operators import keyed
 from harvane.plans.serving import latest, lookups, responses
 from harvane.schemas import RUN_TIME, STATISTICS_COLUMNS, STATISTICS_KEY
-from harvane.sources.dataset import read_input
+from harvane.sources.dataset import read_days, read_input
 from harvane.sources.scratch import output_folder
 from harvane.sources.table import save
 from harvane.sources.warehouse import Warehouse
@@ -27,27 +27,35 @@ def latest_statistics(
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """One testcase's last 30 days, newest first; by default those of the busiest testcase."""
-    latest.parse_instant(since)
+    days = latest.days_between(latest.lookup_bound(as_of, since), as_of)
     if testcase_id is None:
         testcase_id = latest.busiest_testcase(_stored(spark, data_dir))
-    table = Warehouse(spark, output_folder(spark, out_dir)).load_statistics(data_dir)
-    return latest.latest_statistics(table.read(), testcase_id, as_of, since)
+    statistics = _stored_days(spark, data_dir, out_dir, days)
+    return latest.latest_statistics(statistics, testcase_id, as_of, since)
 
 
 def scan_statistics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    testcase_id: str | None = None,
 ) -> DataFrame:
     """The day partitions that lookups can reach, without opening the others."""
-    table = Warehouse(spark, output_folder(spark, out_dir)).load_statistics(data_dir)
-    earliest = as_of - timedelta(days=latest.MAX_LOOKBACK_DAYS)
-    return latest.scan_days(table.read(), earliest, as_of).select(*STATISTICS_COLUMNS)
+    days = latest.days_between(latest.lookup_bound(as_of), as_of)
+    statistics = _stored_days(spark, data_dir, out_dir, days)
+    return latest.of_testcase(statistics, testcase_id).select(*STATISTICS_COLUMNS)
 
 
 def filter_since(
-    spark: SparkSession, data_dir: str, since: str = "2024-03-01 00:00:00+0100"
+    spark: SparkSession,
+    data_dir: str,
+    since: str = "2024-03-01 00:00:00+0100",
+    testcase_id: str | None = None,
 ) -> DataFrame:
-    """The stored rows of all testcases from a given time on."""
-    return latest.filter_since(_stored(spark, data_dir), latest.parse_instant(since))
+    """The stored rows of one testcase, or of all, from a given time on."""
+    statistics = latest.of_testcase(_stored(spark, data_dir), testcase_id)
+    return latest.filter_since(statistics, latest.parse_instant(since))
 
 
 def newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,3 +159,12 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "lookups")
+
+
+def _stored_days(
+    spark: SparkSession, data_dir: str, out_dir: str | None, days: list[str]
+) -> DataFrame:
+    """Some days of the statistics, where they lie or from a warehouse that is loaded once."""
+    if out_dir:
+        return Warehouse(spark, out_dir).load_statistics(data_dir).read(days)
+    return read_days(spark, data_dir, "stored_statistics", days)

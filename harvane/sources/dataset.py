@@ -1,11 +1,14 @@
 """A dataset is a folder that holds each input table as `NAME.parquet`, a file or a folder."""
 
 import re
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from harvane.schemas import TABLES
 from harvane.session import configure
+from harvane.sources.folder import Folder
 
 # A backlog is worked off in batches of about this much compressed input.
 MAX_BYTES_PER_BATCH = 256 * 2**30
@@ -16,6 +19,18 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_days(spark: SparkSession, data_dir: str, name: str, days: Collection[str]) -> DataFrame:
+    """Scan some day buckets of an input table. If it has a folder per day, no other is listed."""
+    path = f"{data_dir}/{name}.parquet"
+    wanted = {f"day_bucket={day}" for day in days}
+    folders = [f"{path}/{folder}" for folder in Folder(spark, path).names() if folder in wanted]
+    if folders:
+        rows = configure(spark).read.schema(TABLES[name]).option("basePath", path).parquet(*folders)
+    else:
+        rows = read_input(spark, data_dir, name)
+    return rows.where(F.col("day_bucket").isin(list(days)))
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow one input table as a stream: every file added to it is read once."""
     # The file source insists that a plain path is a folder, but lets a glob match a single file.

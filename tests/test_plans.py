@@ -39,9 +39,19 @@ def test_the_analysis_needs_no_shuffle(spark, sample_dir):
     assert len(re.findall(r"from_json\([\w(,]*StructField\(log,", plan)) == 1
 
 
-def test_a_lookup_prunes_days_and_pushes_its_filters_down(spark, sample_dir):
+@pytest.mark.parametrize("in_place", [True, False])
+def test_a_lookup_prunes_days_and_pushes_its_filters_down(spark, sample_dir, tmp_path, in_place):
+    stored = spark.read.parquet(f"{sample_dir}/stored_statistics.parquet")
+    if in_place:
+        stored.write.parquet(f"{tmp_path}/stored_statistics.parquet", partitionBy="day_bucket")
+    folders = [str(tmp_path)] if in_place else [sample_dir, str(tmp_path)]
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = physical_plan(QUERIES["latest_statistics"](spark, sample_dir))
+        answer = QUERIES["latest_statistics"](spark, *folders)
+        plan = physical_plan(answer)
+    listed = {file.rpartition("/")[0] for file in answer.inputFiles()}
+    assert len(listed) == 31 and all(str(tmp_path) in folder for folder in listed)
+    assert plan.count("Exchange") == 2
+    assert answer.collect() == QUERIES["latest_statistics"](spark, sample_dir).collect()
     days = re.findall(r"2024-\d\d-\d\d", re.search(r"PartitionFilters: \[[^]]*", plan)[0])
     assert (min(days), max(days), len(days)) == ("2024-02-22", "2024-03-23", 31)
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(testresult_datetime_run", plan)
@@ -55,6 +65,15 @@ def test_first_rows_are_chosen_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"WindowGroupLimit .*Partial", physical_plan(QUERIES[name](spark, sample_dir)))
 
 
+@pytest.mark.parametrize("name", ["scan_statistics", "filter_since"])
+def test_a_named_testcase_reaches_the_scan(spark, awkward_dir, name):
+    testcase, rows = QUERIES[name](spark, awkward_dir).groupBy("testcase_id").count().first()
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        found = QUERIES[name](spark, awkward_dir, testcase_id=testcase)
+        assert "EqualTo(testcase_id" in physical_plan(found)
+    assert found.count() == rows
+
+
 @pytest.fixture
 def one_hot_key(spark):
     """Half of the rows have key 0."""
