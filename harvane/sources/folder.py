@@ -1,6 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -43,9 +44,18 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and remove it again when the application ends."""
+    def create_temporary(self) -> Callable[[], None]:
+        """Create the folder, which must be new, and remove it again when the application ends.
+
+        Returns a function that removes it sooner.
+        """
         if self._fs.exists(self._path):
             raise FileExistsError(self._path.toString())
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+        def remove() -> None:
+            self._fs.delete(self._path, True)
+            self._fs.cancelDeleteOnExit(self._path)
+
+        return remove

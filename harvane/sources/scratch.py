@@ -1,8 +1,11 @@
 """Scratch space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from harvane.session import is_single_machine
@@ -10,6 +13,8 @@ from harvane.sources.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Path of a folder that nothing has used yet and that every executor can reach."""
@@ -17,8 +22,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
     if not root:
         if not is_single_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="harvane-"))
-        root = spark.sparkContext.getCheckpointDir()
+        # All tasks run in this process, whose own folder Spark removes when the session ends.
+        root = SparkFiles.getRootDirectory()
     return f"{root.rstrip('/')}/harvane-{label}-{uuid.uuid4().hex}"
 
 
@@ -32,11 +37,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, and tells the optimizer the true
     size of the data, so that it broadcasts only what is really small. The files last as long as
-    the application.
+    the application, or the `released_afterwards` block in which they are made.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    Folder(spark, path).create_temporary()
+    remove = Folder(spark, path).create_temporary()
+    if removals := _removals.get():
+        removals.callback(remove)
     # Dictionary encoding can hide millions of rows in a file small enough to be broadcast.
     rows.write.mode("append").option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Remove what this thread materializes inside the block, as soon as the block ends."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield

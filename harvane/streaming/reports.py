@@ -10,7 +10,7 @@ from harvane.plans.analysis.statistics import with_day_bucket
 from harvane.plans.reliability.outcomes import verdicts
 from harvane.sources.scratch import materialize
 from harvane.sources.table import Batch, Table
-from harvane.streaming.runner import stored_matches, supersede, unseen
+from harvane.streaming.runner import RevisedTable, supersede, unseen
 
 _VERDICT_COLUMNS = ("report_id", "testcase_id", "datetime_run", "exit_code")
 _VERDICT_SCHEMA = (
@@ -22,8 +22,8 @@ _VERDICT_SCHEMA = (
 class LatestReports:
     """The current report of every run, with its number of versions and its first arrival.
 
-    Runs are stored by the day on which they were first heard of, so a batch rewrites only the
-    days that hold a run which it revises.
+    Runs are stored by the day on which they were first heard of. A batch writes only the runs
+    that it adds or revises.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -34,13 +34,14 @@ class LatestReports:
             partition_by="received_day",
             sort_by=["report_id"],
         )
-        self.latest = Table(
+        latest = Table(
             spark,
             f"{root}/latest",
             f"{_VERDICT_SCHEMA}, versions BIGINT, first_received_at TIMESTAMP, received_day STRING",
             partition_by="received_day",
             sort_by=["testresult_id"],
         )
+        self.latest = RevisedTable(latest, "testresult_id", "versions")
 
     def apply(self, reports: DataFrame, batch: Batch) -> None:
         """Fold one micro-batch of reports into the table."""
@@ -49,9 +50,9 @@ class LatestReports:
         versions = new.withColumns(
             {"versions": F.lit(1), "first_received_at": F.col("received_at")}
         )
-        revised = stored_matches(self.latest, new, "testresult_id")
+        revised = self.latest.matches(new)
         folded = (
-            revised.union(self.latest.padded(versions))
+            revised.union(self.latest.table.padded(versions))
             .groupBy("testresult_id")
             .agg(
                 F.max(F.struct(*_VERDICT_COLUMNS)).alias("current"),
@@ -61,7 +62,7 @@ class LatestReports:
             .select("testresult_id", "current.*", "versions", "first_received_at")
             .withColumn("received_day", day_bucket("first_received_at"))
         )
-        supersede(self.latest, revised, folded, ["testresult_id"], batch)
+        self.latest.revise(revised, folded, batch)
         # Reports count as seen only now, so that a replay after a stop finds the same new ones.
         self.seen.append(new, batch)
 
@@ -79,13 +80,14 @@ class LiveStatus:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.current = Table(
+        current = Table(
             spark,
             f"{root}/current_reports",
             f"{_VERDICT_SCHEMA}, received_day STRING",
             partition_by="received_day",
             sort_by=["testresult_id"],
         )
+        self.current = RevisedTable(current, "testresult_id", "report_id")
         self.states = Table(
             spark,
             f"{root}/states",
@@ -96,9 +98,15 @@ class LiveStatus:
     def apply(self, reports: DataFrame, batch: Batch) -> None:
         """Bring the states up to date with one micro-batch of reports."""
         run = ["testresult_id"]
-        arrived = self.current.padded(_with_received_day(reports))
-        revised = stored_matches(self.current, arrived, "testresult_id")
-        winners = materialize(latest_by_key(revised.union(arrived), run, ["report_id"]))
+        arrived = self.current.table.padded(_with_received_day(reports))
+        known = self.current.matches(arrived)
+        # A repeated or outdated report loses against the stored one here, and disturbs nothing.
+        rivals = known.withColumn("is_stored", F.lit(True)).unionByName(
+            arrived.withColumn("is_stored", F.lit(False))
+        )
+        best = latest_by_key(rivals, run, ["report_id", "is_stored"])
+        winners = materialize(best.where(~F.col("is_stored")).drop("is_stored"))
+        revised = known.join(winners, run, "semi")
 
         stored, states = self.current.read(), self.states.read()
         late = winners.join(states, "testcase_id").where(F.col("datetime_run") <= F.col("last_run"))
@@ -109,7 +117,7 @@ class LiveStatus:
         )
         # States go first: only the reports that are about to be replaced say whom they concerned.
         self.states.replace(self._closing_streak(pieces), batch=batch)
-        supersede(self.current, revised, winners, run, batch)
+        self.current.revise(revised, winners, batch)
 
     def read(self) -> DataFrame:
         """One row per testcase with any outcome."""

@@ -1,13 +1,18 @@
 """Running a stream into tables, exactly once."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from harvane.sources.scratch import materialize
+from harvane.sources.scratch import materialize, released_afterwards
 from harvane.sources.table import Batch, Table
 
+# The partition in which a `RevisedTable` lists the rows that no longer count.
+_WITHDRAWN = "withdrawn"
+
 
 class Sink(Protocol):
     """Tables that are kept current one micro-batch at a time."""
@@ -26,7 +31,8 @@ def consume(stream: DataFrame, sink: Sink, root: str) -> DataFrame:
     def on_batch(rows: DataFrame, number: int) -> None:
         # The query id is kept in the checkpoint, so it stays the same across restarts.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        sink.apply(rows, Batch(query_id or checkpoint, number))
+        with released_afterwards():
+            sink.apply(rows, Batch(query_id or checkpoint, number))
 
     (
         stream.writeStream.foreachBatch(on_batch)
@@ -62,3 +68,49 @@ def supersede(
     touched = table.partitions_of(stale) if table.exists() else []
     kept = table.read(touched).join(stale, list(keys), "anti")
     table.replace(kept.unionByName(fresh), touched, batch)
+
+
+@dataclass
+class RevisedTable:
+    """A partitioned table whose rows are revised at a cost that follows the revision.
+
+    A row that is replaced stays in its file and is only listed as withdrawn. Every `sweep_every`
+    changes, the partitions that hold such rows are rewritten. No two rows, withdrawn or not, may
+    agree in both `key` and `version`.
+    """
+
+    table: Table
+    key: str
+    version: str
+    sweep_every: int = 16
+
+    def read(self) -> DataFrame:
+        """The rows that count."""
+        rows = self.table.read(self._days())
+        if _WITHDRAWN not in self.table.partitions():
+            return rows
+        return self._without(rows, self.table.read([_WITHDRAWN]))
+
+    def matches(self, rows: DataFrame) -> DataFrame:
+        """The rows that count and share their key with `rows`."""
+        found = stored_matches(self.table, rows, self.key)
+        return self._without(found, found.where(F.col(self.table.partition_by) == _WITHDRAWN))
+
+    def revise(self, stale: DataFrame, fresh: DataFrame, batch: Batch) -> None:
+        """In one step, withdraw the `stale` rows and add the `fresh` ones."""
+        table = self.table
+        if (table.version() + 1) % self.sweep_every:
+            listed = stale.withColumn(table.partition_by, F.lit(_WITHDRAWN))
+            table.append(fresh.unionByName(listed), batch)
+            return
+        gone = table.read([_WITHDRAWN]).unionByName(stale)
+        holders = table.read(self._days()).join(gone, [self.key, self.version], "semi")
+        touched = table.partitions_of(holders)
+        kept = self._without(table.read(touched), gone)
+        table.replace(kept.unionByName(fresh), [*touched, _WITHDRAWN], batch)
+
+    def _days(self) -> set[str]:
+        return set(self.table.partitions()) - {_WITHDRAWN}
+
+    def _without(self, rows: DataFrame, gone: DataFrame) -> DataFrame:
+        return rows.join(gone, [self.key, self.version], "anti").select(*rows.columns)
