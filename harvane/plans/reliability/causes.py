@@ -9,16 +9,23 @@ from harvane.functions.times import HOUR, period_no
 from harvane.operators.keyed import first_n_by_key, join_facts
 from harvane.operators.timeline import streaks
 from harvane.plans.analysis.captures import domains_of, own_domain_of, sound_runs
-from harvane.plans.reliability.failures import first_line
-from harvane.plans.reliability.outcomes import OUTCOME_ORDER, outcomes, verdict_changes
+from harvane.plans.reliability.outcomes import (
+    OUTCOME_ORDER,
+    PASSING_EXIT_CODE,
+    outcomes,
+    verdict_changes,
+)
 from harvane.sources.scratch import materialize
 
-# What the first line of a failed run's output says when it points at each cause.
+# What browsers and their automation tools print, on any line, when a failure has each cause.
 MESSAGE_PATTERNS = {
-    "own_site": r"(?i)could not open|answered with status|connection refused",
-    "third_party": r"(?i)script .* never became ready",
-    "test_script": r"(?i)nothing matches|wanted .* but saw|no such element|fehlt",
-    "browser": r"(?i)browser .*(went away|crashed)",
+    "own_site": r"(?i)could not open|answered with status|connection.(refused|reset)"
+    r"|name.not.resolved|bad gateway|service unavailable|internal server error",
+    "third_party": r"(?i)script .* never became ready|failed to load (script|resource)",
+    "test_script": r"(?i)nothing matches|wanted .* but saw|no.?such.?element|stale.?element"
+    r"|unable to locate|assertion.?(error|failed)|fehlt",
+    "browser": r"(?i)(browser|renderer|tab) .*(went away|crashed|disconnected)"
+    r"|invalid session id|session not created",
 }
 CAUSES = tuple(MESSAGE_PATTERNS)
 
@@ -28,14 +35,24 @@ TIMEOUT_EXIT_CODE = "124"
 
 # How much each kind of evidence counts. Passing runs meet server errors too, so those count for
 # less than what the failure itself says.
-STATED, CAPTURED, COUNTED, PRESUMED = 8, 4, 2, 1
+STATED, SHARED, CAPTURED, COUNTED, PRESUMED = 8, 6, 4, 2, 1
+
+# Every failed run also casts this many votes for no cause, so weak evidence gives low confidence.
+UNEXPLAINED = 2
+
+# A clue is shared in an hour if more failing testcases have it than chance explains: this many,
+# and this multiple of its usual number. What is usual is measured over a week at least.
+_BY_CHANCE, _TIMES_USUAL, _MIN_BASELINE_HOURS = 2, 3, 168
 
 
 def root_causes(reports: DataFrame, testresults: DataFrame, statistics: DataFrame) -> DataFrame:
     """One row per group of simultaneous incidents with the same likely cause and suspect.
 
-    Every failed run votes for causes with its message, exit code, capture and stored 5xx count,
-    and an incident takes the cause with the most votes. The `suspect` is the third-party domain
+    Every failed run votes for causes with its whole output, exit code, capture and stored 5xx
+    count. Failing together votes too: for a troubled third party that unusually many failing
+    testcases share, or else for the one site or the browsers behind an unusually common output.
+
+    An incident takes the cause with the most votes. The `suspect` is the third-party domain
     or script, the monitored site, or the browser fleet. Incidents belong together while each
     begins by the end of the clock hour after the group's latest failure. `confidence` is the
     share of the group's votes that went to its cause. Every incident is in exactly one group.
@@ -88,21 +105,29 @@ def diagnosed_incidents(
         1,
     ).select("testcase_id", "site")
     counted = statistics.where(F.col("number_of_500") > 0).select("testresult_id").distinct()
+    runs = materialize(
+        outcomes(reports.withColumn("said", _what_output_says())).select(
+            "testresult_id", "testcase_id", "datetime_run", "exit_code", "failed", "said"
+        )
+    )
+    failures = join_facts(runs.where("failed"), sites, ["testcase_id"], "left").join(
+        captured.select("testresult_id", "troubled_third_parties"), "testresult_id", "left"
+    )
     evidence = (
-        outcomes(reports.withColumn("message", first_line("output_text")))
-        .join(captured.drop("testcase_id", "site"), "testresult_id", "left")
+        runs.join(captured.select("testresult_id", "site_troubled"), "testresult_id", "left")
         .join(counted.withColumn("met_5xx", F.lit(True)), "testresult_id", "left")
-        .withColumn("quoted", F.nullif(F.regexp_extract("message", '"([^"]*)"', 1), F.lit("")))
+        .join(_shared_clues(failures), "testresult_id", "left")
     )
     measures = {cause: (F.sum, votes) for cause, votes in _votes().items()}
-    measures |= {name: (F.min, name) for name in ("troubled_third_party", "quoted")}
+    measures |= {name: (F.min, f"said.{name}") for name in ("named_site", "named_script")}
+    measures |= {"troubled": (F.max, "troubled")}
     incidents = streaks(evidence, OUTCOME_ORDER, verdict_changes, ["failed"], measures)
 
     winner = F.greatest(*(struct_of(votes=cause, cause=F.lit(cause)) for cause in CAUSES))
     named = (
         F.when(winner["cause"] == "browser", "browser fleet")
-        .when(winner["cause"] == "third_party", F.coalesce("troubled_third_party", "quoted"))
-        .otherwise(F.coalesce("site", domain_of(host_of("quoted"))))
+        .when(winner["cause"] == "third_party", F.coalesce("troubled.domain", "named_script"))
+        .otherwise(F.coalesce("site", "named_site"))
     )
     return join_facts(incidents.where("first.failed"), sites, ["testcase_id"], "left").select(
         F.col("first.testresult_id").alias("first_testresult_id"),
@@ -113,12 +138,12 @@ def diagnosed_incidents(
         winner["cause"].alias("likely_cause"),
         F.coalesce(named, F.concat(F.lit("testcase "), "testcase_id")).alias("suspect"),
         winner["votes"].alias("cause_votes"),
-        sum(F.col(cause) for cause in CAUSES).alias("all_votes"),
+        sum(map(F.col, CAUSES), UNEXPLAINED * F.col("length")).alias("all_votes"),
     )
 
 
 def _trouble_in_captures(testresults: DataFrame) -> DataFrame:
-    """Per sound run: its site, whether that was in trouble, and the first third party that was."""
+    """Per sound run: its site, whether that was in trouble, and the third parties that were."""
     troubled = F.filter("requests", lambda request: is_server_trouble(request["status"]))
     return (
         sound_runs(testresults, "host", "status")
@@ -129,33 +154,107 @@ def _trouble_in_captures(testresults: DataFrame) -> DataFrame:
             "testcase_id",
             "site",
             F.array_contains("troubled", F.col("site")).alias("site_troubled"),
-            F.get(F.array_remove("troubled", F.col("site")), 0).alias("troubled_third_party"),
+            F.array_except("troubled", F.array("site")).alias("troubled_third_parties"),
+        )
+    )
+
+
+def _what_output_says() -> Column:
+    """A failed report's whole output, cut down to the causes and suspects it names and its shape."""
+    output = F.coalesce("output_text", F.lit(""))
+
+    def quoted_for(cause: str) -> Column:
+        lines = F.filter(F.split(output, "\n"), lambda line: line.rlike(MESSAGE_PATTERNS[cause]))
+        return F.regexp_extract_all(F.array_join(lines, "\n"), F.lit(r'"([^"\n]++)"'))
+
+    def domain(url: Column) -> Column:
+        return domain_of(host_of(url))
+
+    scripts = F.transform(quoted_for("third_party"), lambda name: F.coalesce(domain(name), name))
+    masked = F.regexp_replace(output, r'"[^"\n]*+"|[0-9]++', "#")
+    said = struct_of(
+        **{cause: output.rlike(pattern) for cause, pattern in MESSAGE_PATTERNS.items()},
+        named_site=F.array_min(F.transform(quoted_for("own_site"), domain)),
+        named_script=F.array_min(scripts),
+        shape=F.hex(F.xxhash64("exit_code", F.array_distinct(F.split(masked, "\n")))),
+    )
+    return F.when(F.col("exit_code") != PASSING_EXIT_CODE, said)
+
+
+def _shared_clues(failures: DataFrame) -> DataFrame:
+    """What each failed run has in common with the other failures of its hour.
+
+    A run's clues are the shape of its exit code and output, and each of its troubled third parties.
+    `troubled` is the third party that most failing testcases have.
+    """
+    shape = F.array(struct_of(is_domain=F.lit(False), clue="said.shape"))
+    domains = F.transform(
+        F.coalesce("troubled_third_parties", F.array()),
+        lambda domain: struct_of(is_domain=F.lit(True), clue=domain),
+    )
+    clues = materialize(
+        failures.select(
+            "testresult_id",
+            "testcase_id",
+            F.coalesce("site", "testcase_id").alias("site"),
+            period_no("datetime_run", HOUR).alias("hour"),
+            F.inline(F.concat(shape, domains)),
+        )
+    )
+    key, testcases, is_domain = ["is_domain", "clue"], F.col("testcases"), F.col("is_domain")
+    ever = Window.partitionBy(*key)
+    span = F.max("hour").over(ever) - F.min("hour").over(ever)
+    usual = (F.sum(testcases).over(ever) - testcases) / F.greatest(span, F.lit(_MIN_BASELINE_HOURS))
+    hours = (
+        clues.groupBy(*key, "hour")
+        .agg(
+            F.count_distinct("testcase_id").alias("testcases"),
+            (F.min("site") == F.max("site")).alias("one_site"),
+        )
+        .withColumn("is_shared", testcases > _BY_CHANCE + _TIMES_USUAL * usual)
+    )
+    shared_output = F.col("is_shared") & ~is_domain
+    standing = struct_of(is_shared="is_shared", testcases=testcases, domain="clue")
+    return (
+        join_facts(clues, hours, [*key, "hour"])
+        .groupBy("testresult_id")
+        .agg(
+            F.max(F.when(is_domain, standing)).alias("troubled"),
+            F.bool_or(shared_output & F.col("one_site")).alias("shared_on_site"),
+            F.bool_or(shared_output & ~F.col("one_site")).alias("shared_across_sites"),
         )
     )
 
 
 def _votes() -> dict[str, Column]:
     """A failed run's votes for each cause. Every run casts at least one."""
-    says = {cause: F.col("message").rlike(pattern) for cause, pattern in MESSAGE_PATTERNS.items()}
+    says = F.col("said")
     timed_out = F.col("exit_code") == TIMEOUT_EXIT_CODE
     crashed = F.col("exit_code").isin(*CRASH_EXIT_CODES)
-    third_party_troubled = F.isnotnull("troubled_third_party")
+    third_party_troubled = F.isnotnull("troubled")
+    third_party_shared = F.col("troubled.is_shared").eqNullSafe(True)
     blames_third_party = says["third_party"] | third_party_troubled
-    met_5xx = F.col("met_5xx")
+    names_cause = F.greatest(*(says[cause] for cause in CAUSES))
+    met_5xx, widespread = F.col("met_5xx"), F.col("shared_across_sites")
     signs = {
         "own_site": [
             (says["own_site"], STATED),
+            (F.col("shared_on_site") & ~third_party_shared & ~names_cause, SHARED),
             (F.col("site_troubled"), CAPTURED),
             (met_5xx & ~blames_third_party, COUNTED),
             (timed_out, PRESUMED),
         ],
         "third_party": [
             (says["third_party"], STATED),
+            (third_party_shared | (widespread & says["third_party"]), SHARED),
             (third_party_troubled, CAPTURED),
             (met_5xx & blames_third_party, COUNTED),
         ],
         "test_script": [(says["test_script"], STATED), (~timed_out & ~crashed, PRESUMED)],
-        "browser": [(says["browser"] | crashed, STATED)],
+        "browser": [
+            (says["browser"] | crashed, STATED),
+            (widespread & ~third_party_shared & (says["browser"] | ~names_cause), SHARED),
+        ],
     }
     return {
         cause: sum(F.when(seen, weight).otherwise(0) for seen, weight in evidence)

@@ -56,3 +56,42 @@ def test_every_incident_is_in_exactly_one_group(spark, awkward_dir):
     incidents = sql_result(awkward_dir, "outage_incidents")["failed_runs"].to_pylist()
     totals = explained.agg(F.sum("incidents"), F.sum("failed_runs")).first()
     assert tuple(totals) == (len(incidents), sum(incidents))
+
+
+def diagnose(spark, outputs, captures=()):
+    """The groups for testcases that each fail once, in the same minute, with these outputs."""
+    reports = [
+        report(no, f"r{no}", "2024-03-01 10:00", "1", f"t{no}", output)
+        for no, output in enumerate(outputs)
+    ]
+    staged = [run(f"r{no}", capture, f"t{no}") for no, capture in enumerate(captures)]
+    return root_causes(
+        frame(spark, "run_reports", reports),
+        frame(spark, "testresults", staged),
+        frame(spark, "stored_statistics", []),
+    ).collect()
+
+
+def test_failing_together_and_late_lines_are_evidence_and_a_guess_is_not(spark):
+    together = [f"Grid node {no} has melted" for no in range(50)]
+    late = 'Opened "https://fine.example/"\n' * 199 + 'Bad gateway at "https://www.down.example/"'
+    groups = {row.likely_cause: row for row in diagnose(spark, [*together, late, "Odd weather"])}
+    assert {cause: (row.suspect, row.testcases) for cause, row in groups.items()} == {
+        "browser": ("browser fleet", 50),
+        "own_site": ("down.example", 1),
+        "test_script": ("testcase t51", 1),
+    }
+    assert groups["test_script"].confidence < 0.4 < 0.6 < groups["browser"].confidence
+
+
+def test_the_third_party_that_all_failures_share_is_blamed_and_not_the_first(spark):
+    captures = [
+        har(
+            entry(url=f"https://site{no}.example/"),
+            entry(status=500, url=f"https://ads{no}.example/"),
+            entry(status=503, url="https://pay.example/"),
+        )
+        for no in range(6)
+    ]
+    (group,) = diagnose(spark, ["The till is silent"] * 6, captures)
+    assert (group.likely_cause, group.suspect, group.testcases) == ("third_party", "pay.example", 6)
