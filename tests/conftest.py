@@ -35,6 +35,8 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A realistic dataset of moderate size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample datasets")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

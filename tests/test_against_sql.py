@@ -1,5 +1,6 @@
 """Every query that SQL can state returns what DuckDB returns: the same columns, types and rows."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -9,13 +10,15 @@ from harvane.catalog import QUERIES, sql_files
 from tests.comparison import assert_same_result, sql_result
 
 STATED_IN_SQL = [name for name in QUERIES if name in sql_files()]
-DATASETS = ["sample_dir", "awkward_dir", "empty_dir"]
+BUILT_DATASETS = ["awkward_dir", "empty_dir"]
+DATASETS = ["sample_dir", *BUILT_DATASETS]
 
 
 @pytest.fixture(scope="module")
 def results(spark, request):
     """Both results of every selected case. Small queries mostly wait, so several run at once."""
-    folders = {dataset: request.getfixturevalue(dataset) for dataset in DATASETS}
+    at_hand = DATASETS if "TEST_DATA_DIR" in os.environ else BUILT_DATASETS
+    folders = {dataset: request.getfixturevalue(dataset) for dataset in at_hand}
     selected = [
         (item.callspec.params["name"], item.callspec.params["dataset"])
         for item in request.session.items
@@ -26,13 +29,14 @@ def results(spark, request):
         return QUERIES[name](spark, folders[dataset]).toArrow(), sql_result(folders[dataset], name)
 
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(run_both, *case) for case in selected}
+    yield {case: pool.submit(run_both, *case) for case in selected if case[1] in folders}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_equals_its_sql(results, name, dataset):
+def test_query_equals_its_sql(request, results, name, dataset):
+    request.getfixturevalue(dataset)
     assert_same_result(*results[name, dataset].result())
 
 
