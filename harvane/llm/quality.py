@@ -16,8 +16,9 @@ PIECE_BYTES = 1024
 
 _LEVEL = 3
 
-# Training needs this many pieces. A class with fewer uses its text itself as the dictionary.
-_MIN_TRAINING_PIECES = 32
+# Training needs this many pieces of this many bytes, so a class with little text is cut finer.
+# With even less, its text itself is the dictionary, which then lacks the tables of frequencies.
+_MIN_TRAINING_PIECES, _MIN_PIECE_BYTES = 32, 16
 
 # A difference of a byte or two is chance, so a text is measured as if it came with this many
 # bytes of average text.
@@ -83,16 +84,18 @@ def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return with_fields(docs, per_batch(judge, "score DOUBLE, saving DOUBLE", utf8("text")))
 
 
-def _pieces(text: bytes) -> list[bytes]:
-    return [text[start : start + PIECE_BYTES] for start in range(0, len(text), PIECE_BYTES)]
+def _pieces(text: bytes, size: int = PIECE_BYTES) -> list[bytes]:
+    return [text[start : start + size] for start in range(0, len(text), size)]
 
 
 def _dictionaries(examples: Sequence[Row], size: int) -> tuple[bytes, ...]:
     def dictionary(label: int) -> bytes:
         text = b"\n".join(example.text for example in examples if example.label == label)
-        if len(text) < _MIN_TRAINING_PIECES * PIECE_BYTES:
+        piece_bytes = min(PIECE_BYTES, len(text) // _MIN_TRAINING_PIECES)
+        if piece_bytes < _MIN_PIECE_BYTES:
             return text[:size]
-        return zstandard.train_dictionary(size, _pieces(text), k=200, d=6, level=_LEVEL).as_bytes()
+        pieces = _pieces(text, piece_bytes)
+        return zstandard.train_dictionary(size, pieces, k=200, d=6, level=_LEVEL).as_bytes()
 
     return tuple(map(dictionary, CLASSES))
 
