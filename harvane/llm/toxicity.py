@@ -26,8 +26,13 @@ from harvane.sources.scratch import materialize
 
 EVIDENCE = "ARRAY<STRUCT<doc_id: BIGINT, label: INT, cosine: DOUBLE>>"
 
-# Too few examples make no term significant. The strongest ones are then still the best guess.
-MIN_TERMS = 32
+# A term must be this many times as common in toxic texts as in others. Harmless terms would
+# outweigh the few insults in a long text.
+MIN_LIFT = 8
+
+# A text's other words are one more dimension, which it shares with no other text, and weigh as
+# much as this many average terms. A single stray term therefore does not make two texts alike.
+OTHER_WORDS = 2
 
 # The punctuation blocks beyond ASCII: Latin-1, general and CJK.
 _PUNCTUATION = re.compile(r"[\x80-\xbf\u2000-\u206f\u3000-\u303f]")
@@ -50,6 +55,7 @@ class ExampleIndex:
 
     def __init__(self, examples: Sequence[Row], idf: np.ndarray, k: int):
         self._idf, self._k = idf, k
+        self._other_words = OTHER_WORDS * idf[idf > 0].mean() if idf.any() else 1.0
         self._examples = [(example.doc_id, example.label) for example in examples]
         self._index = BlockMaxIndex([self._vector(row.terms) for row in examples], len(idf))
 
@@ -63,7 +69,7 @@ class ExampleIndex:
     def _vector(self, occurrences: Sequence[int]) -> SparseVector:
         terms, counts = np.unique(np.array(occurrences, dtype=int), return_counts=True)
         weights = (1 + np.log(counts)) * self._idf[terms]
-        return terms[weights > 0], weights[weights > 0] / (np.linalg.norm(weights) or 1)
+        return terms[weights > 0], weights[weights > 0] / math.hypot(*weights, self._other_words)
 
 
 @dataclass(frozen=True)
@@ -172,16 +178,21 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[Row]:
         .toDF("term", "texts", "counts")
         .where(F.col("texts") > 1)
     )
-    # Among this many unrelated terms, hardly one gets further by chance.
-    significant = 2 * math.log(1 + counted.count())
+    # Among this many unrelated terms, only a few get further by chance.
+    significant = math.log(1 + counted.count())
     tested = (
         counted.select("term", F.inline("counts"))
+        .where(_share_of(label=1) >= MIN_LIFT * _share_of(label=0))
         .select("left_out", "term", _g_test().alias("g"))
-        .where(F.col("g") > significant / 4)
+        .where(F.col("g") >= significant)
     )
-    strongest = first_n_by_key(tested, ["left_out"], [F.desc("g"), "term"], max_terms, "place")
-    is_chosen = (F.col("g") >= significant) | (F.col("place") <= MIN_TERMS)
-    return strongest.where(is_chosen).select("left_out", "term").collect()
+    strongest = first_n_by_key(tested, ["left_out"], [F.desc("g"), "term"], max_terms)
+    return strongest.select("left_out", "term").collect()
+
+
+def _share_of(label: int) -> Column:
+    """The share of a class's texts that have a term."""
+    return F.try_divide(f"with_{label}", F.col(f"with_{label}") + F.col(f"without_{label}"))
 
 
 def _g_test() -> Column:
