@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 
 from harvane.catalog import QUERIES
 from harvane.plans.analysis.statistics import analyse
-from harvane.plans.ingest.staging import import_exports
+from harvane.plans.ingest.staging import import_export_files
 from harvane.plans.maintenance import upkeep
 from harvane.plans.serving.latest import (
     DEFAULT_SINCE,
@@ -20,7 +20,6 @@ from harvane.plans.serving.latest import (
 )
 from harvane.plans.serving.responses import result_json
 from harvane.session import build_session
-from harvane.sources.export_files import read_export_files
 from harvane.sources.table import ConflictError, Table
 from harvane.sources.warehouse import Warehouse
 from harvane.streaming.exports import follow_export_files
@@ -45,7 +44,7 @@ def _load(args: argparse.Namespace) -> None:
 def _import(args: argparse.Namespace) -> None:
     """Stage the runs in raw export files, and quarantine bad lines."""
     warehouse = _warehouse(args)
-    import_exports(warehouse, read_export_files(warehouse.spark, args.files))
+    import_export_files(warehouse, args.files)
 
 
 def _analyse(args: argparse.Namespace) -> None:

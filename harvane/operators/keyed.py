@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from harvane.functions.columns import ColumnOrName, as_column
 
 TILE_ROWS = 256
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def first_n_by_key(
@@ -47,6 +48,14 @@ def join_facts(
     return rows.join(rekeyed, list(keys), how)
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Mark stored rows of a few numbers each for broadcast, if a count shows that they fit.
+
+    Beyond `MAX_BROADCAST_ROWS` they are left to a shuffled join, which gives the same result.
+    """
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, for a costly value that later filters depend on.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from harvane.plans.ingest import exports, staging
 from harvane.schemas import LINE_POSITION
 from harvane.sources.dataset import read_input
-from harvane.sources.scratch import materialize, output_folder
+from harvane.sources.scratch import output_folder
 from harvane.sources.table import Batch, Table, save
 from harvane.sources.warehouse import Warehouse
 
@@ -51,7 +51,7 @@ def count_testresults(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_testresults(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Import the exports on top of the staged runs, and list what is staged afterwards."""
     table = Warehouse(spark, output_folder(spark, out_dir)).load_staging(data_dir)
-    staging.upsert_testresults(table, materialize(to_testresults(spark, data_dir)))
+    staging.upsert_testresults(table, to_testresults(spark, data_dir))
     return _with_har_size(table.read()).drop("import_id", *LINE_POSITION)
 
 
@@ -64,9 +64,7 @@ def purge_processed(spark: SparkSession, data_dir: str, out_dir: str | None = No
     if not scan.exists():
         scan.replace(table.read())
     later_import = Batch("after_scan", scan.version())
-    if not table.has_applied(later_import):
-        runs = materialize(to_testresults(spark, data_dir))
-        staging.upsert_testresults(table, runs, later_import)
+    staging.upsert_testresults(table, to_testresults(spark, data_dir), later_import)
     staging.purge_processed(table, scan.read())
     return staging.purge_report(scan.read(), table.read())
 

@@ -9,20 +9,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvane.functions.columns import sum_or_zero
-from harvane.operators.keyed import latest_by_key
+from harvane.operators.keyed import broadcast_if_few, latest_by_key
 from harvane.plans.ingest import exports
 from harvane.schemas import LINE_POSITION
+from harvane.sources.export_files import count_splits, scan_export_files, with_line_no
 from harvane.sources.scratch import materialize
 from harvane.sources.table import Batch, Table
 from harvane.sources.warehouse import Warehouse, next_import_id
 
 
 def import_exports(warehouse: Warehouse, export_lines: DataFrame) -> None:
-    """The import job: stage every record and quarantine every other line that is not framing."""
-    lines = materialize(exports.without_accepted_text(exports.classify_lines(export_lines)))
-    quarantine = warehouse.rejected_lines
-    quarantine.append(exports.rejects(lines).join(quarantine.read(), [*LINE_POSITION], "anti"))
-    upsert_testresults(warehouse.staging, exports.to_testresults(exports.records(lines)))
+    """The import job: stage every record and quarantine every other line that is not framing.
+
+    A first pass decides what becomes of each line. A second takes the captures from the scan
+    straight into staging, so they are written once.
+    """
+    lines = exports.classify_lines(export_lines)
+    _import_lines(warehouse, lines, _stored_verdicts(lines))
+
+
+def import_export_files(warehouse: Warehouse, path: str) -> None:
+    """Like `import_exports`, for a file, folder or glob of raw exports."""
+    lines = exports.classify_lines(scan_export_files(warehouse.spark, path))
+    verdicts = _stored_verdicts(lines)
+    splits = count_splits(verdicts)
+    _import_lines(warehouse, with_line_no(lines, splits), with_line_no(verdicts, splits))
 
 
 def import_new_exports(warehouse: Warehouse, export_lines: DataFrame) -> None:
@@ -40,22 +51,11 @@ def import_new_exports(warehouse: Warehouse, export_lines: DataFrame) -> None:
 def upsert_testresults(staging: Table, runs: DataFrame, batch: Batch | None = None) -> None:
     """Stage the last export line of each run, in place of any staged run with the same id.
 
-    The ids of `runs` are read before their captures, so materialize it first if it is costly.
+    `runs` is read twice: for its ids, and then for the captures that stay.
     """
-    import_id = next_import_id(staging)
-    if batch is not None and staging.has_applied(batch):
-        return
-    lines = runs.select("testresult_id", *LINE_POSITION)
-    winners = materialize(latest_by_key(lines, ["testresult_id"], LINE_POSITION))
-    # Captures meet only the few rows that lose, whose written size tells whether to broadcast them.
-    outdated = materialize(lines.select(*LINE_POSITION).join(winners, [*LINE_POSITION], "anti"))
-    replaced = materialize(
-        staging.read().select("testresult_id", "import_id").join(winners, "testresult_id", "semi")
-    )
-    rewritten = staging.partitions_of(replaced)
-    kept = staging.read(rewritten).join(replaced, "testresult_id", "anti")
-    added = runs.join(outdated, [*LINE_POSITION], "anti").withColumn("import_id", import_id)
-    staging.replace(kept.unionByName(staging.padded(added)), rewritten, batch)
+    staging.refresh()
+    if batch is None or not staging.has_applied(batch):
+        _stage(staging, runs, materialize(runs.select("testresult_id", *LINE_POSITION)), batch)
 
 
 def current_versions(staged: DataFrame) -> DataFrame:
@@ -123,3 +123,32 @@ def backlog(testresults: DataFrame) -> DataFrame:
         F.max("datetime_run").alias("newest_run"),
         sum_or_zero(F.octet_length("har")).alias("har_bytes"),
     )
+
+
+def _stored_verdicts(lines: DataFrame) -> DataFrame:
+    """Classified lines with only the id of each record and the text of each reject."""
+    contents = set(exports.RECORD_FIELDS.values()) - {"testresult_id"}
+    return materialize(exports.without_accepted_text(lines).drop(*contents))
+
+
+def _import_lines(warehouse: Warehouse, lines: DataFrame, verdicts: DataFrame) -> None:
+    quarantine = warehouse.rejected_lines
+    quarantine.append(exports.rejects(verdicts).join(quarantine.read(), [*LINE_POSITION], "anti"))
+    ids = verdicts.where("is_record").select("testresult_id", *LINE_POSITION)
+    _stage(warehouse.staging, exports.to_testresults(exports.records(lines)), ids)
+
+
+def _stage(staging: Table, runs: DataFrame, ids: DataFrame, batch: Batch | None = None) -> None:
+    """Upsert `runs`, given the stored id and line position of each."""
+    import_id = next_import_id(staging)
+    winners = latest_by_key(ids, ["testresult_id"], LINE_POSITION)
+    # Captures meet only the positions of the few lines that lose.
+    losers = ids.select(*LINE_POSITION).join(winners, [*LINE_POSITION], "anti")
+    outdated = broadcast_if_few(materialize(losers))
+    replaced = materialize(
+        staging.read().select("testresult_id", "import_id").join(ids, "testresult_id", "semi")
+    )
+    rewritten = staging.partitions_of(replaced)
+    kept = staging.read(rewritten).join(replaced, "testresult_id", "anti")
+    added = runs.join(outdated, [*LINE_POSITION], "anti").withColumn("import_id", import_id)
+    staging.replace(kept.unionByName(staging.padded(added)), rewritten, batch)

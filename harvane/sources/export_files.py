@@ -1,8 +1,13 @@
-"""Raw export files, read as the table of their lines."""
+"""Raw export files, read as the table of their lines.
+
+Large files are split across tasks, so a scan knows only a line's `PLACE`: its split, and a serial
+number inside it. The line's number follows once the file's earlier splits have been counted.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from harvane.operators.keyed import broadcast_if_few
 from harvane.session import configure
 from harvane.sources.dataset import MAX_BYTES_PER_BATCH
 from harvane.sources.scratch import materialize
@@ -10,6 +15,8 @@ from harvane.sources.scratch import materialize
 # The last number in a file's name, as in `export-20240330.json`.
 NUMBER_IN_NAME = r"(\d+)[^\d/]*(?:\.(?:bz2|lz4))?\z"
 
+PLACE = ("export_id", "split", "serial")
+
 # Only a line feed ends a line; a carriage return is padding.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
@@ -20,34 +27,68 @@ def read_export_files(
     """Read a file, folder or glob of exports as `export_id, line_no, exported_at, line_text`.
 
     `export_id` is the first group of `id_pattern` in the file's path; a file without one is an
-    error, because the id decides which version of a run is the later one.
+    error, because the id decides which version of a run is the later one. This stores a copy of
+    the text. A job that needs less should reduce `scan_export_files` and number what is left.
     """
-    return number_lines(_located(configure(spark).read.text(path, **_TEXT_OPTIONS), id_pattern))
+    lines = number_lines(scan_export_files(spark, path, id_pattern))
+    return lines.select("export_id", "line_no", "exported_at", "line_text")
+
+
+def scan_export_files(
+    spark: SparkSession, path: str, id_pattern: str = NUMBER_IN_NAME
+) -> DataFrame:
+    """The lines of `read_export_files`, straight from the files, with a `PLACE` for a number."""
+    return with_serial(_located(configure(spark).read.text(path, **_TEXT_OPTIONS), id_pattern))
 
 
 def stream_export_files(
     spark: SparkSession, folder: str, id_pattern: str = NUMBER_IN_NAME
 ) -> DataFrame:
-    """Follow a folder of exports. Pass each micro-batch through `number_lines`."""
+    """Follow a folder of exports. Pass each micro-batch through `with_serial`."""
     reader = configure(spark).readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     return _located(reader.text(folder, **_TEXT_OPTIONS), id_pattern)
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give freshly scanned lines their `line_no`.
+def with_serial(scanned: DataFrame) -> DataFrame:
+    """Complete the `PLACE` of lines that are still in the order of their scan."""
+    return scanned.withColumn("serial", F.monotonically_increasing_id())
 
-    Large files are split across tasks. Lines are numbered inside each split and then shifted by
-    the number of lines in the file's earlier splits, so the text itself is never sorted.
-    """
-    lines = materialize(scanned.withColumn("serial", F.monotonically_increasing_id()))
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Store one row per scanned line, and turn its `PLACE` into `export_id` and `line_no`."""
+    lines = materialize(lines)
+    return with_line_no(lines, count_splits(lines))
+
+
+def count_splits(lines: DataFrame) -> DataFrame:
+    """Each split's range of serials and the lines before it, from the `PLACE` of every line."""
     file_so_far = Window.partitionBy("export_id").orderBy("split")
-    shifts = materialize(
+    size = F.col("last_serial") - F.col("first_serial") + 1
+    splits = (
         lines.groupBy("export_id", "split")
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select("split", (F.sum("lines").over(file_so_far) - F.col("last_serial")).alias("shift"))
+        .agg(F.min("serial").alias("first_serial"), F.max("serial").alias("last_serial"))
+        .select(
+            F.xxhash64("split").alias("split_id"),
+            "first_serial",
+            "last_serial",
+            (F.sum(size).over(file_so_far) - size).alias("lines_before"),
+        )
     )
-    return lines.join(shifts, "split").select(
-        "export_id", (F.col("serial") + F.col("shift")).alias("line_no"), "exported_at", "line_text"
+    return broadcast_if_few(materialize(splits))
+
+
+def with_line_no(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Number lines by `count_splits`. If they were scanned again and split otherwise, this fails."""
+    serial = F.col("serial")
+    line_no = F.when(
+        serial.between(F.col("first_serial"), F.col("last_serial")),
+        F.col("lines_before") + serial - F.col("first_serial") + 1,
+    ).otherwise(F.raise_error("The export files were split differently when they were counted"))
+    return (
+        lines.withColumn("split_id", F.xxhash64("split"))
+        .join(splits, "split_id", "left")
+        .withColumn("line_no", line_no)
+        .drop("split", "serial", *splits.columns)
     )
 
 
@@ -58,9 +99,10 @@ def _located(text: DataFrame, id_pattern: str) -> DataFrame:
         F.regexp_extract(file_path, id_pattern, 1).try_cast("long"),
         F.raise_error(F.concat(F.lit("No export id in "), file_path)),
     )
+    split = F.struct(file_path, "_metadata.file_block_start", "_metadata.file_block_length")
     return text.select(
         export_id.alias("export_id"),
-        F.struct(file_path, "_metadata.file_block_start").alias("split"),
+        split.alias("split"),
         F.col("_metadata.file_modification_time").alias("exported_at"),
         F.col("value").alias("line_text"),
     )

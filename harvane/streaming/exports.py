@@ -1,5 +1,7 @@
 """From arriving exports straight to the statistics table, without staging."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from harvane.operators.keyed import latest_by_key
 from harvane.plans.analysis.statistics import assess
 from harvane.plans.ingest.exports import classify_lines, rejects, without_accepted_text
 from harvane.schemas import LINE_POSITION, STATISTICS_COLUMNS, STATISTICS_KEY
-from harvane.sources.export_files import number_lines, stream_export_files
+from harvane.sources.export_files import PLACE, number_lines, stream_export_files, with_serial
 from harvane.sources.scratch import materialize
 from harvane.sources.table import Batch
 from harvane.sources.warehouse import Warehouse
@@ -27,14 +29,14 @@ class ExportStatistics:
 
     def apply(self, export_lines: DataFrame, batch: Batch) -> None:
         """Handle one micro-batch of export lines."""
-        lines = classify_lines(export_lines).where(F.isnull("framing"))
-        assessed = assess(lines.withColumnRenamed("reject_reason", "line_fault")).select(
-            *LINE_POSITION,
-            *STATISTICS_COLUMNS,
-            F.coalesce("line_fault", "reject_reason").alias("reject_reason"),
-            "line_text",
-        )
-        results = materialize(without_accepted_text(assessed))
+        self._store(materialize(_assessed(export_lines, LINE_POSITION)), batch)
+
+    def read(self) -> DataFrame:
+        """The whole statistics table."""
+        return self.statistics.read().select(*STATISTICS_COLUMNS)
+
+    def _store(self, assessed: DataFrame, batch: Batch) -> None:
+        results = assessed.where(F.isnull("framing"))
         self.quarantine.append(rejects(results), batch)
         self.statistics.merge(
             self.statistics.padded(results.where(F.isnull("reject_reason"))),
@@ -43,20 +45,25 @@ class ExportStatistics:
             batch,
         )
 
-    def read(self) -> DataFrame:
-        """The whole statistics table."""
-        return self.statistics.read().select(*STATISTICS_COLUMNS)
-
 
 class ExportFileStatistics(ExportStatistics):
-    """The same for raw export files, whose lines are numbered first."""
+    """The same for raw export files, whose lines are numbered once their captures are gone."""
 
     def apply(self, scanned_lines: DataFrame, batch: Batch) -> None:
         """Handle one micro-batch of whole files."""
-        super().apply(number_lines(scanned_lines), batch)
+        self._store(number_lines(_assessed(with_serial(scanned_lines), PLACE)), batch)
 
 
 def follow_export_files(warehouse: Warehouse, folder: str) -> DataFrame:
     """Store the statistics of the raw export files that are new in `folder`, then stop."""
     lines = stream_export_files(warehouse.spark, folder)
     return consume(lines, ExportFileStatistics(warehouse), f"{warehouse.root}/export_files")
+
+
+def _assessed(export_lines: DataFrame, position: Sequence[str]) -> DataFrame:
+    """Every line as framing, as statistics, or as its text with the reason why it has none."""
+    lines = classify_lines(export_lines).withColumnRenamed("reject_reason", "line_fault")
+    reason = F.coalesce("line_fault", "reject_reason").alias("reject_reason")
+    return without_accepted_text(
+        assess(lines).select(*position, "framing", *STATISTICS_COLUMNS, reason, "line_text")
+    )
