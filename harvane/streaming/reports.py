@@ -76,7 +76,8 @@ class LiveStatus:
 
     Reports of new runs simply continue a testcase's stored streak. A late or revised report can
     split or join old streaks, or move a run to another testcase, so the current report of every
-    run is kept too, and only the testcases that such a report disturbs go back to their history.
+    run is kept too. A testcase goes back to that history only if such a report can reach its
+    closing streak: nothing before `last_other_run`, its last run of the other state, can.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -92,7 +93,7 @@ class LiveStatus:
             spark,
             f"{root}/states",
             "testcase_id STRING, state STRING, state_since TIMESTAMP, streak_runs BIGINT, "
-            "last_run TIMESTAMP, last_testresult_id STRING",
+            "last_run TIMESTAMP, last_testresult_id STRING, last_other_run TIMESTAMP",
         )
 
     def apply(self, reports: DataFrame, batch: Batch) -> None:
@@ -108,20 +109,32 @@ class LiveStatus:
         winners = materialize(best.where(~F.col("is_stored")).drop("is_stored"))
         revised = known.join(winners, run, "semi")
 
-        stored, states = self.current.read(), self.states.read()
-        late = winners.join(states, "testcase_id").where(F.col("datetime_run") <= F.col("last_run"))
-        disturbed = late.select("testcase_id").union(revised.select("testcase_id")).distinct()
-        history = join_facts(stored, disturbed, ["testcase_id"], "semi").join(revised, run, "anti")
-        pieces = states.join(disturbed, "testcase_id", "anti").unionByName(
-            self._single_streaks(history.unionByName(winners))
-        )
         # States go first: only the reports that are about to be replaced say whom they concerned.
-        self.states.replace(self._closing_streak(pieces), batch=batch)
+        self.states.replace(self._closing_streak(self._pieces(winners, revised)), batch=batch)
         self.current.revise(revised, winners, batch)
 
     def read(self) -> DataFrame:
         """One row per testcase with any outcome."""
-        return self.states.read()
+        return self.states.read().drop("last_other_run")
+
+    def _pieces(self, winners: DataFrame, revised: DataFrame) -> DataFrame:
+        """Streaks that together decide every state, once `winners` replace the `revised` reports."""
+        states, run_time = self.states.read(), F.col("datetime_run")
+        is_out_of_reach = (run_time < F.col("last_other_run")).eqNullSafe(True)
+        disturbed = materialize(
+            winners.unionByName(revised)
+            .join(states, "testcase_id")
+            .where((run_time <= F.col("last_run")) & ~is_out_of_reach)
+            .select("testcase_id")
+            .distinct()
+        )
+        continued = states.join(disturbed, "testcase_id", "anti")
+        reports = winners.join(continued, "testcase_id", "left").where(~is_out_of_reach)
+        reports = reports.select(*winners.columns)
+        if not disturbed.isEmpty():
+            history = self.current.read().join(disturbed, "testcase_id", "semi")
+            reports = reports.unionByName(history.join(revised, "testresult_id", "anti"))
+        return continued.unionByName(self._single_streaks(reports), allowMissingColumns=True)
 
     @staticmethod
     def _single_streaks(reports: DataFrame) -> DataFrame:
@@ -157,6 +170,7 @@ class LiveStatus:
                 F.sum("streak_runs").alias("streak_runs"),
                 F.max("last_run").alias("last_run"),
                 F.max_by("last_testresult_id", place).alias("last_testresult_id"),
+                F.max(F.coalesce(last_other["last_run"], "last_other_run")).alias("last_other_run"),
             )
         )
 

@@ -34,6 +34,25 @@ def test_repeats_write_nothing_and_revisions_wait_for_a_sweep(spark, tmp_path, k
     assert report_ids(revised.table.read()) == [0, 1, 3, 4, 8]
 
 
+def test_history_is_read_only_if_a_report_can_reach_the_closing_streak(spark, tmp_path, monkeypatch):
+    sink = LiveStatus(spark, str(tmp_path))
+
+    def deliver(number, exit_codes):
+        reports = [
+            report(10 * number + at, f"r{at}", f"2024-03-01 10:0{at}", code)
+            for at, code in exit_codes.items()
+        ]
+        sink.apply(frame(spark, "run_reports", reports), Batch("feed", number))
+        return rows_of(sink.read().select("state", "streak_runs"))
+
+    assert deliver(0, {1: "1", 3: "1", 5: "0", 6: "0"}) == [("up", 2)]
+    with monkeypatch.context() as patch:
+        patch.setattr(sink.current, "read", lambda: pytest.fail("The history was read"))
+        assert deliver(1, {1: "0", 7: "0"}) == [("up", 3)]
+        assert deliver(2, {2: "0"}) == [("up", 3)]
+    assert deliver(3, {3: "0"}) == [("up", 6)]
+
+
 def test_a_batch_releases_its_scratch_folders(spark, tmp_path):
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(scratch.glob("harvane-step-*"))
