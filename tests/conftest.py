@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 
 from harvane import build_session
+from harvane.catalog import QUERIES
 from harvane.sources.warehouse import Warehouse
 from tests import awkward_data
 from tests.builders import write_dataset
+from tests.comparison import rows_of
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +34,17 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Runs a named query over the given rows, and returns some of its columns as sorted tuples."""
+
+    def of(name, columns, **tables):
+        result = QUERIES[name](spark, write_dataset(tmp_path, **tables))
+        return rows_of(result.select(columns.split()))
+
+    return of
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A realistic dataset of moderate size."""

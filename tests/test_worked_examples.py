@@ -3,19 +3,7 @@
 from datetime import timedelta
 from itertools import accumulate
 
-import pytest
-
-from harvane.catalog import QUERIES
-from tests.builders import entry, har, report, run, stored_row, utc, write_dataset
-from tests.comparison import rows_of
-
-
-@pytest.fixture
-def answer(spark, tmp_path):
-    def of(name, columns, **tables):
-        return rows_of(QUERIES[name](spark, write_dataset(tmp_path, **tables)).select(columns.split()))
-
-    return of
+from tests.builders import entry, har, report, run, stored_row, utc
 
 
 def verdicts(exit_codes):
