@@ -1,12 +1,14 @@
 """The multi-index, against the inner products of all pairs."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from harvane.llm import neighbours
+from harvane.llm import neighbours, queries
+from harvane.llm.corpus import read_corpus
 
 
 def embeddings(spark, rows):
@@ -42,6 +44,26 @@ def test_recall_over_many_shards_with_a_third_of_the_vectors_equal(spark):
     assert [row.score for row in found] == pytest.approx(exact)
 
 
+def recall_on(spark, data_dir):
+    """The share of all queries' 20 true neighbours that the search of a corpus returns."""
+    table = neighbours.usable(read_corpus(spark, data_dir, "embeddings")).toArrow().sort_by("vec_id")
+    ids, matrix = table["vec_id"].to_numpy(), np.array(table["embedding"].to_pylist())
+    expected = set()
+    for row in np.flatnonzero(ids % 20 == 0):
+        scores = np.round(matrix @ matrix[row], 9)
+        scores[row] = -np.inf
+        near = np.flatnonzero(scores >= np.partition(scores, -20)[-20])
+        best = near[np.argsort(-scores[near], kind="stable")[:20]]
+        expected |= {(ids[row], vec_id) for vec_id in ids[best]}
+    found = queries.embedding_neighbours(spark, data_dir).collect()
+    assert len(found) == len(expected)
+    return len(expected & {(row.query_id, row.vec_id) for row in found}) / len(expected)
+
+
+def test_recall_on_the_sample_corpus(spark, sample_dir):
+    assert recall_on(spark, str(Path(sample_dir).with_name("sf0.1"))) >= 0.9
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 2, 3]), (5, [1, 0, 1]), (4, [0, 2]), (4, [0, 2]), (3, [-1, 0, 0])]
     odd = [None, [], [0, 0, 0], [1, None, 1], [math.nan, 1, 1], [1, -math.inf, 1]]
