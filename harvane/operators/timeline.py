Rank ordinary day buckets in one shuffle in answer_lookups

Symptom: answer_lookups wrote and read 237 MB of shuffle for 19 MB of input.
Evidence: The running count cut every bucket into hours, so all 534,147 rows and bounds crossed three shuffles of 35, 38 and 39 MB, however small their bucket was.
Fix: Count rows and lookups per bucket first. Only buckets above 4,096 are still cut into hours; the others go through the same running sum uncut, in one shuffle. lookup_responses_json shares the code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 589 -> 498 s, shuffle 2.38 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.73 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 168 -> 201 MB; at 6 GB of input CPU 1493 -> 1300 s, shuffle 17.45 -> 8.19 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 4.51 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 239 -> 302 MB; with hot keys, at 1 GB of input CPU 629 -> 514 s, shuffle 2.14 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.70 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 168 -> 201 MB.

@@ -24,6 +24,7 @@ class Timeline:
     """The order of each key's rows: by any `sections`, a timestamp column and any tie-breakers.
 
     `block_seconds` never changes a result. Shorten it if one key's hour is too much for a task.
+    None leaves every key in one block, which is only for keys that are known to have few rows.
     """
 
     keys: Sequence[str]
@@ -31,7 +32,7 @@ class Timeline:
     tiebreak: Sequence[str] = ()
     descending: bool = False
     sections: Sequence[str] = ()
-    block_seconds: int = HOUR
+    block_seconds: int | None = HOUR
 
     def reversed(self) -> "Timeline":
         """The same timeline, walked from its other end."""
@@ -164,15 +165,18 @@ def _with_running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Aggregate inside blocks, carry totals along their closing rows, and share out the carry."""
+    blocks = _with_block(rows, timeline)
     inside = _inside_block(timeline)
+    local = aggregate(value).over(_so_far(inside))
+    if timeline.block_seconds is None:
+        # A key's only block gets no carry, which saves two of the three shuffles.
+        return blocks.withColumn(name, combine(local, F.lit(None))).drop("_block")
+
     closes = F.col("_closes")
     earlier_blocks = _across_blocks(timeline, closes).rowsBetween(Window.unboundedPreceding, -1)
     whole_block = Window.partitionBy(*timeline.keys, "_block")
     return (
-        _with_block(rows, timeline)
-        .withColumns(
-            {"_local": aggregate(value).over(_so_far(inside)), "_closes": _closes_block(inside)}
-        )
+        blocks.withColumns({"_local": local, "_closes": _closes_block(inside)})
         .withColumn("_carry", aggregate(F.when(closes, F.col("_local"))).over(earlier_blocks))
         .withColumn("_carry", F.max("_carry").over(whole_block))
         .withColumn(name, combine(F.col("_local"), F.col("_carry")))
@@ -186,7 +190,8 @@ def _require_plain_time_order(timeline: Timeline) -> None:
 
 
 def _with_block(rows: DataFrame, timeline: Timeline) -> DataFrame:
-    period = period_no(timeline.time, timeline.block_seconds)
+    seconds = timeline.block_seconds
+    period = F.lit(0) if seconds is None else period_no(timeline.time, seconds)
     block = F.struct(*timeline.sections, period.alias("period")) if timeline.sections else period
     return rows.withColumn("_block", block)
 

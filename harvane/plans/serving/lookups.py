@@ -14,6 +14,7 @@ from harvane.functions.columns import int_div
 from harvane.functions.times import (
     BOUND_PATTERN,
     DAY,
+    HOUR,
     parse_bound,
     plus_seconds,
     seconds_between,
@@ -35,6 +36,10 @@ BUCKET = ("testcase_id", "day_bucket")
 # A busy bucket is joined in slices of this many rows, which spreads it over many tasks.
 ROWS_PER_SLICE = 512
 
+# A bucket with more rows and lookups than this is ranked hour by hour. Spark's window operator
+# holds as many rows before it sets up a buffer that can spill.
+MAX_WHOLE_BUCKET = 4096
+
 
 class AnswerPlan(NamedTuple):
     """Which rows answer which lookup, before the two are joined.
@@ -112,17 +117,20 @@ def plan_answers(lookups: DataFrame, statistics: DataFrame) -> AnswerPlan:
 
     Both come from one running count: each lookup's bound is placed as a weightless marker among
     the bucket's rows, newest first, so the count at the marker is the number of rows it takes.
+    Counting hour by hour takes three shuffles instead of one, so only busy buckets are cut up.
     """
     wanted = day_bucket_range(limit_lookback(lookups), keep_empty=True)
-    markers = wanted.select(
-        *BUCKET, "lookup_id", "bucket_no", F.col("lower_bound").alias(RUN_TIME)
-    ).withColumn("weight", F.lit(0))
-    rows = with_zero_metrics(union_day_buckets(statistics, wanted)).select(
-        *BUCKET, *ANSWER_COLUMNS, F.lit(1).alias("weight")
+    busy = materialize(_busy_buckets(statistics, wanted))
+    is_busy = [wanted[column].eqNullSafe(busy[column]) for column in BUCKET]
+    whole = _running_count(
+        union_day_buckets(statistics.join(busy, list(BUCKET), "anti"), wanted),
+        wanted.join(busy, is_busy, "anti"),
+        block_seconds=None,
     )
-    timeline = Timeline(BUCKET, RUN_TIME, ["weight"], descending=True)
-    events = rows.unionByName(markers, allowMissingColumns=True)
-    counted = materialize(with_running_sum(events, timeline, "weight", "rank"))
+    by_hour = _running_count(
+        union_day_buckets(statistics, busy), wanted.join(busy, is_busy, "semi"), block_seconds=HOUR
+    )
+    counted = materialize(whole.unionByName(by_hour))
 
     lookup = Window.partitionBy("lookup_id")
     reads = counted.where(F.col("weight") == 0).select(
@@ -187,3 +195,27 @@ def redundant_polling(lookups: DataFrame, statistics: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lookups"), F.count("previous.lookup_id").alias("redundant"))
         .withColumn("redundant_share", F.col("redundant") / F.col("lookups"))
     )
+
+
+def _busy_buckets(statistics: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted buckets that have more than `MAX_WHOLE_BUCKET` rows and lookups together."""
+    stored = statistics.select(*BUCKET, F.lit(False).alias("is_lookup"))
+    asked = wanted.select(*BUCKET, F.lit(True).alias("is_lookup"))
+    return (
+        stored.unionByName(asked)
+        .groupBy(*BUCKET)
+        .agg((F.bool_or("is_lookup") & (F.count("*") > MAX_WHOLE_BUCKET)).alias("is_busy"))
+        .where("is_busy")
+        .select(*BUCKET)
+    )
+
+
+def _running_count(stored: DataFrame, wanted: DataFrame, block_seconds: int | None) -> DataFrame:
+    """Rows of `weight` 1 and markers of `weight` 0, with their bucket's rows so far as `rank`."""
+    markers = wanted.select(
+        *BUCKET, "lookup_id", "bucket_no", F.col("lower_bound").alias(RUN_TIME)
+    ).withColumn("weight", F.lit(0))
+    rows = with_zero_metrics(stored).select(*BUCKET, *ANSWER_COLUMNS, F.lit(1).alias("weight"))
+    timeline = Timeline(BUCKET, RUN_TIME, ["weight"], descending=True, block_seconds=block_seconds)
+    events = rows.unionByName(markers, allowMissingColumns=True)
+    return with_running_sum(events, timeline, "weight", "rank")

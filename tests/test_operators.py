@@ -20,7 +20,8 @@ from harvane.operators.regression import binned_logistic_regression, least_squar
 from harvane.operators.similarity import similar_sets
 from harvane.operators.trailing import with_trailing_summary
 from tests.builders import frame, utc
-from tests.comparison import rows_of
+from tests.comparison import assert_same_result, rows_of
+from tests.harness import physical_plan
 
 EVENT_SCHEMA = "key STRING, at TIMESTAMP, no INT, value INT"
 IN_ORDER = timeline.Timeline(["key"], "at", ["no"])
@@ -45,7 +46,7 @@ def per_key(events):
     return [list(rows) for _, rows in groupby(events, key=lambda row: row[0])]
 
 
-@pytest.mark.parametrize("block_seconds", [1, 3600, 10**6])
+@pytest.mark.parametrize("block_seconds", [1, 3600, 10**6, None])
 def test_neighbours(spark, events, block_seconds):
     order = replace(IN_ORDER, block_seconds=block_seconds)
     rows = timeline.with_previous(frame(spark, EVENT_SCHEMA, events), order, ["no"])
@@ -69,6 +70,15 @@ def test_running_aggregates(spark, events, operator, step, direction):
     assert rows_of(rows.select("no", "so_far")) == sorted(expected)
 
 
+@pytest.mark.parametrize("operator", [timeline.with_running_sum, timeline.with_running_max])
+def test_an_uncut_timeline_gives_the_same_in_one_shuffle(spark, events, operator):
+    gaps = [(None, utc("1970-01-01"), 900, 5), ("a", None, 901, 7), ("c", None, 902, None)]
+    rows = frame(spark, EVENT_SCHEMA, events + gaps)
+    uncut = operator(rows, replace(IN_ORDER, block_seconds=None), "value", "so_far")
+    assert physical_plan(uncut).count("Exchange") == 1
+    assert_same_result(uncut, operator(rows, IN_ORDER, "value", "so_far"))
+
+
 @pytest.mark.parametrize("marked", [(0,), (9000,), ()])
 def test_streaks_within_and_across_hours(spark, events, marked):
     rows = frame(spark, EVENT_SCHEMA, events).withColumn("mark", F.col("value").isin(*marked))

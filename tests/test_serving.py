@@ -5,9 +5,11 @@ from datetime import timedelta
 import pytest
 
 from harvane.plans.serving import latest, lookups, responses
+from harvane.schemas import RUN_TIME
 from tests.awkward_data import BAD_BOUNDS
 from tests.builders import frame, stored_row, utc
 from tests.comparison import rows_of
+from tests.harness import physical_plan
 
 AS_OF = utc("2024-01-15 06:00")
 
@@ -88,6 +90,62 @@ def test_answers_from_a_bucket_of_many_slices_equal_single_lookups(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("runs", "calls", "passes"),
+    [(50, 50, 1), (5000, 1, 1 + 3), (1, 5000, 3)],
+    ids=["no day is busy", "one day is busy", "all days are busy"],
+)
+def test_only_a_busy_bucket_is_ranked_hour_by_hour(spark, monkeypatch, runs, calls, passes):
+    plans = []
+
+    def recording(rows, materialize=lookups.materialize):
+        rows.collect()
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(lookups, "materialize", recording)
+    times = [utc("2024-01-14 23:00") - timedelta(seconds=10 * no) for no in range(runs)]
+    rows = frame(spark, "stored_statistics", [stored_row("shop", f"{at:%F %T}") for at in times])
+    log = frame(spark, "lookups", [(no, AS_OF, "shop", None) for no in range(calls)])
+    answers = lookups.answer_lookups(log, rows).select("lookup_id", "row_no", RUN_TIME)
+    assert rows_of(answers) == [(no, *row) for no in range(calls) for row in enumerate(times, 1)]
+    # Whole buckets are ranked in one pass, busy ones in three.
+    assert "".join(plans).count("Window [") == passes
+
+
+@pytest.mark.parametrize("max_whole_bucket", [0, 3, 100])
+def test_odd_rows_are_answered_alike_in_busy_and_other_buckets(
+    spark, monkeypatch, max_whole_bucket
+):
+    monkeypatch.setattr(lookups, "MAX_WHOLE_BUCKET", max_whole_bucket)
+    stored = [
+        stored_row("shop", "2024-01-15 01:00", "today"),
+        stored_row("shop", "2024-01-14 23:00", "filed late", bucket="2024-01-15"),
+        stored_row("shop", "2024-01-14 23:30", "twice"),
+        stored_row("shop", "2024-01-14 23:30", "twice"),
+        stored_row("blog", "2024-01-15 01:00", "not asked for"),
+        stored_row(None, "2024-01-15 01:00", "no testcase"),
+        ("shop", None, utc("2024-01-15 02:00"), "no bucket", 1, 1, 0, 0),
+        ("shop", "2024-01-15", None, "no time", 1, 1, 0, 0),
+    ]
+    calls = [
+        (1, AS_OF, "shop", None),
+        (1, AS_OF, "shop", None),
+        (2, AS_OF, "shop", "2024-01-14 23:30:00+0000"),
+        (3, AS_OF, "shop", "2030-01-01 00:00:00+0000"),
+        (4, AS_OF, None, None),
+        (5, None, "shop", None),
+    ]
+    log, rows = frame(spark, "lookups", calls), frame(spark, "stored_statistics", stored)
+    answers = lookups.answer_lookups(log, rows).select("lookup_id", "row_no", "testresult_id")
+    assert rows_of(answers) == [
+        *((1, *row) for row in enumerate(["today", "filed late", "twice", "twice"], start=1)),
+        *((2, *row) for row in enumerate(["today", "twice", "twice"], start=1)),
+    ]
+    ends = responses.response_chunks(log, rows).where("chunk = ']'").select("lookup_id", "chunk_no")
+    assert rows_of(ends) == [(1, 5), (2, 4), (3, 1), (4, 1), (5, 1)]
+
+
 def test_a_new_export_replaces_the_earlier_one(spark, series, tmp_path):
     responses.publish_daily_arrays(responses.daily_arrays(series), str(tmp_path))
     odd_id = 'a\n,"statistics":}'
