Shuffle each side of the tiled join once in answer_lookups

Symptom: answer_lookups still wrote and read 153 MB of shuffle for 19 MB of input.
Evidence: The planner could not tell how few keys are crowded, so join_in_tiles shuffled both sides to look them up, switched to a broadcast too late, and shuffled them again by tile. The plans held 18 exchanges.
Fix: Store the crowded keys first, so that Spark plans from their true size. There is no hint: a list above the broadcast threshold is joined by shuffle as before. lookup_responses_json, redirect_reach and similar_testcases share the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 589 -> 498 s, shuffle 2.38 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.73 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 168 -> 201 MB; at 6 GB of input CPU 1493 -> 1300 s, shuffle 17.45 -> 8.19 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 4.51 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 239 -> 302 MB; with hot keys, at 1 GB of input CPU 629 -> 514 s, shuffle 2.14 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.70 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 168 -> 201 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvane.functions.columns import ColumnOrName, as_column
+from harvane.sources.scratch import materialize
 
 TILE_ROWS = 256
 MAX_BROADCAST_ROWS = 1_000_000
@@ -75,7 +76,8 @@ def join_in_tiles(
     tile. `left` is read twice.
     """
     keys = list(keys)
-    crowded = (
+    # Unless the planner knows how few these keys are, it shuffles both sides just to look them up.
+    crowded = materialize(
         left.groupBy(*keys)
         .agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
         .where(F.col("_tiles") > 1)

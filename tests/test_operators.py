@@ -21,7 +21,7 @@ from harvane.operators.similarity import similar_sets
 from harvane.operators.trailing import with_trailing_summary
 from tests.builders import frame, utc
 from tests.comparison import assert_same_result, rows_of
-from tests.harness import physical_plan
+from tests.harness import physical_plan, session_settings
 
 EVENT_SCHEMA = "key STRING, at TIMESTAMP, no INT, value INT"
 IN_ORDER = timeline.Timeline(["key"], "at", ["no"])
@@ -119,6 +119,17 @@ def test_a_tiled_join_equals_a_plain_one(spark):
     assert rows_of(keyed.join_in_tiles(left, right, ["k"], 16)) == rows_of(left.join(right, "k"))
 
 
+@pytest.mark.parametrize("tile_rows", [100, 10_000], ids=["crowded keys", "no crowded key"])
+def test_a_tiled_join_shuffles_each_side_once(spark, tile_rows):
+    key = F.nullif(F.col("id") % 10, F.lit(0))
+    left = spark.range(5000).select(key.alias("k"), (F.col("id") % 4000).alias("a"))
+    right = spark.range(5000).select(F.nullif("id", F.lit(1)).alias("k"), F.col("id").alias("b"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        joined = keyed.join_in_tiles(left, right, ["k"], tile_rows)
+        assert physical_plan(joined).count("Exchange hashpartitioning") == 2
+        assert rows_of(joined) == rows_of(left.join(right, "k"))
+
+
 def random_edges(nodes, edges):
     """Random edges with loops and repeats, a long chain, and a hub."""
     random = Random(5)
