Compute rolling_runtime with one shuffle of the rows

Symptom: rolling_runtime wrote and read 91 MB of shuffle for 18 MB of input.
Evidence: Every testcase was cut into hours. Each row was sent twice (51 MB), and 463,286 hourly summaries of 583,513 rows crossed three more shuffles (18, 12 and 9 MB) to be joined back.
Fix: Cut only testcases with over 2,048 runs in a day into hours. The others use blocks as long as the window, which need no summaries, and travel four blocks together, so only the last block is sent twice. The work stays linear.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 371 -> 336 s, shuffle 1.07 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 453 -> 104 MB; at 6 GB of input CPU 1022 -> 666 s, shuffle 6.60 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 344 -> 159 MB; with hot keys, at 1 GB of input CPU 291 -> 327 s, shuffle 1.07 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 453 -> 104 MB.

@@ -7,6 +7,16 @@ from pyspark.sql import functions as F
 
 from harvane.functions.columns import struct_of
 from harvane.functions.times import HOUR, period_no
+from harvane.operators.keyed import spread
+from harvane.sources.scratch import materialize
+
+# A key is busy if a block of the window's length would hold more of its rows than this. With their
+# echoes, that is what Spark's window operator holds before it sets up a buffer that can spill.
+MAX_BLOCK_ROWS = 2048
+
+# Any other key is dealt to tasks in stretches of so many blocks. Longer ones would send fewer rows
+# twice, but fill the tasks less evenly.
+BLOCKS_PER_STRETCH = 4
 
 
 def with_trailing_summary(
@@ -15,29 +25,34 @@ def with_trailing_summary(
     """Add `struct<count, sum, max>` of `value` over the key's rows in `(time - hours, time]`.
 
     Spark evaluates a sliding frame afresh for every row, which is quadratic for a busy key. So
-    the window is put together from three parts that only ever grow: the row's own clock hour up
-    to the row, the whole hours before it, and the rest of the hour in which the window begins.
-    For that last part, every row is echoed into the hour in which it leaves the window.
+    time is cut into blocks, and the window is put together from parts that only ever grow: the
+    row's own block up to the row, and the rest of the block in which the window begins. For that
+    last part, every row is echoed into the block in which it leaves the window.
+
+    Blocks are as long as the window, so nothing lies between the two parts. Only a busy key has
+    blocks of one hour, which spread it over many tasks, and a third part: the whole hours between.
+    If `hours` is more than 1, rows with a null key or time are left out.
     """
-    clocked = rows.withColumns(
-        {"_hour": period_no(time, HOUR), "_offset": F.pmod(F.unix_micros(time), HOUR * 10**6)}
-    )
-    own = clocked.withColumns({"_own": F.col(value), "_is_own": F.lit(True)})
-    echoes = clocked.select(
-        *keys, (F.col("_hour") + hours).alias("_hour"), "_offset", F.col(value).alias("_echo")
-    )
-    hour = Window.partitionBy(*keys, "_hour")
-    up_to_row = hour.orderBy("_offset").rangeBetween(Window.unboundedPreceding, 0)
-    after_row = hour.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, -1)
+    busy = materialize(_busy_keys(rows, keys, time, hours))
+    flagged = rows.join(busy, list(keys) or None, "left")
+
+    block = Window.partitionBy(*keys, "_stretch", "_block")
+    up_to_row = block.orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    after_row = block.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
     edges = (
-        own.unionByName(echoes, allowMissingColumns=True)
-        .withColumns({"_head": _summary("_own", up_to_row), "_tail": _summary("_echo", after_row)})
-        .where("_is_own")
+        _echoed_in_blocks(flagged, keys, time, hours)
+        .withColumn("_echo", F.when(F.col("_is_echo"), F.col(value)))
+        .withColumn("_tail", _summary("_echo", after_row))
+        .where(~F.col("_is_echo"))
+        .withColumn("_head", _summary(value, up_to_row))
     )
 
     parts = [F.col("_head"), F.col("_tail")]
     if hours > 1:
-        edges = edges.join(_preceding_hours(clocked, keys, value, hours - 1), [*keys, "_hour"])
+        bodies = _preceding_hours(flagged.where("_is_busy"), keys, time, value, hours - 1)
+        edges = edges.join(bodies, [*keys, "_stretch"], "left")
+        for column in (*keys, time):
+            edges = edges.where(F.isnotnull(column))
         parts.append(F.col("_body"))
     summary = struct_of(
         count=sum(F.zeroifnull(part["count"]) for part in parts),
@@ -66,18 +81,53 @@ def with_preceding_sums(
     )
 
 
-def _preceding_hours(clocked: DataFrame, keys: Sequence[str], value: str, hours: int) -> DataFrame:
-    """For every key and hour with rows, the summary of the `hours` before it, as `_body`."""
-    frame = Window.partitionBy(*keys).orderBy("_hour").rangeBetween(-hours, -1)
+def _busy_keys(rows: DataFrame, keys: Sequence[str], time: str, hours: int) -> DataFrame:
+    """The keys with more than `MAX_BLOCK_ROWS` rows in some block of `hours`, marked `_is_busy`."""
+    return (
+        rows.groupBy(*keys, period_no(time, hours * HOUR))
+        .agg(F.count("*").alias("_rows"))
+        .where(F.col("_rows") > MAX_BLOCK_ROWS)
+        .select(*keys, F.lit(True).alias("_is_busy"))
+        .distinct()
+    )
+
+
+def _echoed_in_blocks(flagged: DataFrame, keys: Sequence[str], time: str, hours: int) -> DataFrame:
+    """Every row and its echo `hours` later, each with its time `_at`, `_block` and `_stretch`.
+
+    Echoes are made after the shuffle, so a row is sent twice only if its echo falls in a later
+    stretch. A busy key's stretches are single hours.
+    """
+    block_hours = F.when(F.col("_is_busy"), 1).otherwise(hours)
+    stretch_hours = F.when(F.col("_is_busy"), 1).otherwise(BLOCKS_PER_STRETCH * hours)
+    hour = period_no(time, HOUR)
+    stretches = F.array(F.floor(hour / stretch_hours), F.floor((hour + hours) / stretch_hours))
+    sent = flagged.withColumn("_stretch", F.explode(F.array_distinct(stretches)))
+    delay = F.when(F.col("_is_echo"), hours).otherwise(0).cast("long")
+    # Adaptive execution cannot foresee the echoes, and would merge too many rows into one task.
+    return (
+        spread(sent, [*keys, "_stretch"])
+        .withColumn("_is_echo", F.explode(F.lit([False, True])))
+        .where(F.floor((hour + delay) / stretch_hours).eqNullSafe(F.col("_stretch")))
+        .withColumn("_block", F.floor((hour + delay) / block_hours))
+        .withColumn("_at", F.unix_micros(time) + delay * HOUR * 10**6)
+    )
+
+
+def _preceding_hours(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, hours: int
+) -> DataFrame:
+    """For every key and one-hour `_stretch`, the summary of the `hours` before it, as `_body`."""
+    frame = Window.partitionBy(*keys).orderBy("_stretch").rangeBetween(-hours, -1)
     body = struct_of(
         count=F.sum("_count").over(frame),
         sum=F.sum("_sum").over(frame),
         max=F.max("_max").over(frame),
     )
     return (
-        clocked.groupBy(*keys, "_hour")
+        rows.groupBy(*keys, period_no(time, HOUR).alias("_stretch"))
         .agg(F.count(value).alias("_count"), F.sum(value).alias("_sum"), F.max(value).alias("_max"))
-        .select(*keys, "_hour", body.alias("_body"))
+        .select(*keys, "_stretch", body.alias("_body"))
     )
 
 

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from harvane.operators import graph, keyed, timeline
+from harvane.operators import graph, keyed, timeline, trailing
 from harvane.operators.clustering import with_cluster
 from harvane.operators.itemsets import frequent_itemsets
 from harvane.operators.percentiles import exact_percentiles
@@ -101,6 +101,36 @@ def test_trailing_summary(spark, events, hours):
     assert rows_of(rows.select("no", "w.*")) == sorted(expected)
 
 
+@pytest.mark.parametrize("hours", [1, 5, 24])
+@pytest.mark.parametrize("max_block_rows", [0, 12, 10_000])
+def test_trailing_summary_of_odd_rows_with_all_some_or_no_keys_busy(
+    spark, monkeypatch, hours, max_block_rows
+):
+    monkeypatch.setattr(trailing, "MAX_BLOCK_ROWS", max_block_rows)
+    random, length = Random(8), timedelta(hours=hours)
+    edges = [utc("1970-01-01") + length * half / 2 for half in range(-20, 20)]
+    rows = [
+        (
+            random.choice(["hot"] * 8 + ["a", None]),
+            random.choice(edges) + timedelta(microseconds=random.choice([-1, 0, 1])),
+            no,
+            random.choice([None, random.randrange(-50, 9000)]),
+        )
+        for no in range(500)
+    ]
+    rows += rows[:20]
+    expected = []
+    for key, at, no, _ in rows:
+        window = [v for k, t, _, v in rows if k == key and at - length < t <= at and v is not None]
+        if key is not None or hours == 1:
+            expected.append((no, len(window), sum(window), max(window, default=None)))
+    if hours > 1:
+        rows += [("hot", None, 500, 1), ("a", None, 501, 1)]
+    rows = frame(spark, EVENT_SCHEMA, rows)
+    rows = with_trailing_summary(rows, ["key"], "at", "value", hours, "w")
+    assert rows_of(rows.select("no", "w.*")) == sorted(expected)
+
+
 def test_percentiles_with_negative_repeated_and_missing_values(spark):
     random = Random(4)
     groups = {n: [random.randrange(-30, 30) * 256 for _ in range(n)] for n in (1, 2, 100, 701)}

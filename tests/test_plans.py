@@ -7,8 +7,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from harvane.catalog import QUERIES
+from harvane.functions.times import HOUR, period_no
 from harvane.operators import timeline
 from harvane.operators.keyed import join_facts
+from harvane.operators.trailing import with_trailing_summary
 from tests.harness import physical_plan, session_settings
 
 # A one-row total, whose partial aggregates necessarily meet in one task.
@@ -74,6 +76,12 @@ def test_a_named_testcase_reaches_the_scan(spark, awkward_dir, name):
     assert found.count() == rows
 
 
+def test_rolling_runtimes_take_one_shuffle_if_no_testcase_is_busy(spark, awkward_dir):
+    rolling = QUERIES["rolling_runtime"](spark, awkward_dir)
+    assert rolling.collect()
+    assert physical_plan(rolling).count("Exchange hashpartitioning") == 1
+
+
 @pytest.fixture
 def one_hot_key(spark):
     """Half of the rows have key 0."""
@@ -90,6 +98,16 @@ def test_a_hot_timeline_is_spread_over_all_tasks(spark, one_hot_key):
     assert max(size for _, size in tasks) < 200_000 / 5
 
 
+def test_a_hot_key_of_a_trailing_window_is_dealt_out_hour_by_hour(spark, one_hot_key):
+    def hot_rows_by_task(rows):
+        return dict(rows.where("key = 0").groupBy(F.spark_partition_id()).count().collect())
+
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        summed = with_trailing_summary(one_hot_key, ["key"], "at", "key", 24, "recent")
+        by_hour = one_hot_key.repartition("key", period_no("at", HOUR))
+        assert hot_rows_by_task(summed.where("recent.count > 0")) == hot_rows_by_task(by_hour)
+
+
 def test_a_hot_join_key_is_split(spark, one_hot_key):
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
